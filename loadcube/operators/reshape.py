@@ -71,7 +71,7 @@ def lookup_to_dataset(lookup: DataFrame, factor: str = "scaling_factor", metric:
         "sector",
         "subsector",
         "model_year",
-        F.col("model_year").cast("int").alias("time_year"),
+        F.col("model_year").try_cast("int").alias("time_year"),
         *([F.lit(metric).alias("metric")] if metric else []),
         F.col(factor).alias("value"),
     )

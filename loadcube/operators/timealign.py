@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcube.functions.time import HOUR_US, epoch_micros, grid_instant, shift_hours, wall_clock
-from loadcube.runtime import checked_broadcast
+from loadcube.runtime import checked_broadcast, spread
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,13 @@ def time_grid(spark: SparkSession, clock: HourlyClock, column: str = "timestamp"
 
 
 def explode_grid(df: DataFrame, clock: HourlyClock, column: str = "timestamp") -> DataFrame:
-    """Give every row one copy per clock instant (a bounded per-row fan-out)."""
+    """Give every row one copy per clock instant (a bounded per-row fan-out).
+
+    The input is spread over the task slots first when it arrives in fewer
+    partitions, since each row multiplies by the clock length.
+    """
     idx = F.explode(F.sequence(F.lit(0), F.lit(clock.steps - 1)))
-    return df.select("*", idx.alias("__step")).withColumn(column, grid_instant(F.col("__step"), clock.start)).drop("__step")
+    return spread(df).select("*", idx.alias("__step")).withColumn(column, grid_instant(F.col("__step"), clock.start)).drop("__step")
 
 
 def shift_interval(df: DataFrame, column: str = "timestamp", source: str = "period_ending", target: str = "period_beginning", step_hours: int = 1) -> DataFrame:
@@ -90,24 +94,26 @@ def expand_representative_week(
 ) -> DataFrame:
     """Give every clock instant of each series the value of its local month, weekday and hour.
 
-    ``series`` holds ``(id, <zone column>)``; ``week`` holds
+    ``series`` holds ``(id, <zone column>, ...)``, its other columns carried to
+    the output; ``week`` holds
     ``(id, month, day_of_week, hour, values...)`` with Monday as day 0. Each
     series gets one row per instant; the local parts come from the instant, so
     a repeated or skipped local hour still leaves one row per instant. Instants
     whose local step has no week row give no row.
     """
-    grid = explode_grid(series.select("id", zone), clock)
+    carried = [c for c in series.columns if c not in ("id", zone)]
+    grid = explode_grid(series, clock)
     local = wall_clock(F.col("timestamp"), F.col(zone))
     keyed = grid.select(
         "id",
         "timestamp",
+        *carried,
         F.month(local).alias("month"),
         F.weekday(local).alias("day_of_week"),
         F.hour(local).alias("hour"),
     )
-    return keyed.join(week.select("id", "month", "day_of_week", "hour", *values), ["id", "month", "day_of_week", "hour"], "inner").select(
-        "id", "timestamp", *values
-    )
+    steps = week.select("id", "month", "day_of_week", "hour", *values)
+    return keyed.join(steps, ["id", "month", "day_of_week", "hour"], "inner").select("id", "timestamp", *carried, *values)
 
 
 def hours_in_year(year: int, include_leap_day: bool = True) -> int:
