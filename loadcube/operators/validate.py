@@ -180,11 +180,11 @@ def unmet_requirements(present: DataFrame, required: DataFrame, dims: Sequence[s
 
     A requirement names values for some of ``dims`` (its non-null columns) and
     is met when a present tuple has those values together. Each present tuple
-    is labelled with every non-empty set of its dimensions, so one equi-join
+    is labelled with every set of its dimensions, so one equi-join
     on ``(dimensions, tuple)`` checks requirements of any shape.
     """
     labels = []
-    for size in range(1, len(dims) + 1):
+    for size in range(0, len(dims) + 1):
         for subset in combinations(dims, size):
             labels.append(
                 F.struct(

@@ -22,6 +22,7 @@ from loadcube.operators.aggregate import (
 from loadcube.operators.joins import attach_attributes, attach_lookup, replace_ids_with_names
 from loadcube.operators.mapping import aggregate, map_dimension, map_to_subsets, subset_edges
 from loadcube.operators.timealign import expand_representative_week, localize_by_geography, wrap_time
+from loadcube.plans.project import edges_sql
 from loadcube.plans.datasets import PROJECT_CLOCK, ROOFTOP_PV, VEHICLES, commercial_project_rows, residential_project_rows
 from loadcube.runtime import checked_broadcast
 from loadcube.sources.tables import Tables
@@ -304,3 +305,216 @@ def project_all_sectors_state_hourly(spark: SparkSession, data_dir: str) -> Data
     rows = map_dimension(rows, "geography", t.mapping("county_to_state"))
     keys = ["dataset_id", "geography", "metric", "timestamp"]
     return aggregate(rows, keys).select(*keys, "value")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with it.
+
+
+RES_BY_STATE_SQL = f"""
+WITH {edges_sql("st", "county_to_state")}
+SELECT st.to_id AS geography, r.sector, r.subsector, r.metric, r.timestamp, sum(r.value * st.w) AS value
+FROM res_load r JOIN st ON st.from_id = r.geography
+GROUP BY ALL
+"""
+
+RES_BY_AREA_SQL = f"""
+WITH {edges_sql("ar", "county_to_area")}
+SELECT ar.to_id AS geography, r.metric, r.timestamp, sum(r.value * ar.w) AS value
+FROM res_load r JOIN ar ON ar.from_id = r.geography
+GROUP BY ALL
+"""
+
+RES_BY_DIVISION_SQL = f"""
+WITH {edges_sql("dv", "county_to_division")}
+SELECT dv.to_id AS geography, r.metric, r.timestamp, sum(r.value * dv.w) AS value
+FROM res_load r JOIN dv ON dv.from_id = r.geography
+GROUP BY ALL
+"""
+
+RES_BY_MODEL_YEAR_SQL = f"""
+WITH {edges_sql("fan", "model_year_fanout")}
+SELECT r.geography, r.metric, fan.to_id AS model_year, r.timestamp, sum(r.value * fan.w) AS value
+FROM res_load r JOIN fan ON fan.from_id = '2018'
+GROUP BY ALL
+"""
+
+RES_FIVE_YEAR_TOTALS_SQL = f"""
+WITH {edges_sql("fan", "model_year_fanout")},
+{edges_sql("five", "decades_to_five_year")},
+totals AS (SELECT geography, metric, sum(value) AS value FROM res_load GROUP BY ALL)
+SELECT t.geography, t.metric, five.to_id AS model_year, sum(t.value * fan.w * five.w) AS value
+FROM totals t JOIN fan ON fan.from_id = '2018' JOIN five ON five.from_id = fan.to_id
+GROUP BY ALL
+"""
+
+RES_METRICS_RENAMED_SQL = f"""
+WITH {edges_sql("rm", "res_enduse_to_project")}
+SELECT r.id, r.timestamp, r.geography, r.sector, r.subsector, rm.to_id AS metric, r.value
+FROM res_load r JOIN rm ON rm.from_id = r.metric
+"""
+
+SUBSET_EDGES_SQL = """
+WITH cells AS (
+  SELECT 'by_sector' AS subset, id, 'residential' AS selector, residential AS cell FROM enduse_subsets
+  UNION ALL SELECT 'by_sector', id, 'commercial', commercial FROM enduse_subsets
+  UNION ALL SELECT 'by_sector', id, 'transportation', transportation FROM enduse_subsets
+  UNION ALL SELECT 'by_fuel', id, 'electricity', electricity FROM enduse_subsets
+  UNION ALL SELECT 'by_fuel', id, 'natural_gas', natural_gas FROM enduse_subsets
+)
+SELECT subset, id, selector FROM cells WHERE lower(trim(cell)) = 'x'
+"""
+
+FUEL_TOTALS_SQL = f"""
+WITH {edges_sql("rm", "res_enduse_to_project")},
+fuel AS (
+  SELECT id, 'electricity' AS selector FROM enduse_subsets WHERE lower(trim(electricity)) = 'x'
+  UNION ALL SELECT id, 'natural_gas' FROM enduse_subsets WHERE lower(trim(natural_gas)) = 'x'
+)
+SELECT r.geography, r.timestamp, fuel.selector AS metric, sum(r.value * rm.w) AS value
+FROM res_load r JOIN rm ON rm.from_id = r.metric JOIN fuel ON fuel.id = rm.to_id
+GROUP BY ALL
+"""
+
+FUEL_SUBSET_ROWS_SQL = f"""
+WITH {edges_sql("rm", "res_enduse_to_project")}
+SELECT r.id, r.timestamp, r.geography, r.sector, r.subsector, rm.to_id AS metric, r.value * rm.w AS value
+FROM res_load r JOIN rm ON rm.from_id = r.metric
+WHERE rm.to_id IN (SELECT id FROM enduse_subsets WHERE lower(trim(electricity)) = 'x' OR lower(trim(residential)) = 'x')
+"""
+
+COUNTY_ATTRIBUTES_SQL = """
+SELECT r.*, c.state, c.time_zone, c.census_division
+FROM res_load r LEFT JOIN counties c ON c.id = r.geography
+"""
+
+LOCAL_TIME_SQL = """
+SELECT r.id, r.geography, r.timestamp, timezone(c.time_zone, r.timestamp) AS local_time, r.metric, r.value
+FROM res_load r LEFT JOIN counties c ON c.id = r.geography
+"""
+
+RESULT_ZONE_SQL = """
+SELECT id, timestamp, timezone('America/Denver', timestamp) AS local_time, metric, value FROM res_load
+"""
+
+NAMED_TOTALS_SQL = """
+WITH t AS (SELECT geography, metric, sum(value) AS value FROM res_load GROUP BY ALL)
+SELECT coalesce(c.name, t.geography) AS geography, coalesce(m.name, t.metric) AS metric, t.value
+FROM t
+LEFT JOIN counties c ON c.id = t.geography
+LEFT JOIN (SELECT DISTINCT id, name FROM metrics WHERE dimension = 'res_enduses') m ON m.id = t.metric
+"""
+
+COLLAPSED_SUBSECTORS_SQL = """
+SELECT geography, sector, 'all_subsectors' AS subsector, metric, timestamp, sum(value) AS value
+FROM res_load GROUP BY geography, sector, metric, timestamp
+"""
+
+DISTINCT_KEYS_SQL = "SELECT DISTINCT geography, sector, subsector, metric FROM res_load"
+
+STATE_PEAKS_SQL = f"""
+WITH {edges_sql("st", "county_to_state")},
+h AS (
+  SELECT st.to_id AS geography, r.metric, r.timestamp, sum(r.value * st.w) AS value
+  FROM res_load r JOIN st ON st.from_id = r.geography
+  GROUP BY ALL HAVING sum(r.value * st.w) IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY geography, metric ORDER BY value DESC, timestamp) AS rn,
+         count(*) OVER (PARTITION BY geography, metric) AS hours
+  FROM h
+)
+SELECT geography, metric, timestamp AS peak_timestamp, value AS peak_value, hours FROM ranked WHERE rn = 1
+"""
+
+LOAD_FACTOR_SQL = """
+WITH h AS (SELECT geography, timestamp, sum(value) AS value FROM res_load GROUP BY ALL HAVING sum(value) IS NOT NULL)
+SELECT geography, count(*) AS hours, sum(value) AS energy, max(value) AS peak,
+       CASE WHEN max(value) <> 0 THEN sum(value) / count(*) / max(value) END AS load_factor
+FROM h GROUP BY geography
+"""
+
+COUNTY_SHARE_SQL = """
+WITH e AS (
+  SELECT r.geography, r.metric, c.state, sum(r.value) AS energy
+  FROM res_load r JOIN counties c ON c.id = r.geography GROUP BY ALL
+)
+SELECT geography, metric, state, energy,
+       CASE WHEN sum(energy) OVER (PARTITION BY state, metric) <> 0
+            THEN energy / sum(energy) OVER (PARTITION BY state, metric) END AS share
+FROM e
+"""
+
+DAILY_LOCAL_SQL = """
+SELECT r.geography, r.metric, CAST(timezone(c.time_zone, r.timestamp) AS DATE) AS local_date,
+       sum(r.value) AS value, count(DISTINCT r.timestamp) AS hours
+FROM res_load r JOIN counties c ON c.id = r.geography
+GROUP BY ALL
+"""
+
+PV_GENERATION_SQL = """
+SELECT k.geography, k.model_year, p.timestamp, 'pv_generation' AS metric, sum(p.dpv_profiles * k.scaling_factor) AS value
+FROM pv_profiles p JOIN series_lookup k ON k.id = p.id AND k.dataset_id = 'pv_hourly'
+WHERE p.dpv_profiles * k.scaling_factor IS NOT NULL
+GROUP BY ALL
+"""
+
+NET_LOAD_SQL = """
+WITH l AS (SELECT geography, timestamp, sum(value) AS load FROM res_load GROUP BY ALL),
+p AS (
+  SELECT k.geography, p.timestamp, sum(p.dpv_profiles * k.scaling_factor) AS pv
+  FROM pv_profiles p JOIN series_lookup k ON k.id = p.id AND k.dataset_id = 'pv_hourly'
+  GROUP BY ALL
+)
+SELECT coalesce(l.geography, p.geography) AS geography, coalesce(l.timestamp, p.timestamp) AS timestamp,
+       coalesce(l.load, 0) AS load, coalesce(p.pv, 0) AS pv, coalesce(l.load, 0) - coalesce(p.pv, 0) AS net
+FROM l FULL OUTER JOIN p ON l.geography = p.geography AND l.timestamp = p.timestamp
+"""
+
+PV_CAPACITY_SQL = f"""
+WITH {edges_sql("st", "county_to_state")}
+SELECT st.to_id AS geography, k.model_year, sum(k.scaling_factor * st.w) AS capacity_kw, count(DISTINCT k.id) AS series
+FROM series_lookup k JOIN st ON st.from_id = k.geography
+WHERE k.dataset_id = 'pv_hourly'
+GROUP BY ALL
+"""
+
+_EV_GRID_SQL = """
+grid AS (SELECT make_timestamp((1329714000 + 3600 * i) * 1000000) AS t FROM range(672) r(i)),
+series AS (
+  SELECT DISTINCT k.id, k.geography, c.time_zone
+  FROM series_lookup k JOIN counties c ON c.id = k.geography WHERE k.dataset_id = 'ev_week'
+),
+x AS (
+  SELECT s.id, s.geography, g.t AS timestamp, timezone(s.time_zone, g.t::TIMESTAMPTZ) AS lt
+  FROM series s, grid g
+),
+hourly AS (
+  SELECT x.id, x.geography, x.timestamp, w.bev_l1, w.bev_l2, w.bev_dcfc
+  FROM x JOIN ev_week w ON w.id = x.id AND w.month = month(x.lt) AND w.day_of_week = isodow(x.lt) - 1 AND w.hour = hour(x.lt)
+)"""
+
+EV_WEEK_EXPANDED_SQL = f"""
+WITH {_EV_GRID_SQL}
+SELECT id, timestamp, bev_l1, bev_l2, bev_dcfc FROM hourly
+"""
+
+EV_STATE_SQL = f"""
+WITH {_EV_GRID_SQL},
+{edges_sql("st", "county_to_state")},
+v AS (
+  SELECT geography, timestamp, bev_l1 AS v FROM hourly
+  UNION ALL SELECT geography, timestamp, bev_l2 FROM hourly
+  UNION ALL SELECT geography, timestamp, bev_dcfc FROM hourly
+)
+SELECT st.to_id AS geography, 'ev_charging' AS metric, v.timestamp, sum(v.v * st.w) AS value
+FROM v JOIN st ON st.from_id = v.geography
+GROUP BY ALL
+"""
+
+PV_WRAPPED_SQL = """
+SELECT id,
+       make_timestamp(1329714000000000 + (((epoch_us(timestamp) - 1329714000000000) % 2419200000000) + 2419200000000) % 2419200000000) AS timestamp,
+       dpv_profiles
+FROM pv_profiles
+"""

@@ -228,3 +228,177 @@ def source_counties_for_states(spark: SparkSession, data_dir: str, targets: tupl
     """Counties that feed the chosen states through the county-to-state mapping."""
     t = Tables(spark, data_dir)
     return source_ids_for(edges(t.mapping("county_to_state"), drop_null_targets=False), list(targets))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the checks above return; the tests compare each check with it.
+
+DIMENSION_RECORD_PROBLEMS_SQL = """
+SELECT 'counties' AS record_set, id, CASE WHEN id IS NULL THEN 'null_id' ELSE 'repeated_id' END AS problem, count(*) AS rows
+FROM counties GROUP BY id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT dimension, id, CASE WHEN id IS NULL THEN 'null_id' ELSE 'repeated_id' END, count(*)
+FROM metrics GROUP BY dimension, id HAVING id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'enduse_subsets', id, CASE WHEN id IS NULL THEN 'null_id' ELSE 'repeated_id' END, count(*)
+FROM enduse_subsets GROUP BY id HAVING id IS NULL OR count(*) > 1
+"""
+
+DATASET_KEY_PROBLEMS_SQL = """
+WITH lk AS (SELECT * FROM series_lookup WHERE dataset_id = 'com_hourly')
+SELECT DISTINCT 'unknown_geography' AS problem, geography AS value FROM lk
+WHERE geography NOT IN (SELECT id FROM counties WHERE id IS NOT NULL)
+UNION
+SELECT DISTINCT 'unknown_subsector', subsector FROM lk
+WHERE subsector NOT IN (SELECT subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'expected' AND subsector IS NOT NULL)
+UNION
+SELECT DISTINCT 'data_without_lookup', CAST(id AS VARCHAR) FROM load_data WHERE id NOT IN (SELECT id FROM lk)
+UNION
+SELECT DISTINCT 'lookup_without_data', CAST(id AS VARCHAR) FROM lk WHERE id NOT IN (SELECT id FROM load_data)
+UNION
+SELECT 'unknown_metric_column', column_name FROM (DESCRIBE load_data)
+WHERE column_name NOT IN ('id', 'timestamp')
+  AND column_name NOT IN (SELECT id FROM metrics WHERE dimension = 'com_enduses')
+"""
+
+TIME_STEP_PROBLEMS_SQL = """
+WITH c AS (SELECT id, timestamp, count(*) AS rows FROM load_data GROUP BY ALL),
+ids AS (SELECT DISTINCT id FROM load_data),
+grid AS (SELECT make_timestamp((1329717600 + 3600 * i) * 1000000)::TIMESTAMPTZ AS timestamp FROM range(672) r(i))
+SELECT ids.id, grid.timestamp, 'missing' AS problem, 0 AS rows
+FROM ids CROSS JOIN grid
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = ids.id AND c.timestamp = grid.timestamp)
+UNION ALL SELECT id, timestamp, 'repeated', rows FROM c WHERE rows > 1
+UNION ALL SELECT id, timestamp, 'off_grid', rows FROM c
+WHERE NOT ((epoch_us(timestamp) - 1329717600000000) % 3600000000 = 0
+       AND epoch_us(timestamp) >= 1329717600000000
+       AND epoch_us(timestamp) < 1329717600000000 + 672 * 3600000000)
+"""
+
+WEEK_STEP_PROBLEMS_SQL = """
+WITH c AS (SELECT id, month, day_of_week, hour, count(*) AS rows FROM ev_week GROUP BY ALL),
+ids AS (SELECT DISTINCT id FROM ev_week),
+grid AS (
+  SELECT m.range::INT AS month, d.range::INT AS day_of_week, h.range::INT AS hour
+  FROM range(1, 13) m, range(0, 7) d, range(0, 24) h
+)
+SELECT ids.id, grid.month, grid.day_of_week, grid.hour, 'missing' AS problem, 0 AS rows
+FROM ids CROSS JOIN grid
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = ids.id AND c.month = grid.month AND c.day_of_week = grid.day_of_week AND c.hour = grid.hour)
+UNION ALL SELECT id, month, day_of_week, hour, 'repeated', rows FROM c WHERE rows > 1
+UNION ALL SELECT id, month, day_of_week, hour, 'off_grid', rows FROM c
+WHERE NOT coalesce(month BETWEEN 1 AND 12 AND day_of_week BETWEEN 0 AND 6 AND hour BETWEEN 0 AND 23, false)
+"""
+
+MAPPING_PROBLEMS_SQL = """
+SELECT mapping_id, 'repeated_edge' AS problem, from_id || '->' || coalesce(to_id, '') AS ref
+FROM dim_mappings GROUP BY mapping_id, from_id, to_id HAVING count(*) > 1
+UNION ALL
+SELECT mapping_id, 'many_targets', from_id FROM dim_mappings
+WHERE mapping_type IN ('one_to_one', 'one_to_one_explicit_multipliers', 'many_to_one_aggregation') AND to_id IS NOT NULL
+GROUP BY mapping_id, from_id HAVING count(DISTINCT to_id) > 1
+UNION ALL
+SELECT mapping_id, 'many_sources', to_id FROM dim_mappings
+WHERE mapping_type IN ('one_to_one', 'one_to_one_explicit_multipliers') AND to_id IS NOT NULL
+GROUP BY mapping_id, to_id HAVING count(DISTINCT from_id) > 1
+UNION ALL
+SELECT DISTINCT mapping_id, 'weight_not_one', from_id || '->' || coalesce(to_id, '') FROM dim_mappings
+WHERE mapping_type IN ('one_to_one', 'many_to_one_aggregation') AND from_fraction IS NOT NULL AND from_fraction <> 1
+UNION ALL
+SELECT mapping_id, 'target_sum', to_id FROM dim_mappings
+WHERE mapping_type = 'many_to_one_assignment' AND to_id IS NOT NULL
+GROUP BY mapping_id, to_id HAVING abs(sum(coalesce(from_fraction, 1.0)) - 1) > 1e-9
+"""
+
+ASSOCIATION_TUPLES_SQL = """
+SELECT dataset_id, kind,
+       concat_ws('__', CASE WHEN geography IS NOT NULL THEN 'geography' END, CASE WHEN sector IS NOT NULL THEN 'sector' END,
+                 CASE WHEN subsector IS NOT NULL THEN 'subsector' END, CASE WHEN metric IS NOT NULL THEN 'metric' END) AS dimensions,
+       concat_ws('__', geography, sector, subsector, metric) AS tuple
+FROM associations
+"""
+
+_EXPECTED_KEYS_CTE = """
+e AS (SELECT DISTINCT geography, sector, subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'expected'),
+m AS (SELECT geography, sector, subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'missing'),
+p AS (
+  SELECT c.id AS geography, e.sector, e.subsector FROM e CROSS JOIN (SELECT DISTINCT id FROM counties) c WHERE e.geography IS NULL
+  UNION SELECT geography, sector, subsector FROM e WHERE geography IS NOT NULL
+),
+expected AS (
+  SELECT DISTINCT geography, sector, subsector FROM p
+  WHERE NOT EXISTS (
+    SELECT 1 FROM m WHERE (m.geography IS NULL OR m.geography = p.geography)
+      AND (m.sector IS NULL OR m.sector = p.sector) AND (m.subsector IS NULL OR m.subsector = p.subsector))
+)"""
+
+EXPECTED_KEYS_SQL = f"""
+WITH {_EXPECTED_KEYS_CTE}
+SELECT geography, sector, subsector FROM expected
+"""
+
+MISSING_ASSOCIATIONS_SQL = f"""
+WITH {_EXPECTED_KEYS_CTE},
+present AS (
+  SELECT DISTINCT geography, sector, subsector FROM series_lookup
+  WHERE dataset_id = 'com_hourly' AND id IN (SELECT id FROM load_data)
+)
+SELECT geography, sector, subsector, 'missing' AS problem FROM expected x
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.geography IS NOT DISTINCT FROM x.geography
+                  AND p.sector IS NOT DISTINCT FROM x.sector AND p.subsector IS NOT DISTINCT FROM x.subsector)
+UNION ALL
+SELECT geography, sector, subsector, 'unexpected' FROM present p
+WHERE NOT EXISTS (SELECT 1 FROM expected x WHERE p.geography IS NOT DISTINCT FROM x.geography
+                  AND p.sector IS NOT DISTINCT FROM x.sector AND p.subsector IS NOT DISTINCT FROM x.subsector)
+"""
+
+REQUIRED_DIMENSIONS_SQL = """
+WITH present AS (
+  SELECT DISTINCT geography, sector, subsector FROM series_lookup
+  WHERE dataset_id = 'com_hourly' AND id IN (SELECT id FROM load_data)
+),
+sub AS (SELECT from_id, to_id FROM dim_mappings WHERE mapping_id = 'com_subsector_to_project' AND to_id IS NOT NULL),
+met AS (
+  SELECT from_id, to_id FROM dim_mappings WHERE mapping_id = 'com_enduse_to_project' AND to_id IS NOT NULL
+    AND from_id IN (SELECT column_name FROM (DESCRIBE load_data) WHERE column_name NOT IN ('id', 'timestamp'))
+),
+mapped AS (
+  SELECT DISTINCT p.geography, p.sector, sub.to_id AS subsector, met.to_id AS metric
+  FROM present p JOIN sub ON sub.from_id = p.subsector CROSS JOIN met
+),
+req AS (SELECT * FROM associations WHERE dataset_id = 'project' AND kind = 'required')
+SELECT DISTINCT
+  concat_ws('__', CASE WHEN geography IS NOT NULL THEN 'geography' END, CASE WHEN sector IS NOT NULL THEN 'sector' END,
+            CASE WHEN subsector IS NOT NULL THEN 'subsector' END, CASE WHEN metric IS NOT NULL THEN 'metric' END) AS dimensions,
+  concat_ws('__', geography, sector, subsector, metric) AS tuple
+FROM req r
+WHERE NOT EXISTS (
+  SELECT 1 FROM mapped m WHERE (r.geography IS NULL OR r.geography = m.geography) AND (r.sector IS NULL OR r.sector = m.sector)
+    AND (r.subsector IS NULL OR r.subsector = m.subsector) AND (r.metric IS NULL OR r.metric = m.metric))
+"""
+
+QUARANTINE_SQL = """
+WITH lk AS (SELECT DISTINCT id FROM series_lookup WHERE dataset_id = 'com_hourly'),
+d AS (
+  SELECT *, concat_ws('|', coalesce(CAST(com_cooling AS VARCHAR), 'N'), coalesce(CAST(com_heating AS VARCHAR), 'N'),
+                      coalesce(CAST(com_fans AS VARCHAR), 'N'), coalesce(CAST(com_lighting AS VARCHAR), 'N'),
+                      coalesce(CAST(com_water_heating AS VARCHAR), 'N')) AS k
+  FROM load_data
+),
+conflicts AS (SELECT id, timestamp FROM (SELECT DISTINCT id, timestamp, k FROM d) GROUP BY id, timestamp HAVING count(*) > 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY id, timestamp, k) AS rn FROM d)
+SELECT r.id, r.timestamp, r.com_cooling, r.com_heating, r.com_fans, r.com_lighting, r.com_water_heating,
+  CASE
+    WHEN r.id NOT IN (SELECT id FROM lk) THEN 'no_lookup'
+    WHEN NOT ((epoch_us(r.timestamp) - 1329717600000000) % 3600000000 = 0
+              AND epoch_us(r.timestamp) >= 1329717600000000
+              AND epoch_us(r.timestamp) < 1329717600000000 + 672 * 3600000000) THEN 'off_grid'
+    WHEN EXISTS (SELECT 1 FROM conflicts c WHERE c.id = r.id AND c.timestamp = r.timestamp) THEN 'conflict'
+    WHEN r.rn > 1 THEN 'repeat'
+  END AS reason
+FROM ranked r
+"""
+
+SOURCE_COUNTIES_SQL = """
+SELECT DISTINCT from_id FROM dim_mappings WHERE mapping_id = 'county_to_state' AND to_id IN ('KX', 'DL')
+"""

@@ -15,6 +15,7 @@ from loadcube.operators.mapping import aggregate, compose_mappings, map_dimensio
 from loadcube.operators.reshape import add_trivial_dimensions, lookup_to_dataset, pivot_metrics, select_metrics, stack_metrics, value_columns
 from loadcube.operators.timealign import shift_interval
 from loadcube.plans.datasets import COMMERCIAL, ROOFTOP_PV, VEHICLES, commercial_rows
+from loadcube.plans.project import COMMERCIAL_ROWS_SQL, edges_sql
 from loadcube.sources.tables import Tables
 
 FACT_KEYS = ["id", "timestamp"]
@@ -196,3 +197,123 @@ def sort_result(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = (
     t = Tables(spark, data_dir)
     return t.table("res_load").orderBy(*columns)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the jobs above return; the tests compare each job with it.
+
+LOAD_COLUMNS = ["com_cooling", "com_heating", "com_fans", "com_lighting", "com_water_heating"]
+
+
+def _stacked_load_sql(source: str = "load_data", keys: str = "id, timestamp") -> str:
+    return "\nUNION ALL ".join(f"SELECT {keys}, '{m}' AS metric, {m} AS value FROM {source}" for m in LOAD_COLUMNS)
+
+
+UNPIVOTED_LOAD_SQL = _stacked_load_sql()
+
+ELECTRIC_COLUMNS_SQL = """
+SELECT id, timestamp, com_cooling, com_fans, com_lighting FROM load_data
+"""
+
+PERIOD_BEGINNING_SQL = """
+SELECT id, timestamp - INTERVAL 1 HOUR AS timestamp, com_cooling, com_heating, com_fans, com_lighting, com_water_heating
+FROM load_data
+"""
+
+TIME_WINDOW_SQL = """
+SELECT * FROM load_data
+WHERE timestamp BETWEEN TIMESTAMPTZ '2012-03-01 06:00:00+00' AND TIMESTAMPTZ '2012-03-08 05:00:00+00'
+"""
+
+MAPPING_EDGES_BY_SOURCE_SQL = """
+SELECT * FROM dim_mappings
+WHERE mapping_id = 'county_to_area' AND from_id IN (SELECT id FROM counties WHERE state IN ('FN', 'GZ'))
+"""
+
+FILTERED_DIMENSIONS_SQL = """
+SELECT * FROM res_load WHERE geography IN ('31045', '17003') AND metric IN ('res_heating', 'res_cooling')
+"""
+
+TRIVIAL_DIMENSIONS_SQL = """
+SELECT *, '2018' AS model_year, 'reference' AS scenario, '2012' AS weather_year FROM res_load
+"""
+
+VEHICLE_PARTS_SQL = """
+SELECT id, subsector,
+  string_split(subsector, '+')[1] AS household, string_split(subsector, '+')[2] AS income,
+  string_split(subsector, '+')[3] AS area, string_split(subsector, '+')[4] AS vehicle,
+  string_split(subsector, '+')[5] AS powertrain
+FROM series_lookup WHERE dataset_id = 'ev_week'
+"""
+
+RESTRICTED_LOOKUP_SQL = """
+SELECT * FROM series_lookup
+WHERE dataset_id = 'com_hourly'
+  AND geography IN (SELECT id FROM counties WHERE census_region = 'central')
+  AND subsector IN (SELECT subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'expected' AND subsector IS NOT NULL)
+"""
+
+RESTRICTED_DATA_SQL = """
+SELECT * FROM load_data
+WHERE id IN (
+  SELECT id FROM series_lookup
+  WHERE dataset_id = 'com_hourly' AND geography IN (SELECT id FROM counties WHERE census_region = 'central'))
+"""
+
+RECORD_PRODUCT_SQL = """
+SELECT g.id AS geography, s.subsector, m.metric, g.id || '+' || s.subsector || '+' || m.metric AS composite_id
+FROM (SELECT DISTINCT id FROM counties WHERE state = 'KX') g,
+     (SELECT DISTINCT subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'expected' AND subsector IS NOT NULL) s,
+     (SELECT column_name AS metric FROM (DESCRIBE load_data) WHERE column_name NOT IN ('id', 'timestamp')) m
+"""
+
+CAPACITY_DATASET_SQL = """
+SELECT geography, sector, subsector, model_year, TRY_CAST(model_year AS INTEGER) AS time_year,
+       'dpv_capacity' AS metric, scaling_factor AS value
+FROM series_lookup WHERE dataset_id = 'pv_hourly'
+"""
+
+SUBSECTOR_MULTIPLIERS_SQL = f"""
+WITH {COMMERCIAL_ROWS_SQL},
+{edges_sql("sub", "com_subsector_to_project")}
+SELECT c.geography, sub.to_id AS subsector, c.metric, c.timestamp, sum(c.value * sub.w) AS value
+FROM com_stacked c JOIN sub ON sub.from_id = c.subsector
+GROUP BY ALL
+"""
+
+SUBSECTOR_GROUPS_SQL = f"""
+WITH {COMMERCIAL_ROWS_SQL},
+{edges_sql("sub", "com_subsector_to_project")},
+{edges_sql("grp", "subsector_to_commercial_group")}
+SELECT c.geography, grp.to_id AS subsector, c.metric, c.timestamp, sum(c.value * sub.w * grp.w) AS value
+FROM com_stacked c JOIN sub ON sub.from_id = c.subsector JOIN grp ON grp.from_id = sub.to_id
+GROUP BY ALL
+"""
+
+COMPOSED_MAPPING_SQL = f"""
+WITH {edges_sql("a", "com_subsector_to_project")},
+{edges_sql("b", "subsector_to_commercial_group")}
+SELECT a.from_id, b.to_id, sum(a.w * b.w) AS from_fraction
+FROM a JOIN b ON b.from_id = a.to_id
+GROUP BY ALL
+"""
+
+CONVERTED_UNITS_SQL = f"""
+WITH {COMMERCIAL_ROWS_SQL},
+stacked AS ({_stacked_load_sql()})
+SELECT s.id, s.timestamp, mm.to_id AS metric, s.value * mm.w AS value
+FROM stacked s JOIN com_metric_map mm ON mm.from_id = s.metric
+"""
+
+RES_PIVOT_SQL = """
+SELECT id, timestamp, geography, sector, subsector,
+  sum(value) FILTER (WHERE metric = 'res_heating') AS res_heating,
+  sum(value) FILTER (WHERE metric = 'res_cooling') AS res_cooling,
+  sum(value) FILTER (WHERE metric = 'res_plug_loads') AS res_plug_loads,
+  sum(value) FILTER (WHERE metric = 'res_water_heating') AS res_water_heating
+FROM res_load
+WHERE metric IN (SELECT id FROM metrics WHERE dimension = 'res_enduses')
+GROUP BY ALL
+"""
+
+SORTED_RES_SQL = "SELECT * FROM res_load ORDER BY geography, subsector, metric, timestamp, id"

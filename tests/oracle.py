@@ -78,8 +78,11 @@ def assert_same_rows(actual_rows, expected_rows, rel=1e-9):
 
 def check_against_sql(df, data_dir: str, sql: str, rel=1e-9):
     con = duck(data_dir)
-    expected = con.execute(sql).fetchall()
-    cols = df.columns
+    result = con.execute(sql)
+    expected = result.fetchall()
+    names = [d[0] for d in result.description]
+    # Compare by column name when both sides name the same columns.
+    cols = names if sorted(names) == sorted(df.columns) else df.columns
     actual = [tuple(r[c] for c in cols) for r in df.collect()]
     assert_same_rows(actual, expected, rel)
     return len(actual)
