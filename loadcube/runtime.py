@@ -37,17 +37,22 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "id") -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task slots.
 
     A small or unsplittable file (one row group) is read by one task; spreading
-    it before a fan-out lets every slot share the work. A scan of many files
-    already has enough partitions and is returned unchanged, with no shuffle.
+    it before a fan-out lets every slot share the work. Rows are hashed on the
+    series ``key`` when present (no sort is needed, unlike a round-robin
+    repartition, and a hot county still lands in many tasks). A scan of many
+    files already has enough partitions and is returned unchanged, with no
+    shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    if key in df.columns:
+        return df.repartition(slots, key)
+    return df.repartition(slots)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
