@@ -71,10 +71,19 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_
 
 
 def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write a headed CSV, replacing earlier output; nulls become empty fields."""
+    """Write a headed CSV, replacing earlier output; nulls become empty fields.
+
+    Blanks around values are kept (Spark trims them by default when writing).
+    """
     if files is not None:
         df = df.coalesce(files)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_json_lines(df: DataFrame, path: str, files: int | None = None) -> None:
