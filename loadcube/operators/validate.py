@@ -234,3 +234,21 @@ def quarantine_reasons(df: DataFrame, keys: Sequence[str], values: Sequence[str]
         .when(F.col("__repeat"), F.lit("repeat"))
     )
     return tagged.withColumn("reason", reason).drop("__v", "__conflict", "__repeat")
+
+
+def unmapped_records(used: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Records the data uses (one-column frame) that have no edge with a target.
+
+    Such records would vanish silently in the mapping join.
+    """
+    ids = used.select(F.col(used.columns[0]).alias("id")).distinct()
+    sources = mapping.where(F.col("to_id").isNotNull()).select(F.col("from_id").alias("__src")).distinct()
+    return ids.join(checked_broadcast(sources), F.col("id") == F.col("__src"), "left_anti")
+
+
+def unknown_edge_ids(mapping: DataFrame, records: DataFrame, side: str) -> DataFrame:
+    """Distinct ``from_id`` or ``to_id`` values of a mapping that are not records."""
+    column = "from_id" if side == "source" else "to_id"
+    known = records.select(F.col(records.columns[0]).alias("__rec")).distinct()
+    ids = mapping.select(F.col(column).alias("id")).where(F.col("id").isNotNull()).distinct()
+    return ids.join(checked_broadcast(known), F.col("id") == F.col("__rec"), "left_anti")

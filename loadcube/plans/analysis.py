@@ -518,3 +518,48 @@ SELECT id,
        dpv_profiles
 FROM pv_profiles
 """
+
+
+def ev_charging_by_powertrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly vehicle charging by state and powertrain on the project clock.
+
+    The powertrain is the fifth part of the composite vehicle subsector id, so
+    splitting the id turns it into a column the load can be grouped by.
+    """
+    from loadcube.functions.ids import id_part
+
+    t = Tables(spark, data_dir)
+    series = t.lookup(VEHICLES).select("id", "geography", id_part(F.col("subsector"), 5).alias("powertrain")).distinct()
+    zones = t.table("counties").select(F.col("id").alias("__cid"), "time_zone")
+    series = series.join(checked_broadcast(zones), F.col("geography") == F.col("__cid"), "inner").drop("__cid")
+    hourly = expand_representative_week(series, t.table("ev_week"), PROJECT_CLOCK, EV_VALUES)
+    rows = hourly.unpivot(["geography", "powertrain", "timestamp"], EV_VALUES, "metric", "value").drop("metric")
+    rows = map_dimension(rows, "geography", t.mapping("county_to_state"))
+    keys = ["geography", "powertrain", "timestamp"]
+    return aggregate(rows, keys).select(*keys, "value")
+
+
+EV_POWERTRAIN_SQL = f"""
+WITH grid AS (SELECT make_timestamp((1329714000 + 3600 * i) * 1000000) AS t FROM range(672) r(i)),
+series AS (
+  SELECT DISTINCT k.id, k.geography, string_split(k.subsector, '+')[5] AS powertrain, c.time_zone
+  FROM series_lookup k JOIN counties c ON c.id = k.geography WHERE k.dataset_id = 'ev_week'
+),
+x AS (
+  SELECT s.id, s.geography, s.powertrain, g.t AS timestamp, timezone(s.time_zone, g.t::TIMESTAMPTZ) AS lt
+  FROM series s, grid g
+),
+hourly AS (
+  SELECT x.geography, x.powertrain, x.timestamp, w.bev_l1, w.bev_l2, w.bev_dcfc
+  FROM x JOIN ev_week w ON w.id = x.id AND w.month = month(x.lt) AND w.day_of_week = isodow(x.lt) - 1 AND w.hour = hour(x.lt)
+),
+v AS (
+  SELECT geography, powertrain, timestamp, bev_l1 AS v FROM hourly
+  UNION ALL SELECT geography, powertrain, timestamp, bev_l2 FROM hourly
+  UNION ALL SELECT geography, powertrain, timestamp, bev_dcfc FROM hourly
+),
+{edges_sql("st", "county_to_state")}
+SELECT st.to_id AS geography, v.powertrain, v.timestamp, sum(v.v * st.w) AS value
+FROM v JOIN st ON st.from_id = v.geography
+GROUP BY ALL
+"""

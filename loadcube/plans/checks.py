@@ -165,6 +165,7 @@ def registration_report(t: Tables) -> DataFrame:
         "mappings": commercial_mapping_problems(t),
         "missing_associations": present_vs_expected(present_keys(t), commercial_expected_keys(t), KEY_DIMS),
         "required_dimensions": required_dimension_problems(t),
+        "mapping_coverage": mapping_coverage_problems(t),
     }
     counts = None
     for name, frame in checks.items():
@@ -402,3 +403,100 @@ FROM ranked r
 SOURCE_COUNTIES_SQL = """
 SELECT DISTINCT from_id FROM dim_mappings WHERE mapping_id = 'county_to_state' AND to_id IN ('KX', 'DL')
 """
+
+
+def mapping_coverage_problems(t: Tables) -> DataFrame:
+    """Gaps between the project's mappings and the records and data they serve.
+
+    ``unmapped_source``: a record the data uses has no edge, so its rows would
+    vanish; ``unknown_source`` / ``unknown_target``: an edge starts or ends at an
+    id that is not a record of its dimension.
+    """
+    from loadcube.operators.validate import unknown_edge_ids, unmapped_records
+
+    counties = t.table("counties")
+    project_metrics = t.metric_records("project_enduses").select("id")
+    lookup = t.table("series_lookup")
+    res = t.table("res_load")
+    com_columns = t.spark.createDataFrame([(c,) for c in value_columns(t.table("load_data"), ["id", "timestamp"])], "id string")
+    used = {
+        "county_to_state": lookup.select("geography").unionByName(res.select("geography")),
+        "com_enduse_to_project": com_columns,
+        "res_enduse_to_project": res.select("metric"),
+        "com_subsector_to_project": t.lookup(COMMERCIAL).select("subsector"),
+    }
+    sources = {
+        "county_to_state": counties.select("id"),
+        "county_to_division": counties.select("id"),
+        "county_to_area": counties.select("id"),
+        "com_enduse_to_project": t.metric_records("com_enduses").select("id"),
+        "res_enduse_to_project": t.metric_records("res_enduses").select("id"),
+        "ev_enduse_to_project": t.metric_records("ev_enduses").select("id"),
+    }
+    targets = {
+        "county_to_state": counties.select("state"),
+        "county_to_division": counties.select("census_division"),
+        "com_enduse_to_project": project_metrics,
+        "res_enduse_to_project": project_metrics,
+        "ev_enduse_to_project": project_metrics,
+    }
+    parts = []
+    for mapping_id, frame in used.items():
+        parts.append(unmapped_records(frame, t.mapping(mapping_id)).select(F.lit(mapping_id).alias("mapping_id"), F.lit("unmapped_source").alias("problem"), "id"))
+    for mapping_id, records in sources.items():
+        parts.append(unknown_edge_ids(t.mapping(mapping_id), records, "source").select(F.lit(mapping_id).alias("mapping_id"), F.lit("unknown_source").alias("problem"), "id"))
+    for mapping_id, records in targets.items():
+        parts.append(unknown_edge_ids(t.mapping(mapping_id), records, "target").select(F.lit(mapping_id).alias("mapping_id"), F.lit("unknown_target").alias("problem"), "id"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def check_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records used by the data without a mapping edge, and edges to or from unknown records."""
+    return mapping_coverage_problems(Tables(spark, data_dir))
+
+
+def _coverage_sql() -> str:
+    used = {
+        "county_to_state": "SELECT geography AS id FROM series_lookup UNION ALL SELECT geography FROM res_load",
+        "com_enduse_to_project": "SELECT column_name AS id FROM (DESCRIBE load_data) WHERE column_name NOT IN ('id', 'timestamp')",
+        "res_enduse_to_project": "SELECT metric AS id FROM res_load",
+        "com_subsector_to_project": "SELECT subsector AS id FROM series_lookup WHERE dataset_id = 'com_hourly'",
+    }
+    sources = {
+        "county_to_state": "SELECT id FROM counties",
+        "county_to_division": "SELECT id FROM counties",
+        "county_to_area": "SELECT id FROM counties",
+        "com_enduse_to_project": "SELECT id FROM metrics WHERE dimension = 'com_enduses'",
+        "res_enduse_to_project": "SELECT id FROM metrics WHERE dimension = 'res_enduses'",
+        "ev_enduse_to_project": "SELECT id FROM metrics WHERE dimension = 'ev_enduses'",
+    }
+    targets = {
+        "county_to_state": "SELECT state FROM counties",
+        "county_to_division": "SELECT census_division FROM counties",
+        "com_enduse_to_project": "SELECT id FROM metrics WHERE dimension = 'project_enduses'",
+        "res_enduse_to_project": "SELECT id FROM metrics WHERE dimension = 'project_enduses'",
+        "ev_enduse_to_project": "SELECT id FROM metrics WHERE dimension = 'project_enduses'",
+    }
+    parts = []
+    for m, q in used.items():
+        parts.append(
+            f"SELECT DISTINCT '{m}' AS mapping_id, 'unmapped_source' AS problem, u.id FROM ({q}) u "
+            f"WHERE u.id IS NULL OR u.id NOT IN (SELECT from_id FROM dim_mappings WHERE mapping_id = '{m}' AND to_id IS NOT NULL)"
+        )
+    for m, q in sources.items():
+        parts.append(
+            f"SELECT DISTINCT '{m}', 'unknown_source', from_id FROM dim_mappings "
+            f"WHERE mapping_id = '{m}' AND from_id NOT IN (SELECT * FROM ({q}) r WHERE r IS NOT NULL)"
+        )
+    for m, q in targets.items():
+        parts.append(
+            f"SELECT DISTINCT '{m}', 'unknown_target', to_id FROM dim_mappings "
+            f"WHERE mapping_id = '{m}' AND to_id IS NOT NULL AND to_id NOT IN (SELECT * FROM ({q}) r WHERE r IS NOT NULL)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+MAPPING_COVERAGE_SQL = _coverage_sql()
