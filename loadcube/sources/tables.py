@@ -21,13 +21,17 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return spread(df) if name in FACT_TABLES else df
+        """The table as a lazy frame; each table's files are listed once per catalog."""
+        if name not in self._frames:
+            df = self.spark.read.parquet(self.path(name))
+            self._frames[name] = spread(df) if name in FACT_TABLES else df
+        return self._frames[name]
 
     def lookup(self, dataset_id: str) -> DataFrame:
         """Series lookup rows of one dataset (all columns)."""
