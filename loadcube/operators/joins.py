@@ -27,13 +27,19 @@ def attach_lookup(data: DataFrame, lookup: DataFrame, on: str = "id", how: str =
     and drops data without a lookup row. The lookup grows with the number of
     series, so it is broadcast only when its size check passes.
     """
-    if how == "right":
-        joined = checked_broadcast(lookup).join(data, on, "left")
-        cols = [c for c in data.columns if c != on] + [c for c in lookup.columns if c != on]
-    else:
-        joined = data.join(checked_broadcast(lookup), on, how)
-        cols = [c for c in data.columns if c != on] + [c for c in lookup.columns if c != on]
-    return joined.select(*([on] if keep_id else []), *cols)
+    cols = [c for c in data.columns if c != on] + [c for c in lookup.columns if c != on]
+    matched = data.join(checked_broadcast(lookup), on, "inner").select(*([on] if keep_id else []), *cols)
+    if how == "inner":
+        return matched
+    if how != "right":
+        raise ValueError(f"unsupported join: {how}")
+    # Lookup rows without data: the lookup against the distinct series ids of the
+    # data, so the facts are reduced map-side and never shuffled whole.
+    ids = data.select(on).distinct()
+    unmatched = lookup.join(ids, on, "left_anti")
+    fill = [F.lit(None).cast(data.schema[c].dataType).alias(c) for c in data.columns if c != on]
+    others = unmatched.select(*([on] if keep_id else []), *fill, *[c for c in lookup.columns if c != on])
+    return matched.unionByName(others)
 
 
 def restrict_lookup(lookup: DataFrame, records: Mapping[str, DataFrame]) -> DataFrame:

@@ -85,6 +85,22 @@ def localize_by_geography(df: DataFrame, counties: DataFrame, geography: str = "
     return joined.withColumn(out, wall_clock(F.col(column), F.col("__tz"))).drop("__gid", "__tz")
 
 
+def local_week_grid(zones: DataFrame, clock: HourlyClock, zone: str = "time_zone") -> DataFrame:
+    """Every clock instant of each zone with its local month, weekday (Monday 0) and hour.
+
+    The size is zones x clock steps, independent of the data.
+    """
+    grid = explode_grid(zones.select(zone).distinct(), clock)
+    local = wall_clock(F.col("timestamp"), F.col(zone))
+    return grid.select(
+        zone,
+        "timestamp",
+        F.month(local).alias("month"),
+        F.weekday(local).alias("day_of_week"),
+        F.hour(local).alias("hour"),
+    )
+
+
 def expand_representative_week(
     series: DataFrame,
     week: DataFrame,
@@ -95,25 +111,21 @@ def expand_representative_week(
     """Give every clock instant of each series the value of its local month, weekday and hour.
 
     ``series`` holds ``(id, <zone column>, ...)``, its other columns carried to
-    the output; ``week`` holds
-    ``(id, month, day_of_week, hour, values...)`` with Monday as day 0. Each
-    series gets one row per instant; the local parts come from the instant, so
-    a repeated or skipped local hour still leaves one row per instant. Instants
-    whose local step has no week row give no row.
+    the output; ``week`` holds ``(id, month, day_of_week, hour, values...)``
+    with Monday as day 0. Local steps come from instants, so a repeated or
+    skipped local hour still leaves one row per instant; instants whose local
+    step has no week row give no row.
+
+    The week rows take their series' zone, then join a small grid of
+    (zone, local step) to instants; both small sides are broadcast after a size
+    check, so the week table is never shuffled.
     """
     carried = [c for c in series.columns if c not in ("id", zone)]
-    grid = explode_grid(series, clock)
-    local = wall_clock(F.col("timestamp"), F.col(zone))
-    keyed = grid.select(
-        "id",
-        "timestamp",
-        *carried,
-        F.month(local).alias("month"),
-        F.weekday(local).alias("day_of_week"),
-        F.hour(local).alias("hour"),
-    )
     steps = week.select("id", "month", "day_of_week", "hour", *values)
-    return keyed.join(steps, ["id", "month", "day_of_week", "hour"], "inner").select("id", "timestamp", *carried, *values)
+    zoned = steps.join(checked_broadcast(series), "id", "inner")
+    grid = local_week_grid(series, clock, zone)
+    out = zoned.join(checked_broadcast(grid), [zone, "month", "day_of_week", "hour"], "inner")
+    return out.select("id", "timestamp", *carried, *values)
 
 
 def hours_in_year(year: int, include_leap_day: bool = True) -> int:

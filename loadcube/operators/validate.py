@@ -30,15 +30,28 @@ def record_problems(records: DataFrame, record_set: str | Column, id_column: str
     return counts.select("record_set", "id", problem.alias("problem"), "rows").where(F.col("problem").isNotNull())
 
 
-def time_step_problems(df: DataFrame, clock: HourlyClock, series: str = "id", time: str = "timestamp") -> DataFrame:
+def step_counts(df: DataFrame, series: str = "id", time: str = "timestamp") -> DataFrame:
+    """Rows per series and time step: the one reduction of the facts that the
+    time-step, key and association checks all derive from."""
+    return df.groupBy(series, time).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def time_step_problems(
+    df: DataFrame | None,
+    clock: HourlyClock,
+    series: str = "id",
+    time: str = "timestamp",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Missing, repeated and off-grid steps of hourly series.
 
     Output ``(series, time, problem, rows)``: ``missing`` for a grid step with no
     row (rows 0), ``repeated`` for a step held by two or more rows, ``off_grid``
     for a stamp that is not a grid step (rows = count). A stamp can be both
-    repeated and off the grid.
+    repeated and off the grid. ``counts`` may pass a precomputed
+    ``step_counts`` frame instead of the rows.
     """
-    counts = df.groupBy(series, time).agg(F.count(F.lit(1)).alias("rows"))
+    counts = counts if counts is not None else step_counts(df, series, time)
     repeated = counts.where(F.col("rows") > 1).select(series, time, F.lit("repeated").alias("problem"), "rows")
     off = counts.where(~on_grid(F.col(time), clock.start, clock.steps)).select(
         series, time, F.lit("off_grid").alias("problem"), "rows"

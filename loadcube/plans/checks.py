@@ -16,6 +16,7 @@ from loadcube.operators.validate import (
     present_vs_expected,
     quarantine_reasons,
     record_problems,
+    step_counts,
     time_step_problems,
     unmet_requirements,
     week_step_problems,
@@ -46,13 +47,13 @@ def _data_ids(t: Tables) -> DataFrame:
     return t.table("load_data").select("id").distinct()
 
 
-def dataset_key_problems(t: Tables) -> DataFrame:
+def dataset_key_problems(t: Tables, data_ids: DataFrame | None = None) -> DataFrame:
     """Undeclared keys and one-sided series ids of the two-table commercial dataset."""
     lookup = t.lookup(COMMERCIAL)
     counties = t.table("counties").select(F.col("id").alias("__v")).distinct()
     subsectors = t.associations(COMMERCIAL, "expected").select(F.col("subsector").alias("__v")).where(F.col("__v").isNotNull()).distinct()
     lookup_ids = lookup.select("id").distinct()
-    data_ids = _data_ids(t)
+    data_ids = data_ids if data_ids is not None else _data_ids(t)
 
     def problem(frame: DataFrame, name: str) -> DataFrame:
         return frame.select(F.lit(name).alias("problem"), F.col("__p").cast("string").alias("value")).distinct()
@@ -114,14 +115,16 @@ def expected_association_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return commercial_expected_keys(Tables(spark, data_dir))
 
 
-def present_keys(t: Tables) -> DataFrame:
+def present_keys(t: Tables, data_ids: DataFrame | None = None) -> DataFrame:
     """Distinct (geography, sector, subsector) of commercial lookup rows whose id has data.
 
-    The lookup is broadcast into the fact scan and the three key columns are
-    reduced map-side, so the facts are never shuffled.
+    The lookup is broadcast into the fact scan (or into the given distinct
+    series ids) and the three key columns are reduced map-side, so the facts
+    are never shuffled.
     """
     lookup = t.lookup(COMMERCIAL).select("id", *KEY_DIMS)
-    return t.table("load_data").select("id").join(checked_broadcast(lookup), "id").select(*KEY_DIMS).distinct()
+    ids = data_ids if data_ids is not None else t.table("load_data").select("id")
+    return ids.join(checked_broadcast(lookup), "id").select(*KEY_DIMS).distinct()
 
 
 def find_missing_associations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +133,9 @@ def find_missing_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_vs_expected(present_keys(t), commercial_expected_keys(t), KEY_DIMS)
 
 
-def required_dimension_problems(t: Tables) -> DataFrame:
+def required_dimension_problems(t: Tables, data_ids: DataFrame | None = None) -> DataFrame:
     """Project-required tuples the commercial dataset lacks once mapped to project dimensions."""
-    present = present_keys(t)
+    present = present_keys(t, data_ids)
     present = map_dimension(present, "subsector", t.mapping("com_subsector_to_project"), value=None)
     metrics = value_columns(t.table("load_data"), ["id", "timestamp"])
     present = present.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in metrics])))
@@ -156,15 +159,20 @@ def registration_report(t: Tables) -> DataFrame:
     """Violations per registration check and the overall decision.
 
     Every check is a lazy frame; their counts are combined into one small
-    union, so the whole report runs as one job without driver-side loops.
+    union, so the whole report runs as one job without driver-side loops. The
+    facts are reduced once to rows per series and hour; the time-step, key and
+    association checks all derive from that one reduction, which Spark then
+    computes once and reuses.
     """
+    steps = step_counts(t.table("load_data").select("id", "timestamp"))
+    data_ids = steps.select("id").distinct()
     checks = {
         "dimension_records": dimension_record_problems(t),
-        "dataset_keys": dataset_key_problems(t),
-        "time_steps": time_step_problems(t.table("load_data").select("id", "timestamp"), COMMERCIAL_CLOCK),
+        "dataset_keys": dataset_key_problems(t, data_ids),
+        "time_steps": time_step_problems(None, COMMERCIAL_CLOCK, counts=steps),
         "mappings": commercial_mapping_problems(t),
-        "missing_associations": present_vs_expected(present_keys(t), commercial_expected_keys(t), KEY_DIMS),
-        "required_dimensions": required_dimension_problems(t),
+        "missing_associations": present_vs_expected(present_keys(t, data_ids), commercial_expected_keys(t), KEY_DIMS),
+        "required_dimensions": required_dimension_problems(t, data_ids),
         "mapping_coverage": mapping_coverage_problems(t),
     }
     counts = None
