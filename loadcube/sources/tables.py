@@ -15,14 +15,31 @@ class Tables:
     """Catalog of a project folder holding one ``<name>.parquet`` per table.
 
     Every accessor returns a lazy DataFrame, so filters and column choices made
-    later reach the Parquet scan.
+    later reach the Parquet scan. ``Tables(spark, root)`` is shared per session
+    and folder: each table's files are listed and its schema read once, like a
+    metastore table; call ``refresh()`` after the files under ``root`` change.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    _shared: dict[tuple[str, str], "Tables"] = {}
+
+    def __new__(cls, spark: SparkSession, root: str):
+        key = (spark.sparkContext.applicationId + ":" + str(id(spark)), root.rstrip("/"))
+        cached = cls._shared.get(key)
+        if cached is None:
+            cached = super().__new__(cls)
+            cached._init(spark, root)
+            cls._shared[key] = cached
+        return cached
+
+    def _init(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
+    def refresh(self) -> None:
+        """Forget listed files, so the next access reads the folder again."""
+        self._frames.clear()
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
