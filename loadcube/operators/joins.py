@@ -122,3 +122,23 @@ def scale_profiles(profiles: DataFrame, factors: DataFrame, on: Sequence[str], p
     """
     joined = profiles.join(checked_broadcast(factors), list(on), "inner")
     return joined.withColumn(out, F.col(profile) * F.col(factor))
+
+
+def subset_dataset(
+    data: DataFrame,
+    lookup: DataFrame,
+    records: Mapping[str, DataFrame],
+    time_column: str = "timestamp",
+    end=None,
+) -> tuple[DataFrame, DataFrame]:
+    """Cut a consistent slice of a two-table dataset.
+
+    The lookup keeps rows whose keys are in the given record tables (each
+    once); the facts keep rows of series still in that lookup, up to ``end``
+    (inclusive, an aware datetime) when given. Returns ``(lookup, facts)``.
+    """
+    from loadcube.operators.filters import filter_time_range
+
+    sliced = restrict_lookup(lookup, records)
+    facts = filter_time_range(data, time_column, None, end) if end is not None else data
+    return sliced, restrict_data(facts, sliced)

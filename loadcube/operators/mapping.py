@@ -183,3 +183,44 @@ def interpolation_weights(model_years: DataFrame, id_column: str = "to_id") -> D
     )
     return lower.unionByName(upper).unionByName(last).where(F.col("from_fraction") != 0)
 
+
+
+# How each declared mapping type moves values: scaled by the edge fraction, or
+# renamed with values unchanged.
+MAPPING_TYPES = {
+    "one_to_one": "rename",
+    "many_to_one_aggregation": "scale",
+    "one_to_one_explicit_multipliers": "scale",
+    "one_to_many_explicit_multipliers": "scale",
+    "many_to_many_explicit_multipliers": "scale",
+    "many_to_one_assignment": "scale",
+}
+
+
+def map_records(df: DataFrame, column: str, mapping: DataFrame, mapping_type: str = "many_to_one_aggregation", value: str = "value") -> DataFrame:
+    """Apply a mapping of a declared type through the shared kernel.
+
+    A one-to-one mapping renames records and leaves values unchanged; every
+    other type scales values by their edge fractions (null means 1). Edges
+    with an empty target remove their records, so a mapping can also select.
+    The caller sums by its keys afterwards; the validator checks that the
+    edges fit the declared type.
+    """
+    if mapping_type not in MAPPING_TYPES:
+        raise ValueError(f"unknown mapping type: {mapping_type}")
+    return map_dimension(df, column, mapping, None if MAPPING_TYPES[mapping_type] == "rename" else value)
+
+
+def interpolate_years(df: DataFrame, column: str, model_years: DataFrame, keys: Sequence[str], value: str = "value", id_column: str = "to_id") -> DataFrame:
+    """Values of every calendar year between model years, linearly interpolated.
+
+    ``df`` holds values keyed by model year (string ids in ``column``); the
+    interpolation weights read backwards (model year to calendar year) spread
+    each model year's value onto the years it brackets, and the sum per
+    calendar year is the interpolated value. Years outside the range give no
+    row; a key lacking a model year counts as 0 there.
+    """
+    weights = interpolation_weights(model_years, id_column).select(
+        F.col("to_id").alias("from_id"), F.col("from_id").alias("to_id"), "from_fraction"
+    )
+    return map_and_sum(df, [(column, weights)], keys, value)

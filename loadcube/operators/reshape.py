@@ -8,6 +8,7 @@ and unpivoted afterwards, so unwanted value columns are never read.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,3 +77,75 @@ def lookup_to_dataset(lookup: DataFrame, factor: str = "scaling_factor", metric:
         F.col(factor).alias("value"),
     )
     return out
+
+
+def split_composite_id(df: DataFrame, column: str, parts: Sequence[str], sep: str = "+") -> DataFrame:
+    """Add one column per part of a ``sep``-joined id, as stored (null when absent)."""
+    from loadcube.functions.ids import id_part
+
+    return df.withColumns({p: id_part(F.col(column), i + 1, sep) for i, p in enumerate(parts)})
+
+
+def sort_result(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort ascending by ``columns`` (a range-partitioned global sort); no columns, no sort."""
+    return df.orderBy(*columns) if columns else df
+
+
+def combine_datasets(frames: Mapping[str, DataFrame], exclude: Sequence[str] = (), keep_source: bool = True, source: str = "dataset_id") -> DataFrame:
+    """Stack aligned datasets by column name, minus those excluded.
+
+    With ``keep_source`` each row keeps the id of the dataset it came from.
+    Columns one dataset lacks are null there.
+    """
+    out = None
+    for dataset_id, frame in frames.items():
+        if dataset_id in exclude:
+            continue
+        part = frame.withColumn(source, F.lit(dataset_id)) if keep_source else frame
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    if out is None:
+        raise ValueError("every dataset is excluded")
+    return out
+
+
+@dataclass(frozen=True)
+class DatasetLayout:
+    """How a dataset's facts are stored.
+
+    ``keys``: dimension columns of the facts (on the fact rows, or taken from
+    the lookup in a two-table dataset); ``pivoted``: one column per metric
+    (else ``metric`` and ``value`` columns); ``time_parts``: integer year,
+    month, day and hour columns read as a wall clock in ``zone`` (else a
+    ``timestamp`` instant column); ``trivial``: single-record dimensions not
+    stored with the facts.
+    """
+
+    keys: tuple[str, ...]
+    pivoted: bool = True
+    time_parts: tuple[str, str, str, str] | None = None
+    zone: str = "UTC"
+    trivial: Mapping[str, str] = field(default_factory=dict)
+
+
+def load_dataset(data: DataFrame, layout: DatasetLayout, lookup: DataFrame | None = None) -> DataFrame:
+    """One-table or two-table, pivoted or stacked facts as canonical stacked rows.
+
+    Output: the dimension keys, ``timestamp``, ``metric`` and ``value`` (nulls
+    kept), plus each trivial dimension as a constant column. A two-table
+    dataset joins its lookup on ``id`` (one row per matching lookup row) on
+    the pivoted rows, before unpivoting.
+    """
+    from loadcube.functions.time import instant_from_parts
+    from loadcube.operators.joins import attach_lookup
+
+    if layout.time_parts is not None:
+        y, m, d, h = layout.time_parts
+        data = data.withColumn("timestamp", instant_from_parts(F.col(y), F.col(m), F.col(d), F.col(h), layout.zone)).drop(y, m, d, h)
+    if lookup is not None:
+        data = attach_lookup(data, lookup.select("id", *[k for k in layout.keys if k in lookup.columns]))
+    data = data.drop("id") if "id" in data.columns else data
+    keys = [*layout.keys, "timestamp"]
+    if layout.pivoted:
+        data = stack_metrics(data, keys)
+    out = data.select(*keys, "metric", "value")
+    return add_trivial_dimensions(out, dict(layout.trivial)) if layout.trivial else out

@@ -140,22 +140,48 @@ def annual_to_hourly(
     value: str = "value",
     include_leap_day: bool = True,
     zone: str = "UTC",
+    shape: DataFrame | None = None,
+    shape_keys: tuple[str, ...] = (),
+    weight: str = "weight",
+    stock: bool = False,
 ) -> DataFrame:
-    """Spread each annual total of ``year`` evenly over that year's hours.
+    """Spread each annual total of ``year`` over that year's hours, preserving it.
 
-    ``start`` is the first hourly instant of the year in its own clock. Each row
-    of that year gives one row per hour with ``value / hours``; null values give
-    no rows. Without ``include_leap_day`` the hours of 29 February (in ``zone``)
-    are skipped and the year has 8,760 hours. Per series the hours sum to the
-    annual total.
+    ``start`` is the first hourly instant of the year in its own clock. Null
+    values give no rows. Without ``include_leap_day`` the hours of 29 February
+    (in ``zone``) are skipped and the year has 8,760 hours.
+
+    * Even spread (default): ``value / hours`` per hour.
+    * ``shape``: hourly weights ``(shape_keys..., timestamp, weight)``; each
+      hour gets ``value x weight / (sum of the year's weights)`` for its keys,
+      so the hours still sum to the annual total.
+    * ``stock``: a stock such as installed capacity is repeated every hour.
     """
     leap = calendar.isleap(year)
     steps = 8784 if leap else 8760
     n = hours_in_year(year, include_leap_day)
-    rows = df.where((F.col(year_column) == year) & F.col(value).isNotNull())
+    rows = df.where((F.col(year_column) == year) & F.col(value).isNotNull()).drop(year_column)
     clock = HourlyClock(start, steps)
-    out = explode_grid(rows.drop(year_column), clock)
-    if leap and not include_leap_day:
-        local = wall_clock(F.col("timestamp"), zone)
-        out = out.where(~((F.month(local) == 2) & (F.dayofmonth(local) == 29)))
-    return out.withColumn(value, F.col(value) / F.lit(float(n)))
+
+    def keep_hours(frame: DataFrame) -> DataFrame:
+        if leap and not include_leap_day:
+            local = wall_clock(F.col("timestamp"), zone)
+            return frame.where(~((F.month(local) == 2) & (F.dayofmonth(local) == 29)))
+        return frame
+
+    if shape is None:
+        out = keep_hours(explode_grid(rows, clock))
+        return out if stock else out.withColumn(value, F.col(value) / F.lit(float(n)))
+    from loadcube.functions.time import instant_lit
+
+    hours = keep_hours(
+        shape.where(F.col("timestamp").between(instant_lit(clock.start), instant_lit(clock.end)))
+        .select(*shape_keys, "timestamp", F.col(weight).alias("__w"))
+    )
+    totals = hours.groupBy(*shape_keys).agg(F.sum("__w").alias("__total"))
+    shares = hours.join(checked_broadcast(totals), list(shape_keys), "inner").select(
+        *shape_keys, "timestamp", F.try_divide(F.col("__w"), F.col("__total")).alias("__share")
+    )
+    joined = shares.join(checked_broadcast(rows), list(shape_keys), "inner")
+    scaled = F.col(value) if stock else F.col(value) * F.col("__share")
+    return joined.withColumn(value, scaled).drop("__share")

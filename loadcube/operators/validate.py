@@ -18,16 +18,22 @@ from loadcube.operators.timealign import HourlyClock
 from loadcube.runtime import checked_broadcast
 
 
-def record_problems(records: DataFrame, record_set: str | Column, id_column: str = "id") -> DataFrame:
+def record_problems(records: DataFrame, record_set: str | Column, id_column: str = "id", trivial: bool = False) -> DataFrame:
     """Null ids and ids held by more than one row of a record set.
 
     Output ``(record_set, id, problem, rows)``; ``record_set`` is a name or a
-    column (to check several sets stored in one table).
+    column (to check several sets stored in one table). A ``trivial`` set (a
+    dimension the facts do not store) must hold exactly one record; otherwise
+    one ``not_one_record`` row gives its record count.
     """
     set_col = F.lit(record_set) if isinstance(record_set, str) else record_set
     counts = records.groupBy(set_col.alias("record_set"), F.col(id_column).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
     problem = F.when(F.col("id").isNull(), F.lit("null_id")).when(F.col("rows") > 1, F.lit("repeated_id"))
-    return counts.select("record_set", "id", problem.alias("problem"), "rows").where(F.col("problem").isNotNull())
+    out = counts.select("record_set", "id", problem.alias("problem"), "rows").where(F.col("problem").isNotNull())
+    if not trivial:
+        return out
+    sizes = counts.groupBy("record_set").agg(F.sum("rows").alias("rows")).where(F.col("rows") != 1)
+    return out.unionByName(sizes.select("record_set", F.lit(None).cast("string").alias("id"), F.lit("not_one_record").alias("problem"), "rows"))
 
 
 def step_counts(df: DataFrame, series: str = "id", time: str = "timestamp") -> DataFrame:
