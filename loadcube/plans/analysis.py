@@ -480,13 +480,13 @@ GROUP BY ALL
 """
 
 _EV_GRID_SQL = """
-grid AS (SELECT make_timestamp((1329714000 + 3600 * i) * 1000000) AS t FROM range(672) r(i)),
+grid AS (SELECT to_timestamp(1329714000 + 3600 * i) AS t FROM range(672) r(i)),
 series AS (
   SELECT DISTINCT k.id, k.geography, c.time_zone
   FROM series_lookup k JOIN counties c ON c.id = k.geography WHERE k.dataset_id = 'ev_week'
 ),
 x AS (
-  SELECT s.id, s.geography, g.t AS timestamp, timezone(s.time_zone, g.t::TIMESTAMPTZ) AS lt
+  SELECT s.id, s.geography, g.t AS timestamp, timezone(s.time_zone, g.t) AS lt
   FROM series s, grid g
 ),
 hourly AS (
@@ -514,7 +514,8 @@ GROUP BY ALL
 
 PV_WRAPPED_SQL = """
 SELECT id,
-       make_timestamp(1329714000000000 + (((epoch_us(timestamp) - 1329714000000000) % 2419200000000) + 2419200000000) % 2419200000000) AS timestamp,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00'
+         + to_microseconds(1329714000000000 + (((epoch_us(timestamp) - 1329714000000000) % 2419200000000) + 2419200000000) % 2419200000000) AS timestamp,
        dpv_profiles
 FROM pv_profiles
 """
@@ -540,13 +541,13 @@ def ev_charging_by_powertrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EV_POWERTRAIN_SQL = f"""
-WITH grid AS (SELECT make_timestamp((1329714000 + 3600 * i) * 1000000) AS t FROM range(672) r(i)),
+WITH grid AS (SELECT to_timestamp(1329714000 + 3600 * i) AS t FROM range(672) r(i)),
 series AS (
   SELECT DISTINCT k.id, k.geography, string_split(k.subsector, '+')[5] AS powertrain, c.time_zone
   FROM series_lookup k JOIN counties c ON c.id = k.geography WHERE k.dataset_id = 'ev_week'
 ),
 x AS (
-  SELECT s.id, s.geography, s.powertrain, g.t AS timestamp, timezone(s.time_zone, g.t::TIMESTAMPTZ) AS lt
+  SELECT s.id, s.geography, s.powertrain, g.t AS timestamp, timezone(s.time_zone, g.t) AS lt
   FROM series s, grid g
 ),
 hourly AS (

@@ -273,7 +273,7 @@ WHERE column_name NOT IN ('id', 'timestamp')
 TIME_STEP_PROBLEMS_SQL = """
 WITH c AS (SELECT id, timestamp, count(*) AS rows FROM load_data GROUP BY ALL),
 ids AS (SELECT DISTINCT id FROM load_data),
-grid AS (SELECT make_timestamp((1329717600 + 3600 * i) * 1000000)::TIMESTAMPTZ AS timestamp FROM range(672) r(i))
+grid AS (SELECT to_timestamp(1329717600 + 3600 * i) AS timestamp FROM range(672) r(i))
 SELECT ids.id, grid.timestamp, 'missing' AS problem, 0 AS rows
 FROM ids CROSS JOIN grid
 WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.id = ids.id AND c.timestamp = grid.timestamp)
