@@ -229,30 +229,65 @@ def _all_present(columns: Sequence[str]) -> Column:
     return cond
 
 
-def quarantine_reasons(df: DataFrame, keys: Sequence[str], values: Sequence[str], no_lookup: Column, off_grid: Column) -> DataFrame:
+# Largest number of identical rows one generated chunk re-creates.
+COPY_CHUNK_ROWS = 1_000_000
+
+
+def quarantine_reasons(
+    df: DataFrame,
+    values: Sequence[str],
+    known_ids: DataFrame,
+    clock: HourlyClock,
+    series: str = "id",
+    time: str = "timestamp",
+) -> DataFrame:
     """Tag each row with the first reason that applies, or null when clean.
 
-    Reasons in order: ``no_lookup``, ``off_grid``, ``conflict`` (another row has
-    the same keys and different values, nulls equal), ``repeat`` (an exact copy
-    of a row already counted: of n identical rows, n - 1). One window over the
-    key gives both: the smallest and largest value tuple differ for a conflict,
-    and in value order an exact copy follows an equal row.
+    Reasons in order: ``no_lookup`` (the series is not in ``known_ids``),
+    ``off_grid`` (the stamp is not a clock step), ``conflict`` (another row has
+    the same series and stamp with different values, nulls equal), ``repeat``
+    (an exact copy of a row already counted: of n identical rows, n - 1).
+
+    Identical rows are first reduced to one row with a count (a hash
+    aggregate that combines map-side, so a group of copies holding a large
+    share of all rows never reaches one task whole). Conflicts are decided on
+    the reduced rows, and the copies are re-created in chunks of at most
+    ``COPY_CHUNK_ROWS`` rows that are spread over tasks before expanding.
     """
-    from pyspark.sql import Window
-
-    vals = F.struct(*[F.col(v) for v in values])
-    by_key = Window.partitionBy(*keys)
-    ordered = by_key.orderBy(*[F.col(v).asc_nulls_first() for v in values])
-    tagged = df.withColumn("__v", vals)
-    tagged = tagged.withColumn("__conflict", ~F.min("__v").over(by_key).eqNullSafe(F.max("__v").over(by_key)))
-    tagged = tagged.withColumn("__repeat", F.coalesce(F.lag("__v").over(ordered).eqNullSafe(F.col("__v")), F.lit(False)))
-    reason = (
-        F.when(no_lookup, F.lit("no_lookup"))
-        .when(off_grid, F.lit("off_grid"))
-        .when(F.col("__conflict"), F.lit("conflict"))
-        .when(F.col("__repeat"), F.lit("repeat"))
+    columns = df.columns
+    group_cols = [series, time, *values]
+    groups = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    variants = groups.groupBy(series, time).agg(F.count(F.lit(1)).alias("__variants"))
+    known = known_ids.select(F.col(known_ids.columns[0]).alias("__known")).distinct()
+    flagged = (
+        groups.join(variants, [series, time], "inner")
+        .join(checked_broadcast(known), F.col(series) == F.col("__known"), "left")
+    )
+    base = (
+        F.when(F.col("__known").isNull(), F.lit("no_lookup"))
+        .when(~on_grid(F.col(time), clock.start, clock.steps), F.lit("off_grid"))
+        .when(F.col("__variants") > 1, F.lit("conflict"))
+    )
+    flagged = flagged.select(*group_cols, "__n", base.alias("__base"))
+    first = flagged.select(*group_cols, F.col("__base").alias("reason"))
+    extra = flagged.where(F.col("__n") > 1).select(
+        *group_cols,
+        F.coalesce(F.col("__base"), F.lit("repeat")).alias("reason"),
+        (F.col("__n") - 1).alias("__extra"),
+    )
+    chunks = extra.select(
+        *group_cols,
+        "reason",
+        "__extra",
+        F.explode(F.sequence(F.lit(0), F.floor((F.col("__extra") - 1) / COPY_CHUNK_ROWS).cast("long"))).alias("__chunk"),
+    )
+    size = F.least(F.lit(COPY_CHUNK_ROWS).cast("long"), F.col("__extra") - F.col("__chunk") * COPY_CHUNK_ROWS)
+    copies = (
+        chunks.repartition(*group_cols, "__chunk")
+        .select(*group_cols, "reason", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__i"))
+        .drop("__i")
     )
-    return tagged.withColumn("reason", reason).drop("__v", "__conflict", "__repeat")
+    return first.unionByName(copies).select(*columns, "reason")
 
 
 def unmapped_records(used: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.functions.time import on_grid
 from loadcube.operators.joins import source_ids_for
 from loadcube.operators.mapping import edges, map_dimension
 from loadcube.operators.reshape import value_columns
@@ -206,16 +205,8 @@ def quarantine_tags(t: Tables) -> DataFrame:
     """Every commercial fact row with the first quarantine reason that applies, or null."""
     data = t.table("load_data")
     values = value_columns(data, LOAD_VALUES_KEYS)
-    known = t.lookup(COMMERCIAL).select(F.col("id").alias("__known")).distinct()
-    flagged = data.join(checked_broadcast(known), F.col("id") == F.col("__known"), "left")
-    tagged = quarantine_reasons(
-        flagged,
-        LOAD_VALUES_KEYS,
-        values,
-        no_lookup=F.col("__known").isNull(),
-        off_grid=~on_grid(F.col("timestamp"), COMMERCIAL_CLOCK.start, COMMERCIAL_CLOCK.steps),
-    )
-    return tagged.select(*data.columns, "reason")
+    known = t.lookup(COMMERCIAL).select("id")
+    return quarantine_reasons(data, values, known, COMMERCIAL_CLOCK)
 
 
 def quarantine_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,10 +142,22 @@ def test_quarantine_reasons(spark):
     ]
     df = spark.createDataFrame(data, "id long, timestamp timestamp, a double, b double")
     known = spark.createDataFrame([(1,)], "known long")
-    flagged = df.join(known, F.col("id") == F.col("known"), "left")
-    out = quarantine_reasons(
-        flagged, ["id", "timestamp"], ["a", "b"], no_lookup=F.col("known").isNull(), off_grid=~on_grid(F.col("timestamp"), CLOCK.start, CLOCK.steps)
-    )
+    out = quarantine_reasons(df, ["a", "b"], known, CLOCK)
     got = sorted(((r.a, r.reason) for r in out.collect()), key=repr)
     expected = [(1.0, None), (1.0, "no_lookup"), (2.0, None), (2.0, "repeat"), (3.0, "conflict"), (3.5, "conflict"), (9.0, "off_grid")]
     assert got == sorted(expected, key=repr)
+
+
+def test_quarantine_recreates_every_copy(spark, monkeypatch):
+    import loadcube.operators.validate as validate
+
+    monkeypatch.setattr(validate, "COPY_CHUNK_ROWS", 3)
+    t0 = utc(2012, 1, 1, 0)
+    # Ten identical rows (one group of copies) and a null-valued pair; chunks of three rows.
+    data = [(1, t0, 5.0, None)] * 10 + [(1, t0 + timedelta(hours=1), None, None)] * 2
+    df = spark.createDataFrame(data, "id long, timestamp timestamp, a double, b double")
+    known = spark.createDataFrame([(1,)], "known long")
+    out = validate.quarantine_reasons(df, ["a", "b"], known, CLOCK)
+    got = sorted(((r.a, r.reason) for r in out.collect()), key=repr)
+    expected = [(5.0, None)] + [(5.0, "repeat")] * 9 + [(None, None), (None, "repeat")]
+    assert got == sorted(expected, key=repr)
