@@ -10,14 +10,14 @@ from loadcube.runtime import run_dir
 from loadcube.sources.files import write_parquet
 
 
-def save_stacked(spark: SparkSession, df: DataFrame, name: str, order_by: Sequence[str] = (), path: str | None = None) -> DataFrame:
-    """Write a result as stacked Parquet and return the written table.
+def save_stacked(spark: SparkSession, df: DataFrame, name: str, order_by: Sequence[str] = ()) -> DataFrame:
+    """Write a result as stacked Parquet in a new folder and return the written table.
 
     Reading the written table back cuts the lineage, so later actions never
     recompute the job. With ``order_by`` the rows are written range-sorted and
     the returned frame delivers them in that order.
     """
-    path = path or run_dir(spark, name)
+    path = run_dir(spark, name)
     out = df.orderBy(*order_by) if order_by else df
     write_parquet(out, path)
     back = spark.read.parquet(path)

@@ -60,25 +60,29 @@ def read_parquet(spark: SparkSession, path: str, recursive: bool = False) -> Dat
     return reader.parquet(path)
 
 
-def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: tuple[str, ...] = ()) -> None:
-    """Write Snappy Parquet, replacing earlier output; ``files`` caps the file count."""
+def write_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: tuple[str, ...] = (), mode: str = "errorifexists") -> None:
+    """Write Snappy Parquet; ``files`` caps the file count.
+
+    By default an existing path is an error, so nothing is ever removed; pass
+    ``mode="overwrite"`` only for a folder the caller itself created.
+    """
     if files is not None:
         df = df.coalesce(files)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write a headed CSV, replacing earlier output; nulls become empty fields.
+def write_csv(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write a headed CSV; nulls become empty fields and an existing path is an error.
 
     Blanks around values are kept (Spark trims them by default when writing).
     """
     if files is not None:
         df = df.coalesce(files)
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -86,11 +90,14 @@ def write_csv(df: DataFrame, path: str, files: int | None = None) -> None:
     )
 
 
-def write_json_lines(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Write JSON lines; string ids stay quoted strings, null fields are omitted."""
+def write_json_lines(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write JSON lines; string ids stay quoted strings, null fields are omitted.
+
+    An existing path is an error unless ``mode`` says otherwise.
+    """
     if files is not None:
         df = df.coalesce(files)
-    df.write.mode("overwrite").json(path)
+    df.write.mode(mode).json(path)
 
 
 def read_records(spark: SparkSession, path: str, fmt: str = "csv", columns: Mapping[str, str] | None = None) -> DataFrame:

@@ -53,7 +53,8 @@ def running_totals(
     No watermark is set, so a late row (an earlier hour arriving after later
     ones) still updates its total; the state holds one entry per output key.
     Each micro-batch writes the totals it changed into its own ``batch_id``
-    folder, overwriting that folder, so a retried batch is idempotent.
+    folder; a retried batch rewrites only the folder its own earlier attempt
+    made, so retries are idempotent.
     """
     totals = stream.groupBy(*keys).agg(F.sum(value).alias(value))
 
