@@ -201,13 +201,17 @@ def county_share_of_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_energy_by_county_local(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily residential energy per county and metric, days taken in each county's own zone."""
+    """Daily residential energy per county and metric, days taken in each county's own zone.
+
+    ``hours`` counts the distinct hours that contribute a value to the day.
+    """
     t = Tables(spark, data_dir)
     rows = localize_by_geography(t.table("res_load"), t.table("counties"), how="inner")
     rows = rows.withColumn("local_date", F.to_date("local_time"))
     hourly = rows.groupBy("geography", "metric", "local_date", "timestamp").agg(F.sum("value").alias("value"))
+    # An hour contributes when it has at least one value; an hour of only nulls adds nothing.
     return hourly.groupBy("geography", "metric", "local_date").agg(
-        F.sum("value").alias("value"), F.count(F.lit(1)).alias("hours")
+        F.sum("value").alias("value"), F.count("value").alias("hours")
     )
 
 
@@ -447,7 +451,7 @@ FROM e
 
 DAILY_LOCAL_SQL = """
 SELECT r.geography, r.metric, CAST(timezone(c.time_zone, r.timestamp) AS DATE) AS local_date,
-       sum(r.value) AS value, count(DISTINCT r.timestamp) AS hours
+       sum(r.value) AS value, count(DISTINCT r.timestamp) FILTER (WHERE r.value IS NOT NULL) AS hours
 FROM res_load r JOIN counties c ON c.id = r.geography
 GROUP BY ALL
 """
