@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-_size_checks: dict[tuple[int, int], bool] = {}
+_size_checks: dict[tuple[int, int], list[tuple[DataFrame, bool]]] = {}
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds at most ``max_rows`` rows.
 
     The count stops at ``max_rows + 1`` rows, so the check costs little even on
-    a large input; results are remembered per plan for the session.
+    a large input. Results are remembered per plan for the session: a cached
+    answer is used only for a plan with the same semantics, not merely the
+    same hash.
     """
     key = (df.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _size_checks[key]
+    for seen, answer in _size_checks.get(key, []):
+        if seen.sameSemantics(df):
+            return answer
+    answer = df.limit(max_rows + 1).count() <= max_rows
+    _size_checks.setdefault(key, []).append((df, answer))
+    return answer
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
