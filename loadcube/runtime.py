@@ -33,13 +33,15 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return answer
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows
+    (default ``BROADCAST_MAX_ROWS``).
 
     Beyond the bound the frame is returned unmarked and Spark plans a shuffle
     join (or AQE converts it at run time from measured sizes).
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return F.broadcast(df) if fits(df, bound) else df
 
 
 def spread(df: DataFrame, key: str = "id") -> DataFrame:
