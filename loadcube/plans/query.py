@@ -22,7 +22,7 @@ from loadcube.functions.time import wall_clock
 from loadcube.operators.filters import filter_dimensions
 from loadcube.operators.joins import replace_ids_with_names, source_ids_for
 from loadcube.operators.mapping import compose_mappings, edges, map_dimension
-from loadcube.plans.project import COMMERCIAL_ROWS_SQL, edges_sql
+from loadcube.plans.project import COMMERCIAL_ROWS_SQL, PROJECT_FIVE_YEAR_SQL, edges_sql
 from loadcube.runtime import checked_broadcast
 
 AGGREGATIONS = {"sum": F.sum, "max": F.max, "min": F.min, "mean": F.avg, "count": F.count}
@@ -122,3 +122,67 @@ JOIN five ON five.from_id = fan.to_id
 WHERE st.to_id IN ('KX', 'DL')
 GROUP BY ALL
 """
+
+
+def sector_subset_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly project load per county and sector selector across the combined datasets.
+
+    Commercial and residential rows on project metrics, units and clock are
+    mapped through the sector subset of the metric matrix (residential,
+    commercial, transportation); a metric in several selectors counts in each,
+    so selector totals need not add up to the overall load.
+    """
+    from loadcube.operators.mapping import subset_mapping
+    from loadcube.plans.project import combined_rows
+    from loadcube.sources.tables import Tables
+
+    t = Tables(spark, data_dir)
+    rows = combined_rows(t).select("geography", "metric", "timestamp", "value")
+    spec = QuerySpec(
+        keys=("geography", "metric", "timestamp"),
+        mappings=(("metric", subset_mapping(t.table("enduse_subsets"), ["residential", "commercial", "transportation"])),),
+    )
+    return run_query(rows, spec)
+
+
+def project_query_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-year project query with county and metric display names as the last step.
+
+    Names are not unique, so the rows are never regrouped after naming.
+    """
+    from loadcube.plans.project import project_five_year
+    from loadcube.sources.tables import Tables
+
+    t = Tables(spark, data_dir)
+    out = project_five_year(t)
+    out = replace_ids_with_names(out, "geography", t.table("counties"))
+    return replace_ids_with_names(out, "metric", t.metric_records("project_enduses"))
+
+
+SECTOR_SUBSET_TOTALS_SQL = f"""
+WITH {COMMERCIAL_ROWS_SQL},
+{edges_sql("rm", "res_enduse_to_project")},
+rows AS (
+  SELECT c.geography, mm.to_id AS metric, c.timestamp - INTERVAL 1 HOUR AS timestamp, c.value * mm.w AS value
+  FROM com_stacked c JOIN com_metric_map mm ON mm.from_id = c.metric
+  UNION ALL
+  SELECT r.geography, rm.to_id, r.timestamp, r.value * rm.w FROM res_load r JOIN rm ON rm.from_id = r.metric
+),
+sel AS (
+  SELECT id, 'residential' AS selector FROM enduse_subsets WHERE lower(trim(residential)) = 'x'
+  UNION ALL SELECT id, 'commercial' FROM enduse_subsets WHERE lower(trim(commercial)) = 'x'
+  UNION ALL SELECT id, 'transportation' FROM enduse_subsets WHERE lower(trim(transportation)) = 'x'
+)
+SELECT rows.geography, sel.selector AS metric, rows.timestamp, sum(rows.value) AS value
+FROM rows JOIN sel ON sel.id = rows.metric
+GROUP BY ALL
+"""
+
+NAMED_FIVE_YEAR_SQL = f"""
+WITH result AS ({PROJECT_FIVE_YEAR_SQL})
+SELECT coalesce(c.name, r.geography) AS geography, r.sector, r.subsector, coalesce(m.name, r.metric) AS metric,
+       r.model_year, r.timestamp, r.value
+FROM result r
+LEFT JOIN counties c ON c.id = r.geography
+LEFT JOIN (SELECT DISTINCT id, name FROM metrics WHERE dimension = 'project_enduses') m ON m.id = r.metric
+"""
