@@ -19,7 +19,7 @@ from loadcube.operators.aggregate import (
     load_factor,
     peak,
 )
-from loadcube.operators.joins import attach_attributes, attach_lookup, replace_ids_with_names
+from loadcube.operators.joins import attach_attributes, replace_ids_with_names, scale_profiles
 from loadcube.operators.mapping import aggregate, map_dimension, map_to_subsets, subset_edges
 from loadcube.operators.timealign import expand_representative_week, localize_by_geography, wrap_time
 from loadcube.plans.project import edges_sql
@@ -218,8 +218,7 @@ def daily_energy_by_county_local(spark: SparkSession, data_dir: str) -> DataFram
 def pv_rows(t: Tables) -> DataFrame:
     """Rooftop-PV generation per series row: profile (per kW) x installed capacity (kW)."""
     lookup = t.lookup(ROOFTOP_PV).select("id", "geography", "model_year", "scaling_factor")
-    joined = attach_lookup(t.table("pv_profiles"), lookup)
-    return joined.withColumn("value", F.col("dpv_profiles") * F.col("scaling_factor"))
+    return scale_profiles(t.table("pv_profiles"), lookup, ["id"], "dpv_profiles", "scaling_factor")
 
 
 def scale_pv_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from loadcube.operators.validate import (
     week_step_problems,
 )
 from loadcube.plans.datasets import COMMERCIAL, COMMERCIAL_CLOCK
-from loadcube.runtime import checked_broadcast, run_dir
+from loadcube.runtime import checked_broadcast, ensure_checkpoint_dir, run_dir
 from loadcube.sources.files import write_parquet
 from loadcube.sources.tables import Tables
 
@@ -217,6 +217,7 @@ def quarantine_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     base = run_dir(spark, "quarantine_load_rows")
+    ensure_checkpoint_dir(spark)
     tagged = quarantine_tags(t).checkpoint(eager=True)
     write_parquet(tagged.where(F.col("reason").isNull()).drop("reason"), f"{base}/clean")
     write_parquet(tagged.where(F.col("reason").isNotNull()), f"{base}/quarantine")

@@ -38,11 +38,6 @@ LOOKUP_KEYS = ["geography", "sector", "subsector"]
 STACKED_KEYS = ["geography", "sector", "subsector", "metric", "timestamp"]
 
 
-def commercial_metric_columns(t: Tables) -> list[str]:
-    """The pivoted metric columns of the commercial facts (all but id and timestamp)."""
-    return value_columns(t.table("load_data"), ["id", "timestamp"])
-
-
 def commercial_rows(t: Tables, keep_id: bool = False, metrics: list[str] | None = None) -> DataFrame:
     """Commercial facts joined (inner) to their lookup rows and stacked.
 

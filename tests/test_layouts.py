@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loadcube.functions.time import utc, wall_clock
 from loadcube.operators.joins import subset_dataset
 from loadcube.operators.mapping import interpolate_years, map_records
-from loadcube.operators.reshape import DatasetLayout, combine_datasets, load_dataset, sort_result, split_composite_id
+from loadcube.operators.reshape import DatasetLayout, combine_datasets, load_dataset, select_columns, sort_result, split_composite_id
 from loadcube.operators.timealign import annual_to_hourly
 from loadcube.operators.validate import record_problems
 from loadcube.sources.files import read_associations
@@ -113,3 +113,9 @@ def test_association_files_by_header(spark):
     df = read_associations(spark, folder)
     expected = [(None, "com", "office"), (None, "com", "shop"), ("06073", None, "shop")]
     assert rows(df, "geography", "sector", "subsector") == sorted(expected, key=repr)
+
+
+def test_select_columns_keeps_renames_and_drops(spark):
+    df = spark.createDataFrame([(1, "a", 2.0)], "id long, geography string, value double")
+    out = select_columns(df, ["geography", "value"], {"value": "kwh"})
+    assert out.columns == ["geography", "kwh"] and out.first().kwh == 2.0
