@@ -3,7 +3,9 @@
 Instants are Spark ``TIMESTAMP`` values; wall clocks are ``TIMESTAMP_NTZ``.
 Conversions between them take an explicit zone (an IANA name such as
 ``America/Chicago`` or a fixed offset such as ``-05:00``), given as a string or
-a column, and go through epoch microseconds so the session zone never enters.
+a column, and never pass through the session zone: instants become wall
+clocks by adding epoch microseconds to the epoch's wall clock, and wall
+clocks become instants through text carrying an explicit offset.
 """
 
 from __future__ import annotations
@@ -48,9 +50,14 @@ def wall_clock(ts: Column, zone: str | Column) -> Column:
 
 
 def instant(wall: Column, zone: str | Column) -> Column:
-    """The instant that wall clock ``wall`` (``TIMESTAMP_NTZ``) denotes in ``zone``."""
+    """The instant that wall clock ``wall`` (``TIMESTAMP_NTZ``) denotes in ``zone``.
+
+    The UTC wall clock is read back with an explicit ``+00:00`` offset, which
+    no session zone can shift (differences of wall clocks would be taken in the
+    session zone, and fail in its daylight-saving gaps).
+    """
     utc_wall = F.convert_timezone(_zone(zone), F.lit("UTC"), wall)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), utc_wall))
+    return F.concat(utc_wall.cast("string"), F.lit("+00:00")).cast("timestamp")
 
 
 def instant_from_parts(year: Column, month: Column, day: Column, hour: Column, zone: str | Column) -> Column:

@@ -302,3 +302,19 @@ def test_daily_dates_are_local(spark):
     df = spark.createDataFrame([(utc(2012, 3, 1, 4),)], "timestamp timestamp")
     d = df.select(F.to_date(wall_clock(F.col("timestamp"), "America/Los_Angeles")).alias("d")).first().d
     assert d == date(2012, 2, 29)
+
+
+def test_instants_survive_a_daylight_saving_session_zone(spark):
+    # UTC wall clocks of 02:00-02:59 on 2012-03-11 do not exist in New York; no conversion may pass through them.
+    df = spark.createDataFrame([(1331431200 + 900 * i,) for i in range(8)], "s long").select(F.timestamp_seconds("s").alias("ts"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        out = df.select(
+            (instant(wall_clock(F.col("ts"), "-05:00"), "-05:00") == F.col("ts")).alias("fixed"),
+            (instant(wall_clock(F.col("ts"), "UTC"), "UTC") == F.col("ts")).alias("utc"),
+            (instant(wall_clock(F.col("ts"), "America/Chicago"), "America/Chicago") == F.col("ts")).alias("chicago"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert all(r.fixed and r.utc and r.chicago for r in out)
