@@ -224,3 +224,24 @@ def interpolate_years(df: DataFrame, column: str, model_years: DataFrame, keys:
         F.col("to_id").alias("from_id"), F.col("from_id").alias("to_id"), "from_fraction"
     )
     return map_and_sum(df, [(column, weights)], keys, value)
+
+
+def merged_edges(mapping: DataFrame) -> DataFrame:
+    """One edge per (source, target), fractions summed (null means 1).
+
+    Mapping with merged edges gives the same totals as the stored edges, and
+    each source row yields exactly one row per target.
+    """
+    return edges(mapping).groupBy("from_id", "to_id").agg(F.sum("from_fraction").alias("from_fraction"))
+
+
+def sum_then_fan_out(df: DataFrame, keys: Sequence[str], column: str, mapping: DataFrame, value: str = "value") -> DataFrame:
+    """Sum at ``keys`` (which include ``column``), then fan ``column`` out through ``mapping``.
+
+    A fan-out scales values linearly, so summing before it gives the same
+    totals as summing after it, while the shuffle carries one row per source
+    record instead of one per target. With merged edges every summed row
+    yields one row per target, so no second aggregate is needed.
+    """
+    summed = aggregate(df, keys, value)
+    return map_dimension(summed, column, merged_edges(mapping), value)

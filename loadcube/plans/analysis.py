@@ -20,7 +20,7 @@ from loadcube.operators.aggregate import (
     peak,
 )
 from loadcube.operators.joins import attach_attributes, replace_ids_with_names, scale_profiles
-from loadcube.operators.mapping import aggregate, map_dimension, map_to_subsets, subset_edges
+from loadcube.operators.mapping import aggregate, map_dimension, map_to_subsets, subset_edges, sum_then_fan_out
 from loadcube.operators.timealign import expand_representative_week, localize_by_geography, wrap_time
 from loadcube.plans.project import edges_sql
 from loadcube.plans.datasets import PROJECT_CLOCK, ROOFTOP_PV, VEHICLES, commercial_project_rows, residential_project_rows
@@ -68,8 +68,7 @@ def fan_out_model_years(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     keys = ["geography", "metric", "model_year", "timestamp"]
     rows = t.table("res_load").select("geography", "metric", "timestamp", "value").withColumn("model_year", F.lit("2018"))
-    rows = map_dimension(rows, "model_year", t.mapping("model_year_fanout"))
-    return aggregate(rows, keys).select(*keys, "value")
+    return sum_then_fan_out(rows, keys, "model_year", t.mapping("model_year_fanout")).select(*keys, "value")
 
 
 def assign_five_year_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
