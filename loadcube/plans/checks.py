@@ -178,21 +178,19 @@ def registration_report(t: Tables) -> DataFrame:
     for name, frame in checks.items():
         one = frame.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check"), "violations")
         counts = one if counts is None else counts.unionByName(one)
+    # The report holds one row per check, so the decision over all of them is
+    # a window over a handful of rows.
+    from pyspark.sql import Window
+
     return counts.select(
         F.lit(COMMERCIAL).alias("dataset_id"),
         "check",
         "violations",
         (F.col("violations") == 0).alias("passed"),
-        F.min(F.col("violations") == 0).over(_whole()).alias("accepted"),
+        F.min(F.col("violations") == 0).over(Window.partitionBy()).alias("accepted"),
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def register_commercial_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every registration check on the commercial dataset and accept or reject it."""
     return registration_report(Tables(spark, data_dir))
