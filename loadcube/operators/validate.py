@@ -1,8 +1,9 @@
 """Registration checks. Each returns a DataFrame of violations, empty when clean.
 
-Checks are set differences and grouped counts: anti joins against records,
-lookups and expected grids, and counts per key. A series' expected grid is a
-bounded per-row fan-out (one row per step of its clock), never a join.
+Checks are set differences and grouped counts: anti joins against records
+and lookups, and counts per key. A series' missing clock steps are the
+difference between the clock and the set of steps it holds (a set no larger
+than the clock), never a join against a grid as large as the data.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.functions.time import grid_instant, on_grid
+from loadcube.functions.time import grid_instant, on_grid, step_index
 from loadcube.operators.timealign import HourlyClock
 from loadcube.runtime import checked_broadcast
 
@@ -62,12 +63,22 @@ def time_step_problems(
     off = counts.where(~on_grid(F.col(time), clock.start, clock.steps)).select(
         series, time, F.lit("off_grid").alias("problem"), "rows"
     )
-    ids = counts.select(series).distinct()
-    grid = ids.select(series, F.explode(F.sequence(F.lit(0), F.lit(clock.steps - 1))).alias("__i")).select(
-        series, grid_instant(F.col("__i"), clock.start).alias(time)
+    # Each series' present steps form a set no larger than the clock, so the
+    # missing steps come from a set difference per series instead of a join
+    # against a full grid as large as the data.
+    idx = step_index(F.col(time), clock.start)
+    present = (
+        counts.where(on_grid(F.col(time), clock.start, clock.steps))
+        .groupBy(series)
+        .agg(F.collect_set(idx).alias("__have"))
     )
-    missing = grid.join(counts.select(series, time), [series, time], "left_anti").select(
-        series, time, F.lit("missing").alias("problem"), F.lit(0).cast("long").alias("rows")
+    ids = counts.select(series).distinct()
+    every = F.sequence(F.lit(0).cast("long"), F.lit(clock.steps - 1).cast("long"))
+    have = F.coalesce(F.col("__have"), F.array().cast("array<bigint>"))
+    missing = (
+        ids.join(present, series, "left")
+        .select(series, F.explode(F.array_except(every, have)).alias("__i"))
+        .select(series, grid_instant(F.col("__i"), clock.start).alias(time), F.lit("missing").alias("problem"), F.lit(0).cast("long").alias("rows"))
     )
     return missing.unionByName(repeated).unionByName(off)
 
@@ -83,19 +94,23 @@ def week_step_problems(df: DataFrame, series: str = "id") -> DataFrame:
     valid = F.col("month").between(1, 12) & F.col("day_of_week").between(0, 6) & F.col("hour").between(0, 23)
     repeated = counts.where(F.col("rows") > 1).select(series, *keys, F.lit("repeated").alias("problem"), "rows")
     off = counts.where(~F.coalesce(valid, F.lit(False))).select(series, *keys, F.lit("off_grid").alias("problem"), "rows")
+    step = (F.col("month") - 1) * 168 + F.col("day_of_week") * 24 + F.col("hour")
+    present = counts.where(F.coalesce(valid, F.lit(False))).groupBy(series).agg(F.collect_set(step).alias("__have"))
     ids = counts.select(series).distinct()
-    grid = (
-        ids.select(series, F.explode(F.sequence(F.lit(0), F.lit(12 * 7 * 24 - 1))).alias("__i"))
+    every = F.sequence(F.lit(0), F.lit(12 * 7 * 24 - 1))
+    have = F.coalesce(F.col("__have"), F.array().cast("array<int>"))
+    missing = (
+        ids.join(present, series, "left")
+        .select(series, F.explode(F.array_except(every, have)).alias("__i"))
         .select(
             series,
             (F.floor(F.col("__i") / 168) + 1).cast("int").alias("month"),
             F.floor(F.pmod(F.col("__i"), F.lit(168)) / 24).cast("int").alias("day_of_week"),
             F.pmod(F.col("__i"), F.lit(24)).cast("int").alias("hour"),
+            F.lit("missing").alias("problem"),
+            F.lit(0).cast("long").alias("rows"),
         )
     )
-    missing = grid.join(counts.select(series, *keys), [series, *keys], "left_anti").select(
-        series, *keys, F.lit("missing").alias("problem"), F.lit(0).cast("long").alias("rows")
-    )
     return missing.unionByName(repeated).unionByName(off)
 
 
