@@ -119,36 +119,35 @@ def require_columns(df: DataFrame, columns: tuple[str, ...] | list[str], what: s
 
 
 def read_associations(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Load declared association tuples from one or more files or folders.
+    """Load declared association tuples from CSV files, folders of them, or Parquet tables.
 
     Each CSV file's header names the dimensions its rows cover (a folder may
     hold files such as ``sector__subsector.csv`` and
-    ``geography__subsector.csv``); Parquet tables are read as they are. Files
-    are grouped by their column set and each group is read in one scan; the
-    groups are then stacked by column name, with null where a file does not
-    name a dimension (a null means every record of that dimension).
+    ``geography__subsector.csv``); a path ending in ``.parquet`` is read as a
+    table. CSV files are found with Spark's file listing, grouped by their
+    column set and read one scan per group; the groups are then stacked by
+    column name, with null where a file does not name a dimension (a null
+    means every record of that dimension).
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    csv_files: list[str] = []
-    frames: list[DataFrame] = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        statuses = fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]
-        for status in statuses:
-            name = status.getPath().toString()
-            if name.endswith(".csv"):
-                csv_files.append(name)
-            elif name.endswith(".parquet") or (status.isDirectory() and not name.rsplit("/", 1)[-1].startswith((".", "_"))):
-                frames.append(spark.read.parquet(name))
-    by_columns: dict[tuple[str, ...], list[str]] = {}
-    for f in csv_files:
-        header = tuple(spark.read.option("header", True).csv(f).columns)
-        by_columns.setdefault(header, []).append(f)
-    for header, files in by_columns.items():
-        frames.append(spark.read.option("header", True).schema(", ".join(f"`{c}` string" for c in header)).csv(files))
+    frames: list[DataFrame] = [spark.read.parquet(p) for p in paths if p.rstrip("/").endswith(".parquet")]
+    csv_roots = [p for p in paths if not p.rstrip("/").endswith(".parquet")]
+    if csv_roots:
+        listing = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.csv")
+            .option("recursiveFileLookup", True)
+            .load(csv_roots)
+            .select("path")
+        )
+        # Association declarations are a handful of files: their names are a short list.
+        files = sorted(r.path for r in listing.collect())
+        by_columns: dict[tuple[str, ...], list[str]] = {}
+        for f in files:
+            header = tuple(spark.read.option("header", True).csv(f).columns)
+            by_columns.setdefault(header, []).append(f)
+        for header, group in by_columns.items():
+            frames.append(spark.read.option("header", True).schema(", ".join(f"`{c}` string" for c in header)).csv(group))
     if not frames:
         raise ValueError("no association files found")
     out = frames[0]
