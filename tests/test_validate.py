@@ -161,3 +161,20 @@ def test_quarantine_recreates_every_copy(spark, monkeypatch):
     got = sorted(((r.a, r.reason) for r in out.collect()), key=repr)
     expected = [(5.0, None)] + [(5.0, "repeat")] * 9 + [(None, None), (None, "repeat")]
     assert got == sorted(expected, key=repr)
+
+
+def test_mapping_coverage_operators(spark):
+    from loadcube.operators.validate import unknown_edge_ids, unmapped_records
+
+    mapping = spark.createDataFrame(
+        [("c1", "S1", None), ("c2", None, None), ("c9", "S9", None)], "from_id string, to_id string, from_fraction double"
+    )
+    used = spark.createDataFrame([("c1",), ("c2",), ("c3",), ("c1",)], "g string")
+    # c2 only has an empty target and c3 no edge at all: both would vanish when mapped.
+    assert rows(unmapped_records(used, mapping)) == [("c2",), ("c3",)]
+    counties = spark.createDataFrame([("c1",), ("c2",)], "id string")
+    states = spark.createDataFrame([("S1",)], "state string")
+    assert rows(unknown_edge_ids(mapping, counties, "source")) == [("c9",)]
+    assert rows(unknown_edge_ids(mapping, states, "target")) == [("S9",)]
+    clean = spark.createDataFrame([("c1", "S1", None)], "from_id string, to_id string, from_fraction double")
+    assert unknown_edge_ids(clean, counties, "source").count() == 0 and unmapped_records(used.where("g = 'c1'"), clean).count() == 0
