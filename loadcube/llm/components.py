@@ -25,13 +25,13 @@ def connect(keyed: DataFrame, may_link: Callable[[str, str], Column], check: Cal
     ``check`` keeps the true links of a table of pairs ``a``, ``b``.
     """
     ensure_checkpoint_dir(keyed.sparkSession)
-    columns = F.struct("id", *[c for c in keyed.columns if c not in ("id", "key")])
-    shared = keyed.groupBy("key").agg(F.min(columns).alias("low"), F.max("id").alias("top")).where("low.id < top")
-    keyed = keyed.join(shared.select("key", "low"), "key").withColumn("row", columns).select("key", "low", "row")
-    keyed = keyed.checkpoint()
+    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("top")).where("low < top")
+    row = F.struct("id", *[c for c in keyed.columns if c not in ("id", "key")]).alias("row")
+    keyed = keyed.join(shared.select("key", "low").hint("shuffle_hash"), "key").select("key", "low", row).checkpoint()
 
-    led = keyed.where((F.col("low.id") < F.col("row.id")) & may_link("low", "row"))
-    led = led.groupBy(F.col("row.id").alias("b"), F.col("low.id").alias("a")).count()
+    leaders = keyed.where("row.id = low").select("key", F.col("row").alias("lead"))
+    led = keyed.where("row.id > low").join(leaders, "key").where(may_link("lead", "row"))
+    led = led.groupBy(F.col("row.id").alias("b"), F.col("lead.id").alias("a")).count()
     led = led.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
     links = check(led.select("a", "b")).select("a", "b").checkpoint()
     first = components(links)

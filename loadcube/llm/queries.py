@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.llm import byte_pairs, contamination, language, shingle_join
+from loadcube.llm import byte_pairs, contamination, language, line_dedup, shingle_join
 from loadcube.llm.blocks import fold
 
 
@@ -62,3 +62,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that stand earlier in the corpus."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs, "doc_id", "text").select("doc.doc_id", "found.*")
