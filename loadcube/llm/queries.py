@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.llm import byte_pairs, contamination, language, line_dedup, shingle_join
+from loadcube.llm import byte_pairs, contamination, language, line_dedup, pseudonyms, quality_rules, sharding, shingle_join
 from loadcube.llm.blocks import fold
 
 
@@ -68,3 +68,31 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document's text without the lines that stand earlier in the corpus."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_lines(docs, "doc_id", "text").select("doc.doc_id", "found.*")
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A uniform shuffle of all documents into 40 shards with equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = sharding.shuffle_into_shards(docs, 40)
+    return placed.select("doc.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's rule measures and whether it is kept."""
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "lost")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.judge(docs, "text").select("doc.doc_id", *[f"found.{name}" for name in names])
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with personal data replaced by keyed pseudonyms.
+
+    The key comes from the setting ``loadcube.pseudonym.key``. Without it, pseudonyms are
+    made with a public default and can be undone by anyone.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    key = spark.conf.get("loadcube.pseudonym.key", "loadcube")
+    return pseudonyms.pseudonymize(docs, "text", key).select("doc.doc_id", "found.*")
