@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,3 +109,16 @@ def fold(row_id: Column | str, folds: int) -> Column:
     """The fold of a row: crc32 of its id as text, modulo ``folds`` (a null id: of the empty text)."""
     col = F.col(row_id) if isinstance(row_id, str) else row_id
     return F.crc32(F.coalesce(col.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of at most ``most`` labelled documents of each label.
+
+    Those with the smallest hash of their id are taken. Rows without text, id or a label of
+    0 or 1 are left out; rows with the same id count once.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
+    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).drop("n").dropDuplicates(["id"])
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    return rows.join(F.broadcast(chosen), "id").dropDuplicates(["id"])

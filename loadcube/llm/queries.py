@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.llm import byte_pairs, contamination, language, line_dedup, pseudonyms, quality_rules, sharding, shingle_join
+from loadcube.llm import byte_pairs, contamination, language, line_dedup, pseudonyms, quality_model, quality_rules, sharding, shingle_join, toxicity
 from loadcube.llm.blocks import fold
 
 
@@ -96,3 +96,26 @@ def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     key = spark.conf.get("loadcube.pseudonym.key", "loadcube")
     return pseudonyms.pseudonymize(docs, "text", key).select("doc.doc_id", "found.*")
+
+
+def scored(found: DataFrame, threshold: float) -> DataFrame:
+    return found.select(
+        "doc.doc_id",
+        (fold("doc.doc_id", 5) == 0).alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= threshold).cast("int").alias("predicted"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labels outside the held-out fifth."""
+    docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
+    model = quality_model.learn_quality(docs, labels.where(fold("doc_id", 5) != 0), "doc_id", "text", "quality")
+    return scored(quality_model.score_quality(docs, "text", model), 0.3)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learned from the labels outside the held-out fifth."""
+    docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
+    net = toxicity.learn_toxicity(docs, labels.where(fold("doc_id", 5) != 0), "doc_id", "text", "toxic")
+    return scored(toxicity.score_toxicity(docs, "text", net), 0.5)
