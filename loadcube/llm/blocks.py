@@ -122,3 +122,26 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
     chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).drop("n").dropDuplicates(["id"])
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
     return rows.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
+
+
+# Size of a ``Filter``; beyond about as many values it lets all others pass too.
+FILTER_BITS = 1 << 27
+
+
+class Filter:
+    """A bitmap of fixed size that tells in every task which integers a column may hold.
+
+    It leaves out most other rows before a shuffle; the join that follows leaves out the rest.
+    """
+
+    def __init__(self, values: DataFrame, column: str):
+        slot = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
+        chunks = values.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("chunk"))
+        bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+        for part in chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
+            bits[part.chunk - 1] = np.frombuffer(part.bits, np.uint8)
+        self.bits = values.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        slots = values % FILTER_BITS
+        return (self.bits.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1).astype(bool)

@@ -8,26 +8,32 @@ link between components is missed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from loadcube.llm.blocks import Filter
 from loadcube.runtime import ensure_checkpoint_dir
 
 
-def connect(keyed: DataFrame, may_link: Callable[[str, str], Column], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
-    ``keyed`` has an integer ``id``, a ``key`` and further columns; rows can link only if
-    they share a key. ``may_link(a, b)`` is a cheap necessary condition on the columns of
-    two rows named ``a`` and ``b``, and true for all links under at least one shared key.
+    ``rows`` has a distinct integer ``id``, an array ``keys`` of integers and further
+    columns; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary
+    condition on two rows in the columns ``a`` and ``b``, with the key's ``place`` in each,
+    and true for all links under at least one shared key.
     ``check`` keeps the true links of a table of pairs ``a``, ``b``.
     """
-    ensure_checkpoint_dir(keyed.sparkSession)
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("top")).where("low < top")
-    row = F.struct("id", *[c for c in keyed.columns if c not in ("id", "key")]).alias("row")
-    keyed = keyed.join(shared.select("key", "low").hint("shuffle_hash"), "key").select("key", "low", row).checkpoint()
+    ensure_checkpoint_dir(rows.sparkSession)
+    shared = rows.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("top"))
+    shared = shared.where("low < top").select("key", "low").checkpoint()
+    keyed = spread_keys(rows, Filter(shared, "key")).join(shared, "key").select("key", "low", "row").checkpoint()
 
     leaders = keyed.where("row.id = low").select("key", F.col("row").alias("lead"))
     led = keyed.where("row.id > low").join(leaders, "key").where(may_link("lead", "row"))
@@ -46,6 +52,24 @@ def connect(keyed: DataFrame, may_link: Callable[[str, str], Column], check: Cal
     return components(links.unionByName(check(rest).select("a", "b")).checkpoint())
 
 
+def spread_keys(rows: DataFrame, shared: Filter) -> DataFrame:
+    """A row for each key that may be shared: the ``key``, and in ``row`` the other columns and its ``place``."""
+    names = [c for c in rows.columns if c != "keys"]
+    row = T.StructType([*[rows.schema[c] for c in names], T.StructField("place", T.IntegerType())])
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("keys")
+            sizes, keys = pc.list_value_length(lists).to_numpy(), lists.flatten()
+            at = np.flatnonzero(shared.holds(keys.to_numpy()))
+            owner = np.repeat(np.arange(len(sizes)), sizes)[at]
+            place = pa.array((at - (np.cumsum(sizes) - sizes)[owner]).astype(np.int32))
+            held = pa.StructArray.from_arrays([*[batch.column(c).take(pa.array(owner)) for c in names], place], [*names, "place"])
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(at)), held], ["key", "row"])
+
+    return rows.mapInArrow(spread, T.StructType([T.StructField("key", T.LongType()), T.StructField("row", row)]))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Distributed union-find over links ``a``, ``b``: every linked ``id`` with the smallest of its component.
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import mix, pack, text_blocks
+from loadcube.llm.blocks import Filter, mix, pack, text_blocks
 from loadcube.llm.components import connect
 from loadcube.runtime import run_dir
 
@@ -25,8 +25,6 @@ SHINGLE = 5
 # Lines with a similarity of 0.8 share at least one of 8 bands of 3 values in 99.7 % of cases.
 BANDS, ROWS = 8, 3
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-# Size of the filter that finds the texts of candidate lines.
-FILTER_BITS = 1 << 27
 
 
 def line_hashes(text: str) -> list[int]:
@@ -84,7 +82,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         score = F.pandas_udf(lambda a, b: pd.Series(map(jaccard, a, b), dtype=float), "double")
         return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
 
-    distinct = lines.dropDuplicates(["line"]).select(F.col("line").alias("id"), F.explode("bands").alias("key"))
+    distinct = lines.dropDuplicates(["line"]).select(F.col("line").alias("id"), F.col("bands").alias("keys"))
     groups = connect(distinct, lambda a, b: F.lit(True), check)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
@@ -128,24 +126,14 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
 
 
 def line_texts(narrow: DataFrame, needed: DataFrame) -> DataFrame:
-    """The texts of the lines in ``needed``, found in one pass over the documents.
-
-    A bitmap of fixed size, sent to all tasks, leaves out most other lines before the
-    shuffle; the join leaves out the rest.
-    """
-    slot = F.pmod("line", F.lit(FILTER_BITS)) + 1
-    chunks = needed.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("chunk"))
-    bitmap = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part in chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
-        bitmap[part.chunk - 1] = np.frombuffer(part.bits, np.uint8)
-    shared = narrow.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    """The texts of the lines in ``needed``, found in one pass over the documents."""
+    wanted = Filter(needed, "line")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_blocks(batches, "text"):
             held = {h: line for t in texts.to_pylist() for h, line in zip(line_hashes(t), t.split("\n"), strict=True)}
             line = np.array(list(held), np.uint64).view(np.int64)
-            slots = line % FILTER_BITS
-            hit = np.flatnonzero(shared.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1)
+            hit = np.flatnonzero(wanted.holds(line))
             found = list(held.values())
             yield pa.RecordBatch.from_arrays([pa.array(line[hit]), pa.array([found[i] for i in hit], pa.string())], ["line", "text"])
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import WHITE_SPACE, hash_words, mix, pack, split_words, text_blocks
+from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, split_words, text_blocks
 from loadcube.llm.components import connect
 from loadcube.runtime import ensure_checkpoint_dir
 
@@ -124,8 +124,8 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
 
     # One document stands for all with the same set.
     same = rows.where("size > 0 and id is not null").groupBy("print", "size")
-    same = same.agg(F.min(F.struct("id", "prefix")).alias("first")).select("print", "size", "first.*")
-    keyed = same.select("id", "size", F.posexplode("prefix").alias("place", "key"))
+    same = same.agg(F.min(F.struct("id", "prefix")).alias("first")).select("print", "size", "first.*").checkpoint()
+    keyed = same.select("id", "size", F.col("prefix").alias("keys"))
 
     def may_link(a: str, b: str) -> Column:
         """Sizes are close enough, and so are the sets from this shingle on, if it is the first they share."""
@@ -133,26 +133,27 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         shared = F.least(one - F.col(f"{a}.place"), two - F.col(f"{b}.place"))
         return shared * (100 + percent) >= percent * (one + two)
 
-    def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, "text"):
-            owner, part, held = [], [], []
-            for i, places in zip(pc.struct_field(block, "id").to_pylist(), sets(texts), strict=True):
-                cuts = np.searchsorted(order.value.fragments(places), np.arange(FRAGMENTS + 1))
-                owner += [i] * FRAGMENTS
-                part += range(FRAGMENTS)
-                held += [places[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-            columns = [pa.array(owner, pc.struct_field(block, "id").type), pa.array(part, pa.int64()), pa.array(held, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "fragment", "held"])
-
     def check(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
-        needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-        texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(needed, "id", "left_semi")
-        parts = pack(texts.dropDuplicates(["id"])).mapInArrow(fragments, f"id {id_type}, fragment long, held array<long>")
+        needed = Filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
+
+        def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, texts in text_blocks(batches, "text"):
+                ids = pc.struct_field(block, "id")
+                hit = pa.array(np.flatnonzero(needed.holds(pc.fill_null(ids, 0).to_numpy().astype(np.int64))))
+                owner, part, held = ids.take(hit), np.tile(np.arange(FRAGMENTS), len(hit)), []
+                for places in sets(texts.take(hit)):
+                    cuts = np.searchsorted(order.value.fragments(places), np.arange(FRAGMENTS + 1))
+                    held += [places[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                owner = owner.take(pa.array(np.repeat(np.arange(len(hit)), FRAGMENTS)))
+                yield pa.RecordBatch.from_arrays([owner, pa.array(part), pa.array(held, pa.list_(pa.int64()))], ["id", "fragment", "held"])
+
+        parts = packed.mapInArrow(fragments, f"id {id_type}, fragment long, held array<long>").dropDuplicates(["id", "fragment"])
+        pairs = pairs.withColumn("fragment", F.explode(F.array(*[F.lit(i).cast("long") for i in range(FRAGMENTS)])))
         size = F.size("held")
         one = parts.select(F.col("id").alias("a"), "fragment", F.col("held").alias("one"), size.alias("n_one"))
         two = parts.select(F.col("id").alias("b"), "fragment", F.col("held").alias("two"), size.alias("n_two"))
-        overlap = pairs.join(one, "a").join(two, ["b", "fragment"])
+        overlap = pairs.join(one, ["a", "fragment"]).join(two, ["b", "fragment"])
         overlap = overlap.withColumn("both", F.size(F.array_intersect("one", "two")))
         total = overlap.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("both", "n_one", "n_two")])
         return total.where(F.col("both") * 100 >= percent * (F.col("n_one") + F.col("n_two") - F.col("both")))
