@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from loadcube.functions.ids import join_ids
 from loadcube.runtime import checked_broadcast
 
-# Upper bound on the rows of a product of record tables.
-MAX_PRODUCT_ROWS = 50_000_000
-
 
 def attach_lookup(data: DataFrame, lookup: DataFrame, on: str = "id", how: str = "inner", keep_id: bool = False) -> DataFrame:
     """Join facts to their series lookup on ``id``.
@@ -74,20 +71,14 @@ def source_ids_for(mapping: DataFrame, targets: DataFrame | Sequence[str]) -> Da
 def cross_dimensions(records: Mapping[str, DataFrame], sep: str | None = None, composite: str = "composite_id") -> DataFrame:
     """The product of record tables (each a one-column frame of ids).
 
-    This is a product of dimension records, never of facts: each table is a
-    bounded record list, and the product size is checked before it is built.
+    This is a product of dimension records, never of facts.
     With ``sep`` a composite id joins the parts in the given order.
     """
     names = list(records)
     parts = [records[n].select(F.col(records[n].columns[0]).alias(n)).distinct() for n in names]
-    total = 1
-    for p in parts:
-        total *= max(p.limit(MAX_PRODUCT_ROWS + 1).count(), 1)
-        if total > MAX_PRODUCT_ROWS:
-            raise ValueError("product of record tables exceeds its row bound")
     out = parts[0]
     for p in parts[1:]:
-        out = out.crossJoin(F.broadcast(p))
+        out = out.crossJoin(checked_broadcast(p))
     if sep is not None:
         out = out.withColumn(composite, join_ids(*[F.col(n) for n in names], sep=sep))
     return out

@@ -8,6 +8,7 @@ than the clock), never a join against a grid as large as the data.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
@@ -195,10 +196,12 @@ def expected_keys(records: Mapping[str, DataFrame], expected: DataFrame, missing
         widened = exp.where(F.col(dim).isNull()).drop(dim).crossJoin(checked_broadcast(ids)).withColumnRenamed("__rec", dim)
         exp = named.unionByName(widened).distinct()
     gaps = missing.select(*[F.col(d).alias(f"__m_{d}") for d in dims]).distinct()
-    match = F.lit(True)
-    for d in dims:
-        match = match & (F.col(f"__m_{d}").isNull() | (F.col(f"__m_{d}") == F.col(d)))
-    return exp.join(checked_broadcast(gaps), match, "left_anti")
+    # One equi-join for each set of dimensions that gaps may name.
+    for named in [c for n in range(1, len(dims) + 1) for c in combinations(dims, n)]:
+        pattern = [F.col(f"__m_{d}").isNotNull() if d in named else F.col(f"__m_{d}").isNull() for d in dims]
+        some = gaps.where(functools.reduce(lambda a, b: a & b, pattern))
+        exp = exp.join(checked_broadcast(some), [F.col(d) == F.col(f"__m_{d}") for d in named], "left_anti")
+    return exp
 
 
 def present_vs_expected(present: DataFrame, expected: DataFrame, dims: Sequence[str]) -> DataFrame:

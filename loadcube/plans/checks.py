@@ -106,7 +106,9 @@ def commercial_expected_keys(t: Tables) -> DataFrame:
     counties = t.table("counties").select("id")
     expected = t.associations(COMMERCIAL, "expected")
     missing = t.associations(COMMERCIAL, "missing")
-    return expected_keys({"geography": counties}, expected, missing, KEY_DIMS)
+    # A pair may leave its sector or subsector null, meaning every value the dataset declares.
+    declared = {d: expected.where(F.col(d).isNotNull()).select(d) for d in ("sector", "subsector")}
+    return expected_keys({"geography": counties, **declared}, expected, missing, KEY_DIMS)
 
 
 def expected_association_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +320,12 @@ FROM associations
 """
 
 _EXPECTED_KEYS_CTE = """
-e AS (SELECT DISTINCT geography, sector, subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'expected'),
+d AS (SELECT geography, sector, subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'expected'),
+e AS (
+  SELECT DISTINCT d.geography, coalesce(d.sector, s.sector) AS sector, coalesce(d.subsector, b.subsector) AS subsector FROM d
+  LEFT JOIN (SELECT DISTINCT sector FROM d WHERE sector IS NOT NULL) s ON d.sector IS NULL
+  LEFT JOIN (SELECT DISTINCT subsector FROM d WHERE subsector IS NOT NULL) b ON d.subsector IS NULL
+),
 m AS (SELECT geography, sector, subsector FROM associations WHERE dataset_id = 'com_hourly' AND kind = 'missing'),
 p AS (
   SELECT c.id AS geography, e.sector, e.subsector FROM e CROSS JOIN (SELECT DISTINCT id FROM counties) c WHERE e.geography IS NULL

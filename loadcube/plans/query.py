@@ -73,7 +73,11 @@ def run_query(rows: DataFrame, spec: QuerySpec, value: str = "value") -> DataFra
             rows = rows.join(checked_broadcast(sources), F.col(dim) == F.col("__src"), "left_semi")
         elif dim in rows.columns:
             rows = filter_dimensions(rows, {dim: ids})
-    for dim, mapping in spec.mappings:
+    last = {dim: i for i, (dim, _) in enumerate(spec.mappings)}
+    for i, (dim, mapping) in enumerate(spec.mappings):
+        # A source may feed several targets; those that were not asked for go before the sum.
+        if dim in spec.filters and i == last[dim]:
+            mapping = mapping.where(F.col("to_id").isin(list(spec.filters[dim])))
         rows = map_dimension(rows, dim, mapping, value)
     agg = AGGREGATIONS[spec.aggregation]
     out = rows.groupBy(*spec.keys).agg(agg(value).alias(value))

@@ -8,58 +8,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound for a broadcast side. Record tables and mappings stay far below
-# it; a lookup that outgrows it is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+# Byte bound for a broadcast side. Record tables and mappings stay far below it.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
-_size_checks: dict[tuple[int, int], list[tuple[DataFrame, bool]]] = {}
+def checked_broadcast(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if the planner's size bound for it is small.
 
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.
-
-    The count stops at ``max_rows + 1`` rows, so the check costs little even on
-    a large input. Results are remembered per plan for the session: a cached
-    answer is used only for a plan with the same semantics, not merely the
-    same hash.
-    """
-    key = (df.semanticHash(), max_rows)
-    for seen, answer in _size_checks.get(key, []):
-        if seen.sameSemantics(df):
-            return answer
-    answer = df.limit(max_rows + 1).count() <= max_rows
-    _size_checks.setdefault(key, []).append((df, answer))
-    return answer
-
-
-def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows
-    (default ``BROADCAST_MAX_ROWS``).
-
-    Beyond the bound the frame is returned unmarked and Spark plans a shuffle
-    join (or AQE converts it at run time from measured sizes).
-    """
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return F.broadcast(df) if fits(df, bound) else df
-
-
-def spread(df: DataFrame, key: str = "id") -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
-
-    A small or unsplittable file (one row group) is read by one task; spreading
-    it before a fan-out lets every slot share the work. Rows are hashed on the
-    series ``key`` when present (no sort is needed, unlike a round-robin
-    repartition, and a hot county still lands in many tasks). A scan of many
-    files already has enough partitions and is returned unchanged, with no
-    shuffle.
+    The bound comes from the plan's statistics, so no job runs. A larger side, or one of
+    unknown size, is returned unmarked: Spark plans a shuffle join, which it can still
+    change at run time from measured sizes.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    if key in df.columns:
-        return df.repartition(slots, key)
-    return df.repartition(slots)
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= BROADCAST_MAX_BYTES else df
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:

@@ -5,49 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.runtime import spread
-
-# Tables that grow with the data; the rest are record and configuration tables.
-FACT_TABLES = frozenset({"load_data", "res_load", "ev_week", "pv_profiles"})
-
-
 class Tables:
     """Catalog of a project folder holding one ``<name>.parquet`` per table.
 
     Every accessor returns a lazy DataFrame, so filters and column choices made
-    later reach the Parquet scan. ``Tables(spark, root)`` is shared per session
-    and folder: each table's files are listed and its schema read once, like a
-    metastore table; call ``refresh()`` after the files under ``root`` change.
+    later reach the Parquet scan. Each catalog lists a table's files once, on
+    first use; a job makes a catalog of its own, so it sees newly arrived files.
     """
 
-    _shared: dict[tuple[str, str], "Tables"] = {}
-
-    def __new__(cls, spark: SparkSession, root: str):
-        key = (spark.sparkContext.applicationId + ":" + str(id(spark)), root.rstrip("/"))
-        cached = cls._shared.get(key)
-        if cached is None:
-            cached = super().__new__(cls)
-            cached._init(spark, root)
-            cls._shared[key] = cached
-        return cached
-
-    def _init(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
 
-    def refresh(self) -> None:
-        """Forget listed files, so the next access reads the folder again."""
-        self._frames.clear()
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """The table as a lazy frame; each table's files are listed once per catalog."""
         if name not in self._frames:
-            df = self.spark.read.parquet(self.path(name))
-            self._frames[name] = spread(df) if name in FACT_TABLES else df
+            self._frames[name] = self.spark.read.parquet(self.path(name))
         return self._frames[name]
 
     def lookup(self, dataset_id: str) -> DataFrame:

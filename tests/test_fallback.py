@@ -17,7 +17,7 @@ def collect_sorted(df):
 def test_shuffle_joins_beyond_the_bound(spark, sf_small, monkeypatch, job):
     expected = collect_sorted(job(Tables(spark, sf_small)))
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    monkeypatch.setattr(runtime, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(runtime, "BROADCAST_MAX_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = job(Tables(spark, sf_small))
@@ -35,7 +35,7 @@ def test_shuffle_joins_beyond_the_bound(spark, sf_small, monkeypatch, job):
 def test_week_expansion_beyond_the_bound(spark, sf_small, monkeypatch):
     expected = collect_sorted(analysis.expand_representative_week_query(spark, sf_small))
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    monkeypatch.setattr(runtime, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(runtime, "BROADCAST_MAX_BYTES", -1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = collect_sorted(analysis.expand_representative_week_query(spark, sf_small))

@@ -60,3 +60,10 @@ def test_pushed_filter_reaches_the_facts(spark, sf_small):
     plan = run_query(base, spec)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_filter_on_a_dimension_that_is_summed_away(spark):
+    rows = spark.createDataFrame([("c1", "m", 10.0)], "geography string, metric string, value double")
+    halves = spark.createDataFrame([("c1", "A", 0.5), ("c1", "B", 0.5)], "from_id string, to_id string, from_fraction double")
+    spec = QuerySpec(keys=("metric",), mappings=(("geography", halves),), filters={"geography": ["A"]})
+    assert [r.value for r in run_query(rows, spec).collect()] == [5.0]

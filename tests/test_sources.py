@@ -91,12 +91,19 @@ def test_records_are_cached_and_columns_required(spark):
         require_columns(recs, ["id", "state"], "records")
 
 
+def test_each_job_sees_new_files(spark, tmp_path):
+    path = str(tmp_path / "res_load.parquet")
+    spark.range(10).write.parquet(path)
+    assert Tables(spark, str(tmp_path)).table("res_load").count() == 10
+    spark.range(5).write.mode("append").parquet(path)
+    assert Tables(spark, str(tmp_path)).table("res_load").count() == 15
+
+
 def test_time_grid_and_catalog(spark, sf_small):
     clock = HourlyClock(utc(2020, 2, 28, 0), 48)
     grid = time_grid(spark, clock)
     days = {r.d for r in grid.select(F.to_date(F.col("timestamp")).alias("d")).collect()}
     assert grid.count() == 48 and len(days) == 2
     t = Tables(spark, sf_small)
-    assert Tables(spark, sf_small) is t
     assert t.table("counties") is t.table("counties")
     assert t.mapping("county_to_state").columns == ["from_id", "to_id", "from_fraction"]

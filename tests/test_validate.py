@@ -178,3 +178,13 @@ def test_mapping_coverage_operators(spark):
     assert rows(unknown_edge_ids(mapping, states, "target")) == [("S9",)]
     clean = spark.createDataFrame([("c1", "S1", None)], "from_id string, to_id string, from_fraction double")
     assert unknown_edge_ids(clean, counties, "source").count() == 0 and unmapped_records(used.where("g = 'c1'"), clean).count() == 0
+
+
+def test_null_columns_of_expected_tuples_mean_every_declared_value(spark):
+    one = lambda column, *ids: spark.createDataFrame([(i,) for i in ids], f"{column} string")
+    schema = "geography string, sector string, subsector string"
+    expected = spark.createDataFrame([(None, "com", None), (None, "com", "office")], schema)
+    missing = spark.createDataFrame([("c1", None, "retail")], schema)
+    records = {"geography": one("id", "c1", "c2"), "sector": one("sector", "com"), "subsector": one("subsector", "office", "retail")}
+    got = {tuple(r) for r in expected_keys(records, expected, missing, ("geography", "sector", "subsector")).collect()}
+    assert got == {("c1", "com", "office"), ("c2", "com", "office"), ("c2", "com", "retail")}
