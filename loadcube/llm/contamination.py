@@ -168,12 +168,11 @@ def find_items(
 
 def count_shingles(packed: DataFrame, text: str, windows: Windows) -> np.ndarray:
     """How often each shingle of the windows occurs in all documents."""
-    shared = packed.sparkSession.sparkContext.broadcast(windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.shingles), np.int64)
+        total = np.zeros(len(windows.shingles), np.int64)
         for _, texts in text_blocks(batches, text):
-            total += np.bincount(shared.value.places(shared.value.read(texts)[0])[1], minlength=len(total))
+            total += np.bincount(windows.places(windows.read(texts)[0])[1], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["shingle", "n"])
 
@@ -185,14 +184,12 @@ def count_shingles(packed: DataFrame, text: str, windows: Windows) -> np.ndarray
 
 
 def search_block(docs: DataFrame, text: str, windows: Windows, schema: T.StructType, first: bool) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(windows)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for rows, texts in text_blocks(iter([batch]), text):
                 before = None if first else batch.column(1).slice(done, len(rows))
                 done += len(rows)
-                yield pa.RecordBatch.from_arrays([rows, shared.value.search(texts, before)], ["doc", "found"])
+                yield pa.RecordBatch.from_arrays([rows, windows.search(texts, before)], ["doc", "found"])
 
     return docs.mapInArrow(run, schema)

@@ -139,11 +139,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, la
 
 def score_quality(docs: DataFrame, text: str, model: FactorisationMachine) -> DataFrame:
     """Each row of ``docs`` as ``doc``, with ``found.score`` from 0 to 1. A null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
         def score(texts: pa.StringArray, _: pa.StructArray) -> list[pa.Array]:
-            logit = shared.value.logits(*features(texts))[0].astype(np.float64)
+            logit = model.logits(*features(texts))[0].astype(np.float64)
             return [pa.array(1 / (1 + np.exp(-np.clip(logit, -30, 30))))]
 
         return score

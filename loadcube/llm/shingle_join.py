@@ -94,14 +94,13 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
     once. Rows with the same id are one document if their texts are equal; with different
     texts they count as linked. A null id cannot be linked and is its own component.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     packed = pack(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
-    order = spark.sparkContext.broadcast(Order(count_cells(packed, "text", words)))
+    order = Order(count_cells(packed, "text", words))
 
     def sets(texts: pa.StringArray) -> Iterator[np.ndarray]:
         hashes, ends = shingle_hashes(texts, words)
-        places = order.value.places(hashes)
+        places = order.places(hashes)
         for a, b in zip(ends[:-1], ends[1:], strict=True):
             yield np.unique(places[a:b])
 
@@ -143,7 +142,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
                 hit = pa.array(np.flatnonzero(needed.holds(pc.fill_null(ids, 0).to_numpy().astype(np.int64))))
                 owner, part, held = ids.take(hit), np.tile(np.arange(FRAGMENTS), len(hit)), []
                 for places in sets(texts.take(hit)):
-                    cuts = np.searchsorted(order.value.fragments(places), np.arange(FRAGMENTS + 1))
+                    cuts = np.searchsorted(order.fragments(places), np.arange(FRAGMENTS + 1))
                     held += [places[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 owner = owner.take(pa.array(np.repeat(np.arange(len(hit)), FRAGMENTS)))
                 yield pa.RecordBatch.from_arrays([owner, pa.array(part), pa.array(held, pa.list_(pa.int64()))], ["id", "fragment", "held"])

@@ -215,17 +215,16 @@ def score_toxicity(docs: DataFrame, text: str, net: Network | None) -> DataFrame
 
     A text that is null or has no words gets 0, and so does every text without a network.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def start():
         def score(texts: pa.StringArray, _: pa.StructArray) -> list[pa.Array]:
             top = np.full(len(texts), -np.inf)
             distinct, numbers, ends = read(texts)
-            if shared.value and len(numbers):
-                inputs = shared.value.inputs(distinct)
+            if net and len(numbers):
+                inputs = net.inputs(distinct)
                 windows, row = cut(ends, numbers)
                 for a in range(0, len(windows), 8192):
-                    np.maximum.at(top, row[a : a + 8192], forward(shared.value.weights, inputs, windows[a : a + 8192]) - shared.value.shift)
+                    np.maximum.at(top, row[a : a + 8192], forward(net.weights, inputs, windows[a : a + 8192]) - net.shift)
             return [pa.array(sigmoid(np.clip(top, -700, 700)) * np.isfinite(top))]
 
         return score
