@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadcube.runtime import run_dir
+
 BLOCK_BYTES = 4 << 20
 
 
@@ -105,6 +107,13 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again: compressed, and safe from lost executors."""
+    path = run_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fold(row_id: Column | str, folds: int) -> Column:
     """The fold of a row: crc32 of its id as text, modulo ``folds`` (a null id: of the empty text)."""
     col = F.col(row_id) if isinstance(row_id, str) else row_id
@@ -145,3 +154,12 @@ class Filter:
     def holds(self, values: np.ndarray) -> np.ndarray:
         slots = values % FILTER_BITS
         return (self.bits.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1).astype(bool)
+
+    def keep(self, df: DataFrame, column: str) -> DataFrame:
+        """The rows of ``df`` whose ``column`` may be held."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(self.holds(batch.column(column).to_numpy())))
+
+        return df.mapInArrow(run, df.schema)

@@ -1,9 +1,9 @@
 """Link rows that share a key, and find the components of the links, without listing all pairs of a key.
 
-Each row is first compared with one leader of its keys. Rows that end up in one component
-need no further comparison with each other; only pairs of different components that still
-share a key are compared. A key of n copies costs n comparisons and not n squared, and no
-link between components is missed.
+In each of a few turns every row is compared with one leader of its keys, another one each
+time. Rows that end up in one component need no further comparison with each other; only
+pairs of different components that still share a key are compared after that. A key of n
+copies costs some n comparisons and not n squared, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -15,59 +15,80 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from loadcube.llm.blocks import Filter
+from loadcube.llm.blocks import Filter, saved
 from loadcube.runtime import ensure_checkpoint_dir
 
+TURNS = 3
+
 
 def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
-    ``rows`` has a distinct integer ``id``, an array ``keys`` of integers and further
-    columns; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary
-    condition on two rows in the columns ``a`` and ``b``, with the key's ``place`` in each,
-    and true for all links under at least one shared key.
-    ``check`` keeps the true links of a table of pairs ``a``, ``b``.
+    ``rows`` has an integer ``id``, an array ``keys`` of integers and further columns; rows
+    can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
+    two rows in the columns ``a`` and ``b``, with the key's ``place`` in each, and true for
+    all links under at least one shared key. ``check`` keeps the true links of a table of
+    pairs ``a``, ``b``.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    shared = rows.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("top"))
-    shared = shared.where("low < top").select("key", "low").checkpoint()
-    keyed = spread_keys(rows, Filter(shared, "key")).join(shared, "key").select("key", "low", "row").checkpoint()
-
-    leaders = keyed.where("row.id = low").select("key", F.col("row").alias("lead"))
-    led = keyed.where("row.id > low").join(leaders, "key").where(may_link("lead", "row"))
-    led = led.groupBy(F.col("row.id").alias("b"), F.col("lead.id").alias("a")).count()
-    led = led.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
-    links = check(led.select("a", "b")).select("a", "b").checkpoint()
-    first = components(links)
-
-    placed = keyed.select("key", "row", F.col("row.id").alias("id")).join(first, "id", "left")
-    placed = placed.select("key", "row", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    placed = placed.join(mixed.select("key"), "key", "left_semi")
-    one, two = (placed.select("key", F.col("row").alias(n), F.col("component").alias(f"{n}_in")) for n in ("one", "two"))
-    rest = one.join(two, "key").where((F.col("one_in") < F.col("two_in")) & may_link("one", "two"))
-    rest = rest.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
-    return components(links.unionByName(check(rest).select("a", "b")).checkpoint())
-
-
-def spread_keys(rows: DataFrame, shared: Filter) -> DataFrame:
-    """A row for each key that may be shared: the ``key``, and in ``row`` the other columns and its ``place``."""
-    names = [c for c in rows.columns if c != "keys"]
-    row = T.StructType([*[rows.schema[c] for c in names], T.StructField("place", T.IntegerType())])
+    placed_keys = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    rows = between_components(rows.withColumn("keys", placed_keys).withColumn("component", F.col("id")))
+    linked = None
+
+    def link(pairs: DataFrame) -> DataFrame:
+        """The components with the true links among ``pairs`` added."""
+        links = check(pairs).select("a", "b")
+        return components(saved(links if linked is None else links.unionByName(linked.toDF("a", "b"))))
+
+    for turn in range(TURNS):
+        linked = link(led_pairs(rows, may_link, turn))
+        placed = rows.drop("component").join(linked, "id", "left")
+        rows = between_components(placed.withColumn("component", F.coalesce("component", "id")))
+        if rows.isEmpty():
+            return linked
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    one, two = (by_key(rows).withColumnRenamed("row", name) for name in ("one", "two"))
+    rest = one.join(two, "key").where((F.col("one.component") < F.col("two.component")) & may_link("one", "two"))
+    return link(rest.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """A row for each key: the ``key``, and in ``row`` the other columns and the key's ``place``."""
+    names = [c for c in rows.columns if c != "keys"]
+    return rows.select(*names, F.explode("keys").alias("at")).select("at.key", F.struct(*names, "at.place").alias("row"))
+
+
+def led_pairs(rows: DataFrame, may_link: Callable[[str, str], Column], turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a row and a leader, at most one for each row and each two components."""
+    keyed = by_key(rows)
+    order = F.xxhash64("row.id", F.lit(turn))
+    leaders = keyed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "row")).alias("first")).select("key", F.col("first.row").alias("lead"))
+    met = keyed.join(leaders, "key").where((F.col("row.component") != F.col("lead.component")) & may_link("lead", "row"))
+    sides = [F.least("row.component", "lead.component").alias("low"), F.greatest("row.component", "lead.component").alias("high")]
+    met = met.groupBy(F.col("lead.id").alias("a"), F.col("row.id").alias("b"), *sides).count()
+    for group in (["b"], ["low", "high"]):
+        best = F.max(F.struct("count", "a", "b", "low", "high")).alias("best")
+        met = met.groupBy(*[F.col(c).alias(f"of_{c}") for c in group]).agg(best).select("best.*")
+    return met.select("a", "b")
+
+
+def between_components(rows: DataFrame) -> DataFrame:
+    """``rows`` with only those keys that rows of different components share; rows without any go."""
+    keys = rows.select(F.explode("keys.key").alias("key"), "component").groupBy("key")
+    mixed = keys.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    wanted, at = Filter(mixed, "key"), rows.columns.index("keys")
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("keys")
-            sizes, keys = pc.list_value_length(lists).to_numpy(), lists.flatten()
-            at = np.flatnonzero(shared.holds(keys.to_numpy()))
-            owner = np.repeat(np.arange(len(sizes)), sizes)[at]
-            place = pa.array((at - (np.cumsum(sizes) - sizes)[owner]).astype(np.int32))
-            held = pa.StructArray.from_arrays([*[batch.column(c).take(pa.array(owner)) for c in names], place], [*names, "place"])
-            yield pa.RecordBatch.from_arrays([keys.take(pa.array(at)), held], ["key", "row"])
-
-    return rows.mapInArrow(spread, T.StructType([T.StructField("key", T.LongType()), T.StructField("row", row)]))
+            lists = batch.column(at)
+            flat, ends = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+            hit = wanted.holds(pc.struct_field(flat, "key").to_numpy())
+            ends = np.concatenate([[0], np.cumsum(hit)])[ends]
+            kept = pa.ListArray.from_arrays(ends.astype(np.int32), flat.filter(pa.array(hit)))
+            yield batch.set_column(at, "keys", kept).filter(pa.array(np.diff(ends) > 0))
+
+    return saved(rows.mapInArrow(trim, rows.schema))
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import Filter, mix, pack, text_blocks
+from loadcube.llm.blocks import Filter, mix, pack, saved, text_blocks
 from loadcube.llm.components import connect
 from loadcube.runtime import run_dir
 
@@ -76,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     lines = spark.read.parquet(path)
 
     def check(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
+        pairs = saved(pairs)
         held = line_texts(narrow, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
         one, two = (held.select(F.col("line").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
         score = F.pandas_udf(lambda a, b: pd.Series(map(jaccard, a, b), dtype=float), "double")

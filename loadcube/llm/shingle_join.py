@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, split_words, text_blocks
+from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, saved, split_words, text_blocks
 from loadcube.llm.components import connect
 from loadcube.runtime import ensure_checkpoint_dir
 
@@ -119,12 +119,12 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
             yield pa.RecordBatch.from_arrays(columns, ["id", "size", "print", "prefix"])
 
     id_type = docs.schema[doc_id].dataType.simpleString()
-    rows = packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>").checkpoint()
+    rows = saved(packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>"))
 
     # One document stands for all with the same set.
-    same = rows.where("size > 0 and id is not null").groupBy("print", "size")
-    same = same.agg(F.min(F.struct("id", "prefix")).alias("first")).select("print", "size", "first.*").checkpoint()
-    keyed = same.select("id", "size", F.col("prefix").alias("keys"))
+    full = rows.where("size > 0 and id is not null")
+    same = saved(full.groupBy("print", "size").agg(F.min("id").alias("id")))
+    keyed = Filter(same, "id").keep(full.select("id", "size", F.col("prefix").alias("keys")), "id")
 
     def may_link(a: str, b: str) -> Column:
         """Sizes are close enough, and so are the sets from this shingle on, if it is the first they share."""
@@ -133,7 +133,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         return shared * (100 + percent) >= percent * (one + two)
 
     def check(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
+        pairs = saved(pairs)
         needed = Filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
         def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
