@@ -7,6 +7,7 @@ if that is longer), so a task's memory does not grow with its partition.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -149,11 +150,16 @@ class Filter:
         bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
         for part in chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
             bits[part.chunk - 1] = np.frombuffer(part.bits, np.uint8)
-        self.bits = values.sparkSession.sparkContext.broadcast(bits.ravel())
+        # Every executor keeps a copy on disk, which is small once compressed.
+        self.packed = values.sparkSession.sparkContext.broadcast(pa.compress(bits.tobytes(), "zstd", asbytes=True))
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        return np.frombuffer(pa.decompress(self.packed.value, FILTER_BITS // 8, "zstd"), np.uint8)
 
     def holds(self, values: np.ndarray) -> np.ndarray:
         slots = values % FILTER_BITS
-        return (self.bits.value[slots // 8] >> (slots % 8).astype(np.uint8) & 1).astype(bool)
+        return (self.bits[slots // 8] >> (slots % 8).astype(np.uint8) & 1).astype(bool)
 
     def keep(self, df: DataFrame, column: str) -> DataFrame:
         """The rows of ``df`` whose ``column`` may be held."""
