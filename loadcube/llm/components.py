@@ -19,14 +19,23 @@ from pyspark.sql import functions as F
 from loadcube.llm.blocks import Filter, saved
 from loadcube.runtime import ensure_checkpoint_dir
 
-TURNS = 3
+TURNS = 2
+
+
+def unlike_bits(a: str, b: str, words: int) -> Column:
+    """How many bits differ between the sketches ``s0``, ``s1``... of two rows.
+
+    In a sketch each member of a set marks or flips one bit, so that two sets have at least
+    as many members that only one of them holds.
+    """
+    return sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(words)), F.lit(0))
 
 
 def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
-    ``rows`` has an integer ``id``, an array ``keys`` of integers and further columns; rows
-    can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
+    ``rows`` has an integer ``id``, an array ``keys`` of integers and further columns, and may
+    hold equal rows; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
     two rows in the columns ``a`` and ``b``, with the key's ``place`` in each, and true for
     all links under at least one shared key. ``check`` keeps the true links of a table of
     pairs ``a``, ``b``.
@@ -88,7 +97,7 @@ def between_components(rows: DataFrame) -> DataFrame:
             kept = pa.ListArray.from_arrays(ends.astype(np.int32), flat.filter(pa.array(hit)))
             yield batch.set_column(at, "keys", kept).filter(pa.array(np.diff(ends) > 0))
 
-    return saved(rows.mapInArrow(trim, rows.schema))
+    return saved(rows.mapInArrow(trim, rows.schema).distinct())
 
 
 def components(links: DataFrame) -> DataFrame:

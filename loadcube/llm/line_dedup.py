@@ -14,16 +14,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import Filter, mix, pack, saved, text_blocks
-from loadcube.llm.components import connect
+from loadcube.llm.components import connect, unlike_bits
 from loadcube.runtime import run_dir
 
 SHINGLE = 5
 # Lines with a similarity of 0.8 share at least one of 8 bands of 3 values in 99.7 % of cases.
 BANDS, ROWS = 8, 3
+# Lines are sketched in this many 64-bit words.
+SKETCH = 2
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -32,8 +34,8 @@ def line_hashes(text: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(line.encode()) | 1 if line.strip() else 0 for line in text.split("\n")]
 
 
-def band_hashes(texts: list[str]) -> np.ndarray:
-    """A row of band hashes for each line of the texts."""
+def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each line of the texts a row of band hashes, the number of its shingles and a row of its sketch."""
     points = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
     breaks = np.flatnonzero(points == 10)
     starts, ends = np.append(0, breaks + 1), np.append(breaks, len(points))
@@ -52,7 +54,10 @@ def band_hashes(texts: list[str]) -> np.ndarray:
     for i, multiplier in enumerate(MULTIPLIERS):
         least = np.minimum.reduceat(short * multiplier, first)
         bands[:, i // ROWS] = mix(bands[:, i // ROWS] * np.uint64(31) + least)
-    return (bands >> np.uint64(4)).astype(np.int64) * BANDS + np.arange(BANDS)
+    word, bit = (short >> np.uint32(6)) % np.uint32(SKETCH), np.uint64(1) << (short % np.uint32(64)).astype(np.uint64)
+    marks = [np.bitwise_or.reduceat(np.where(word == i, bit, np.uint64(0)), first).view(np.int64) for i in range(SKETCH)]
+    keys = (bands >> np.uint64(4)).astype(np.int64) * BANDS + np.arange(BANDS)
+    return keys, np.diff(np.append(first, len(short))), np.stack(marks, axis=1)
 
 
 def jaccard(one: str, two: str) -> float:
@@ -82,8 +87,13 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         score = F.pandas_udf(lambda a, b: pd.Series(map(jaccard, a, b), dtype=float), "double")
         return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
 
-    distinct = lines.dropDuplicates(["line"]).select(F.col("line").alias("id"), F.col("bands").alias("keys"))
-    groups = connect(distinct, lambda a, b: F.lit(True), check)
+    def may_link(a: str, b: str) -> Column:
+        """The sketches differ in no more bits than lines of the similarity can."""
+        most = (1 - similarity) * (F.col(f"{a}.size") + F.col(f"{b}.size")) + 1e-6
+        return unlike_bits(a, b, SKETCH) * (1 + similarity) <= most
+
+    signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
+    groups = connect(signed, may_link, check)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
     repeated = places.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
@@ -105,9 +115,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
 
 
 def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
-    """The place, hash and band hashes of every line that holds more than white space."""
+    """The place, hash, band hashes and sketch of every line that holds more than white space."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, "text"):
             texts = texts.to_pylist()
             hashes = [line_hashes(t) for t in texts]
@@ -116,13 +126,15 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
             full = line > 0
             of = pa.array(np.repeat(np.arange(len(texts)), counts)[full])
             place = (np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts))[full].astype(np.int32)
-            bands = band_hashes(texts)[full]
+            bands, sizes, marks = (part[full] for part in sign(texts))
             lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
             columns = [pc.struct_field(rows, name).take(of) for name in ("id", "row")]
-            columns += [pa.array(place), pa.array(line[full].view(np.int64)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "line", "bands"])
+            columns += [pa.array(place), pa.array(line[full].view(np.int64)), lists, pa.array(sizes), *map(pa.array, marks.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "line", "bands", "size", *sketch])
 
-    return narrow.mapInArrow(sign, f"id {id_type}, row long, place int, line long, bands array<long>")
+    sketch = [f"s{i}" for i in range(SKETCH)]
+    columns = f"id {id_type}, row long, place int, line long, bands array<long>, size long, "
+    return narrow.mapInArrow(run, columns + ", ".join(f"{s} long" for s in sketch))
 
 
 def line_texts(narrow: DataFrame, needed: DataFrame) -> DataFrame:

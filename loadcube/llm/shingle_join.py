@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, saved, split_words, text_blocks
-from loadcube.llm.components import connect
+from loadcube.llm.components import connect, unlike_bits
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Shingles are counted in this many cells; a cell's count is an upper bound for its shingles.
 CELLS = 1 << 20
 CHUNK = 1 << 14
 FRAGMENTS = 4
+# Sets are sketched in this many 64-bit words.
+SKETCH = 4
 
 
 def shingle_hashes(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,31 +108,36 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, "text"):
-            sizes, prints, prefixes = [], [], []
+            sizes, prints, prefixes, odd = [], [], [], []
             for places in sets(texts):
                 n = len(places)
                 sizes.append(n)
-                prints.append(int(mix(places.astype(np.uint64)).sum(dtype=np.uint64).astype(np.int64)))
+                mixed = mix(places.astype(np.uint64))
+                prints.append(int(mixed.sum(dtype=np.uint64).astype(np.int64)))
+                odd.append(np.bincount((mixed % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2 == 1)
                 prefixes.append(places[: n - -(-percent * n // 100) + 1] if n else places)
             lists = pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32), np.concatenate(prefixes)
             )
             columns = [pc.struct_field(rows, "id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "print", "prefix"])
+            columns += [pa.array(s) for s in np.packbits(odd, axis=1).view(np.int64).T]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "print", "prefix", *sketch])
 
+    sketch = [f"s{i}" for i in range(SKETCH)]
     id_type = docs.schema[doc_id].dataType.simpleString()
-    rows = saved(packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>"))
+    rows = saved(packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>, " + ", ".join(f"{s} long" for s in sketch)))
 
     # One document stands for all with the same set.
     full = rows.where("size > 0 and id is not null")
     same = saved(full.groupBy("print", "size").agg(F.min("id").alias("id")))
-    keyed = Filter(same, "id").keep(full.select("id", "size", F.col("prefix").alias("keys")), "id")
+    keyed = Filter(same, "id").keep(full.select("id", "size", *sketch, F.col("prefix").alias("keys")), "id")
 
     def may_link(a: str, b: str) -> Column:
-        """Sizes are close enough, and so are the sets from this shingle on, if it is the first they share."""
+        """Sizes and sketches are close enough, and so are the sets from this shingle on, if it is the first they share."""
         one, two = F.col(f"{a}.size"), F.col(f"{b}.size")
         shared = F.least(one - F.col(f"{a}.place"), two - F.col(f"{b}.place"))
-        return shared * (100 + percent) >= percent * (one + two)
+        near = unlike_bits(a, b, SKETCH) * (100 + percent) <= (100 - percent) * (one + two)
+        return (shared * (100 + percent) >= percent * (one + two)) & near
 
     def check(pairs: DataFrame) -> DataFrame:
         pairs = saved(pairs)
