@@ -22,10 +22,10 @@ from loadcube.llm.components import connect, unlike_bits
 from loadcube.runtime import run_dir
 
 SHINGLE = 5
-# Lines with a similarity of 0.8 share at least one of 8 bands of 3 values in 99.7 % of cases.
-BANDS, ROWS = 8, 3
+# Lines with a similarity of 0.8 share at least one of 14 bands of 5 values in 99.6 % of cases, those with 0.3 in 3 %.
+BANDS, ROWS = 14, 5
 # Lines are sketched in this many 64-bit words.
-SKETCH = 2
+SKETCH = 4
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
