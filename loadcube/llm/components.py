@@ -1,7 +1,7 @@
 """Link rows that share a key, and find the components of the links, without listing all pairs of a key.
 
-In each of a few turns every row is compared with one leader of its keys, another one each
-time. Rows that end up in one component need no further comparison with each other; only
+In each of a few turns every row is compared with the most similar of the leaders of its keys,
+others each time. Rows that end up in one component need no further comparison with each other; only
 pairs of different components that still share a key are compared after that. A key of n
 copies costs some n comparisons and not n squared, and no link between components is missed.
 """
@@ -20,22 +20,26 @@ from loadcube.llm.blocks import Filter, saved
 from loadcube.runtime import ensure_checkpoint_dir
 
 TURNS = 2
+# A key has at most this many leaders, and a turn looks at this many keys of a row.
+LEADERS, KEYS = 8, 8
+# Sets are sketched in this many 64-bit words.
+SKETCH = 4
 
 
-def unlike_bits(a: str, b: str, words: int) -> Column:
+def unlike_bits(a: str, b: str) -> Column:
     """How many bits differ between the sketches ``s0``, ``s1``... of two rows.
 
     In a sketch each member of a set marks or flips one bit, so that two sets have at least
     as many members that only one of them holds.
     """
-    return sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(words)), F.lit(0))
+    return sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH)), F.lit(0))
 
 
 def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
-    ``rows`` has an integer ``id``, an array ``keys`` of integers and further columns, and may
-    hold equal rows; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
+    ``rows`` has an integer ``id``, an array ``keys`` of integers, the ``size`` of a set, its
+    sketch ``s0``, ``s1``... and further columns, and may hold equal rows; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
     two rows in the columns ``a`` and ``b``, with the key's ``place`` in each, and true for
     all links under at least one shared key. ``check`` keeps the true links of a table of
     pairs ``a``, ``b``.
@@ -69,15 +73,20 @@ def by_key(rows: DataFrame) -> DataFrame:
 
 
 def led_pairs(rows: DataFrame, may_link: Callable[[str, str], Column], turn: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of a row and a leader, at most one for each row and each two components."""
-    keyed = by_key(rows)
+    """Pairs ``a``, ``b`` of a row and its most similar leader, at most one for each row and each two components."""
+    keyed = by_key(rows.withColumn("keys", F.slice("keys", F.greatest(F.size("keys") - (KEYS - 1), F.lit(1)), KEYS)))
     order = F.xxhash64("row.id", F.lit(turn))
-    leaders = keyed.groupBy("key").agg(F.min(F.struct(order.alias("order"), "row")).alias("first")).select("key", F.col("first.row").alias("lead"))
+    leaders = keyed.groupBy("key", F.pmod(order, F.lit(LEADERS))).agg(F.min_by("row", order).alias("lead")).select("key", "lead")
     met = keyed.join(leaders, "key").where((F.col("row.component") != F.col("lead.component")) & may_link("lead", "row"))
-    sides = [F.least("row.component", "lead.component").alias("low"), F.greatest("row.component", "lead.component").alias("high")]
-    met = met.groupBy(F.col("lead.id").alias("a"), F.col("row.id").alias("b"), *sides).count()
+    met = met.select(
+        (unlike_bits("lead", "row") / (F.col("lead.size") + F.col("row.size"))).alias("apart"),
+        F.col("lead.id").alias("a"),
+        F.col("row.id").alias("b"),
+        F.least("row.component", "lead.component").alias("low"),
+        F.greatest("row.component", "lead.component").alias("high"),
+    )
     for group in (["b"], ["low", "high"]):
-        best = F.max(F.struct("count", "a", "b", "low", "high")).alias("best")
+        best = F.min(F.struct("apart", "a", "b", "low", "high")).alias("best")
         met = met.groupBy(*[F.col(c).alias(f"of_{c}") for c in group]).agg(best).select("best.*")
     return met.select("a", "b")
 

@@ -18,14 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import Filter, mix, pack, saved, text_blocks
-from loadcube.llm.components import connect, unlike_bits
+from loadcube.llm.components import SKETCH, connect, unlike_bits
 from loadcube.runtime import run_dir
 
 SHINGLE = 5
 # Lines with a similarity of 0.8 share at least one of 14 bands of 5 values in 99.6 % of cases, those with 0.3 in 3 %.
 BANDS, ROWS = 14, 5
-# Lines are sketched in this many 64-bit words.
-SKETCH = 4
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -90,7 +88,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     def may_link(a: str, b: str) -> Column:
         """The sketches differ in no more bits than lines of the similarity can."""
         most = (1 - similarity) * (F.col(f"{a}.size") + F.col(f"{b}.size")) + 1e-6
-        return unlike_bits(a, b, SKETCH) * (1 + similarity) <= most
+        return unlike_bits(a, b) * (1 + similarity) <= most
 
     signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
     groups = connect(signed, may_link, check)

@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, saved, split_words, text_blocks
-from loadcube.llm.components import connect, unlike_bits
+from loadcube.llm.components import SKETCH, connect, unlike_bits
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Shingles are counted in this many cells; a cell's count is an upper bound for its shingles.
 CELLS = 1 << 20
 CHUNK = 1 << 14
 FRAGMENTS = 4
-# Sets are sketched in this many 64-bit words.
-SKETCH = 4
 
 
 def shingle_hashes(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +134,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         """Sizes and sketches are close enough, and so are the sets from this shingle on, if it is the first they share."""
         one, two = F.col(f"{a}.size"), F.col(f"{b}.size")
         shared = F.least(one - F.col(f"{a}.place"), two - F.col(f"{b}.place"))
-        near = unlike_bits(a, b, SKETCH) * (100 + percent) <= (100 - percent) * (one + two)
+        near = unlike_bits(a, b) * (100 + percent) <= (100 - percent) * (one + two)
         return (shared * (100 + percent) >= percent * (one + two)) & near
 
     def check(pairs: DataFrame) -> DataFrame:
