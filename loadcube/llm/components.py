@@ -20,8 +20,8 @@ from loadcube.llm.blocks import Filter, saved
 from loadcube.runtime import ensure_checkpoint_dir
 
 TURNS = 2
-# A key has at most this many leaders, and a turn looks at this many keys of a row.
-LEADERS, KEYS = 8, 8
+# A key has at most this many leaders.
+LEADERS = 8
 # Sets are sketched in this many 64-bit words.
 SKETCH = 4
 
@@ -74,7 +74,7 @@ def by_key(rows: DataFrame) -> DataFrame:
 
 def led_pairs(rows: DataFrame, may_link: Callable[[str, str], Column], turn: int) -> DataFrame:
     """Pairs ``a``, ``b`` of a row and its most similar leader, at most one for each row and each two components."""
-    keyed = by_key(rows.withColumn("keys", F.slice("keys", F.greatest(F.size("keys") - (KEYS - 1), F.lit(1)), KEYS)))
+    keyed = by_key(rows)
     order = F.xxhash64("row.id", F.lit(turn))
     leaders = keyed.groupBy("key", F.pmod(order, F.lit(LEADERS))).agg(F.min_by("row", order).alias("lead")).select("key", "lead")
     met = keyed.join(leaders, "key").where((F.col("row.component") != F.col("lead.component")) & may_link("lead", "row"))
