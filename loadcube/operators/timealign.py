@@ -97,6 +97,22 @@ def local_week_grid(zones: DataFrame, clock: HourlyClock, zone: str = "time_zone
     )
 
 
+def expand_local_steps(steps: DataFrame, zones: DataFrame, clock: HourlyClock, zone: str = "time_zone") -> DataFrame:
+    """Give each row with a ``month``, ``day_of_week`` and ``hour`` of its zone every clock instant of that local step.
+
+    ``zones`` holds the zones that occur, in its column ``zone``.
+    """
+    local = [zone, "month", "day_of_week", "hour"]
+    grid = local_week_grid(zones, clock, zone)
+    return steps.join(checked_broadcast(grid), local, "inner").drop(*local)
+
+
+def clock_months(clock: HourlyClock) -> list[int]:
+    """The months that any zone's wall clock shows during the clock."""
+    days = range(-1, clock.steps // 24 + 2)
+    return sorted({(clock.start + timedelta(days=d)).month for d in days})
+
+
 def expand_representative_week(
     series: DataFrame,
     week: DataFrame,
@@ -119,9 +135,7 @@ def expand_representative_week(
     carried = [c for c in series.columns if c not in ("id", zone)]
     steps = week.select("id", "month", "day_of_week", "hour", *values)
     zoned = steps.join(checked_broadcast(series), "id", "inner")
-    grid = local_week_grid(series, clock, zone)
-    out = zoned.join(checked_broadcast(grid), [zone, "month", "day_of_week", "hour"], "inner")
-    return out.select("id", "timestamp", *carried, *values)
+    return expand_local_steps(zoned, series, clock, zone).select("id", "timestamp", *carried, *values)
 
 
 def hours_in_year(year: int, include_leap_day: bool = True) -> int:

@@ -21,9 +21,17 @@ from loadcube.operators.aggregate import (
 )
 from loadcube.operators.joins import attach_attributes, replace_ids_with_names, scale_profiles
 from loadcube.operators.mapping import aggregate, map_dimension, map_to_subsets, subset_edges, sum_then_fan_out
-from loadcube.operators.timealign import expand_representative_week, localize_by_geography, wrap_time
+from loadcube.operators.timealign import clock_months, expand_local_steps, expand_representative_week, localize_by_geography, wrap_time
 from loadcube.plans.project import edges_sql
-from loadcube.plans.datasets import PROJECT_CLOCK, ROOFTOP_PV, VEHICLES, commercial_project_rows, residential_project_rows
+from loadcube.plans.datasets import (
+    PROJECT_CLOCK,
+    ROOFTOP_PV,
+    VEHICLES,
+    commercial_project_rows,
+    model_year_mapping,
+    residential_project_rows,
+    with_model_year,
+)
 from loadcube.runtime import checked_broadcast
 from loadcube.sources.tables import Tables
 
@@ -267,13 +275,24 @@ def expand_representative_week_query(spark: SparkSession, data_dir: str) -> Data
     return expand_representative_week(ev_series(t).select("id", "time_zone"), t.table("ev_week"), PROJECT_CLOCK, EV_VALUES)
 
 
+def state_charging_rows(t: Tables, series: DataFrame, keys: list[str]) -> DataFrame:
+    """Hourly vehicle charging by ``keys`` and metric column, counties mapped to states.
+
+    ``series`` holds ``(id, time_zone, keys...)``. The representative weeks are summed per
+    key, zone and local step first, and only those sums are expanded to the project clock.
+    """
+    week = t.table("ev_week").where(F.col("month").isin(clock_months(PROJECT_CLOCK)))
+    rows = week.select("id", "month", "day_of_week", "hour", *EV_VALUES).join(checked_broadcast(series), "id").drop("id")
+    local = [*keys, "time_zone", "month", "day_of_week", "hour"]
+    rows = map_dimension(rows.unpivot(local, EV_VALUES, "metric", "value"), "geography", t.mapping("county_to_state"))
+    hourly = expand_local_steps(aggregate(rows, [*local, "metric"]), series, PROJECT_CLOCK)
+    return hourly.select(*keys, "metric", "timestamp", "value")
+
+
 def ev_charging_by_state_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly vehicle-charging load by state on the project clock."""
     t = Tables(spark, data_dir)
-    hourly = expand_representative_week(ev_series(t), t.table("ev_week"), PROJECT_CLOCK, EV_VALUES)
-    rows = hourly.unpivot(["geography", "timestamp"], EV_VALUES, "metric", "value")
-    rows = map_dimension(rows.drop("metric"), "geography", t.mapping("county_to_state"))
-    out = aggregate(rows, ["geography", "timestamp"])
+    out = aggregate(state_charging_rows(t, ev_series(t), ["geography"]), ["geography", "timestamp"])
     return out.select("geography", F.lit("ev_charging").alias("metric"), "timestamp", "value")
 
 
@@ -284,29 +303,30 @@ def wrap_time_to_project_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_all_sectors_state_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One project table of hourly energy by state and project metric across all four datasets.
+    """One project table of hourly energy by state, project metric and model year across all four datasets.
 
     Commercial (units converted, relabelled period-beginning), residential and
     rooftop-PV rows (wrapped onto the project clock) and vehicle charging
     (expanded from representative weeks onto the project clock) are mapped to
-    project metrics and states, stacked, and summed in one aggregate. Rooftop
-    PV appears as the ``pv_generation`` metric; model years are not fanned out,
-    so every value is the stored dataset's own year.
+    project metrics and states. Rooftop PV appears as the ``pv_generation``
+    metric and is stored by model year; the sums of the other datasets are
+    projected from their single year onto the same five-year steps.
     """
     t = Tables(spark, data_dir)
+    states = t.mapping("county_to_state")
     cols = ["dataset_id", "geography", "metric", "timestamp", "value"]
     com = commercial_project_rows(t).withColumn("dataset_id", F.lit("com_hourly")).select(*cols)
     res = wrap_time(residential_project_rows(t), PROJECT_CLOCK).withColumn("dataset_id", F.lit("res_load")).select(*cols)
-    ev = expand_representative_week(ev_series(t), t.table("ev_week"), PROJECT_CLOCK, EV_VALUES)
-    ev = ev.unpivot(["geography", "timestamp"], EV_VALUES, "metric", "value")
-    ev = map_dimension(ev, "metric", t.mapping("ev_enduse_to_project")).withColumn("dataset_id", F.lit("ev_week")).select(*cols)
+    ev = map_dimension(state_charging_rows(t, ev_series(t), ["geography"]), "metric", t.mapping("ev_enduse_to_project"))
+    ev = ev.withColumn("dataset_id", F.lit("ev_week")).select(*cols)
+    keys = ["dataset_id", "geography", "metric", "model_year", "timestamp"]
+    base = with_model_year(map_dimension(com.unionByName(res), "geography", states).unionByName(ev))
+    base = sum_then_fan_out(base, keys, "model_year", model_year_mapping(t, five_year=True))
     pv = wrap_time(pv_rows(t), PROJECT_CLOCK).select(
-        F.lit("pv_hourly").alias("dataset_id"), "geography", F.lit("pv_generation").alias("metric"), "timestamp", "value"
+        F.lit("pv_hourly").alias("dataset_id"), "geography", F.lit("pv_generation").alias("metric"), "model_year", "timestamp", "value"
     )
-    rows = com.unionByName(res).unionByName(ev).unionByName(pv)
-    rows = map_dimension(rows, "geography", t.mapping("county_to_state"))
-    keys = ["dataset_id", "geography", "metric", "timestamp"]
-    return aggregate(rows, keys).select(*keys, "value")
+    pv = aggregate(map_dimension(pv, "geography", states), keys)
+    return base.unionByName(pv).select(*keys, "value")
 
 
 # Reference SQL (DuckDB, tables registered as views under their names) stating
@@ -535,11 +555,8 @@ def ev_charging_by_powertrain(spark: SparkSession, data_dir: str) -> DataFrame:
     series = t.lookup(VEHICLES).select("id", "geography", id_part(F.col("subsector"), 5).alias("powertrain")).distinct()
     zones = t.table("counties").select(F.col("id").alias("__cid"), "time_zone")
     series = series.join(checked_broadcast(zones), F.col("geography") == F.col("__cid"), "inner").drop("__cid")
-    hourly = expand_representative_week(series, t.table("ev_week"), PROJECT_CLOCK, EV_VALUES)
-    rows = hourly.unpivot(["geography", "powertrain", "timestamp"], EV_VALUES, "metric", "value").drop("metric")
-    rows = map_dimension(rows, "geography", t.mapping("county_to_state"))
     keys = ["geography", "powertrain", "timestamp"]
-    return aggregate(rows, keys).select(*keys, "value")
+    return aggregate(state_charging_rows(t, series, ["geography", "powertrain"]), keys).select(*keys, "value")
 
 
 EV_POWERTRAIN_SQL = f"""

@@ -293,9 +293,9 @@ def test_growth_round_trip(spark):
 
 def test_upsert_replaces_delivered_keys_only(spark):
     stored = spark.createDataFrame([(1, 1, 1.0), (1, 1, 1.0), (1, 2, 2.0), (2, 1, 3.0)], "id long, t long, v double")
-    delivery = spark.createDataFrame([(1, 1, 10.0), (1, 1, 11.0), (3, 1, 4.0)], "id long, t long, v double")
-    out = rows(upsert(stored, delivery, ["id", "t"]))
-    assert out == [(1, 1, 11.0), (1, 2, 2.0), (2, 1, 3.0), (3, 1, 4.0)]
+    delivery = spark.createDataFrame([(1, 1, 9.0, 1), (1, 1, 2.0, 2), (3, 1, 4.0, 1)], "id long, t long, v double, n int")
+    out = rows(upsert(stored, delivery, ["id", "t"], "n"))
+    assert out == [(1, 1, 2.0), (1, 2, 2.0), (2, 1, 3.0), (3, 1, 4.0)]
 
 
 def test_daily_dates_are_local(spark):
