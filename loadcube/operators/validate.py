@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadcube.functions.time import grid_instant, on_grid, step_index
 from loadcube.operators.timealign import HourlyClock
-from loadcube.runtime import checked_broadcast
+from loadcube.runtime import checked_broadcast, ensure_checkpoint_dir
 
 
 def record_problems(records: DataFrame, record_set: str | Column, id_column: str = "id", trivial: bool = False) -> DataFrame:
@@ -40,8 +40,14 @@ def record_problems(records: DataFrame, record_set: str | Column, id_column: str
 
 def step_counts(df: DataFrame, series: str = "id", time: str = "timestamp") -> DataFrame:
     """Rows per series and time step: the one reduction of the facts that the
-    time-step, key and association checks all derive from."""
-    return df.groupBy(series, time).agg(F.count(F.lit(1)).alias("rows"))
+    time-step, key and association checks all derive from. It is checkpointed, so
+    the facts are read once."""
+    return _counted(df, [series, time])
+
+
+def _counted(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
 
 
 def time_step_problems(
@@ -91,7 +97,7 @@ def week_step_problems(df: DataFrame, series: str = "id") -> DataFrame:
     hour 0-23: 2,016 steps.
     """
     keys = ["month", "day_of_week", "hour"]
-    counts = df.groupBy(series, *keys).agg(F.count(F.lit(1)).alias("rows"))
+    counts = _counted(df, [series, *keys])
     valid = F.col("month").between(1, 12) & F.col("day_of_week").between(0, 6) & F.col("hour").between(0, 23)
     repeated = counts.where(F.col("rows") > 1).select(series, *keys, F.lit("repeated").alias("problem"), "rows")
     off = counts.where(~F.coalesce(valid, F.lit(False))).select(series, *keys, F.lit("off_grid").alias("problem"), "rows")

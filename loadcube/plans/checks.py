@@ -150,20 +150,23 @@ def check_required_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     return required_dimension_problems(Tables(spark, data_dir))
 
 
+# The mappings that the commercial dataset uses.
+COMMERCIAL_MAPPINGS = ("com_subsector_to_project", "com_enduse_to_project", "model_year_fanout", "decades_to_five_year", "county_to_state")
+
+
 def commercial_mapping_problems(t: Tables) -> DataFrame:
     """Problems of the mappings the commercial dataset uses."""
-    used = ["com_subsector_to_project", "com_enduse_to_project", "model_year_fanout", "decades_to_five_year", "county_to_state"]
-    return mapping_problems(t.table("dim_mappings").where(F.col("mapping_id").isin(used)))
+    return mapping_problems(t.table("dim_mappings").where(F.col("mapping_id").isin(*COMMERCIAL_MAPPINGS)))
 
 
 def registration_report(t: Tables) -> DataFrame:
     """Violations per registration check and the overall decision.
 
-    Every check is a lazy frame; their counts are combined into one small
-    union, so the whole report runs as one job without driver-side loops. The
-    facts are reduced once to rows per series and hour; the time-step, key and
-    association checks all derive from that one reduction, which Spark then
-    computes once and reuses.
+    The facts are read once and reduced to rows per series and hour; the
+    time-step, key and association checks all derive from that checkpointed
+    reduction. Their counts are combined into one small union. Only mappings
+    and rows of the commercial dataset count, so no other dataset's fault can
+    reject it.
     """
     steps = step_counts(t.table("load_data").select("id", "timestamp"))
     data_ids = steps.select("id").distinct()
@@ -174,7 +177,7 @@ def registration_report(t: Tables) -> DataFrame:
         "mappings": commercial_mapping_problems(t),
         "missing_associations": present_vs_expected(present_keys(t, data_ids), commercial_expected_keys(t), KEY_DIMS),
         "required_dimensions": required_dimension_problems(t, data_ids),
-        "mapping_coverage": mapping_coverage_problems(t),
+        "mapping_coverage": mapping_coverage_problems(t, COMMERCIAL_MAPPINGS),
     }
     counts = None
     for name, frame in checks.items():
@@ -410,9 +413,12 @@ SELECT DISTINCT from_id FROM dim_mappings WHERE mapping_id = 'county_to_state' A
 """
 
 
-def mapping_coverage_problems(t: Tables) -> DataFrame:
+def mapping_coverage_problems(t: Tables, only: tuple[str, ...] | None = None) -> DataFrame:
     """Gaps between the project's mappings and the records and data they serve.
 
+    With ``only``, the mappings of the commercial dataset, just those and its own
+    series are looked at.
+
     ``unmapped_source``: a record the data uses has no edge, so its rows would
     vanish; ``unknown_source`` / ``unknown_target``: an edge starts or ends at an
     id that is not a record of its dimension.
@@ -421,15 +427,16 @@ def mapping_coverage_problems(t: Tables) -> DataFrame:
 
     counties = t.table("counties")
     project_metrics = t.metric_records("project_enduses").select("id")
-    lookup = t.table("series_lookup")
-    res = t.table("res_load")
     com_columns = t.spark.createDataFrame([(c,) for c in value_columns(t.table("load_data"), ["id", "timestamp"])], "id string")
     used = {
-        "county_to_state": lookup.select("geography").unionByName(res.select("geography")),
+        "county_to_state": t.lookup(COMMERCIAL).select("geography"),
         "com_enduse_to_project": com_columns,
-        "res_enduse_to_project": res.select("metric"),
         "com_subsector_to_project": t.lookup(COMMERCIAL).select("subsector"),
     }
+    if only is None:
+        res = t.table("res_load")
+        used["county_to_state"] = t.table("series_lookup").select("geography").unionByName(res.select("geography"))
+        used["res_enduse_to_project"] = res.select("metric")
     sources = {
         "county_to_state": counties.select("id"),
         "county_to_division": counties.select("id"),
@@ -445,6 +452,8 @@ def mapping_coverage_problems(t: Tables) -> DataFrame:
         "res_enduse_to_project": project_metrics,
         "ev_enduse_to_project": project_metrics,
     }
+    if only is not None:
+        sources, targets = ({m: ids for m, ids in group.items() if m in only} for group in (sources, targets))
     parts = []
     for mapping_id, frame in used.items():
         parts.append(unmapped_records(frame, t.mapping(mapping_id)).select(F.lit(mapping_id).alias("mapping_id"), F.lit("unmapped_source").alias("problem"), "id"))
