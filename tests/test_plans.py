@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadcube.operators.mapping import edges
-from loadcube.plans import analysis, checks, commercial, project
+from loadcube.plans import analysis, checks, commercial, project, publish
 from loadcube.sources.tables import Tables
 
 
@@ -74,3 +74,16 @@ def test_checks_read_the_facts_once(spark, sf_small):
     for job in (checks.check_time_steps, checks.check_representative_week, checks.register_commercial_dataset):
         files = " ".join(job(spark, sf_small).inputFiles())
         assert not any(name in files for name in ("load_data", "ev_week", "res_load")), job.__name__
+
+
+def test_jobs_run_on_a_slice_of_all_tables(spark, sf_small):
+    t = Tables(spark, sf_small)
+    in_use = t.lookup("com_hourly").select(F.col("geography").alias("id")).join(t.table("counties"), "id")
+    state = in_use.agg(F.min("state")).first()[0]
+    written = publish.slice_all_datasets_to_counties(spark, sf_small, states=(state,), model_years=("2020", "2025"))
+    got = project.project_query_five_year(spark, written.first().path)
+    counties = t.table("counties").where(F.col("state") == state).select(F.col("id").alias("geography"))
+    full = project.project_query_five_year(spark, sf_small).where("model_year in ('2020', '2025')").join(counties, "geography", "left_semi")
+    keys = ["geography", "sector", "subsector", "metric", "model_year", "timestamp"]
+    rows = [{tuple(r[k] for k in keys): r.value for r in df.collect()} for df in (got, full)]
+    assert rows[0] and rows[0] == pytest.approx(rows[1])
