@@ -108,10 +108,10 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, codec: str | None = None) -> DataFrame:
     """``df`` written to the shared folder and read again: compressed, and safe from lost executors."""
     path = run_dir(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

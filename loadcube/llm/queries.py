@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from loadcube.llm import byte_pairs, contamination, language, line_dedup, pseudonyms, quality_model, quality_rules, sharding, shingle_join, toxicity
 from loadcube.llm.blocks import fold
+from loadcube.runtime import run_dir
+from loadcube.sources.files import write_parquet
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,13 +73,24 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A uniform shuffle of all documents into 40 shards with equal row counts."""
-    text = F.coalesce("text", F.lit(""))
-    docs = table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    """A uniform shuffle of all documents into 40 shards with equal row counts.
+
+    The sharded corpus is written with a folder for each shard; the result tells where each
+    document stands in it, with the size and checksum of the text found there.
+    """
+    placed = sharding.shuffle_into_shards(table(spark, data_dir, "documents"), 40)
+    path = run_dir(spark, "shards")
+    write_parquet(placed, path, partition_by=("shard",))
+    text = F.coalesce("doc.text", F.lit(""))
+    return spark.read.schema(placed.schema).parquet(path).select(
+        "doc.doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = sharding.shuffle_into_shards(docs, 40)
-    return placed.select("doc.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcube.llm.blocks import pack
-from loadcube.runtime import ensure_checkpoint_dir
+from loadcube.llm.blocks import pack, saved
 
-# Rows that one task orders in a shard.
-RUN_ROWS = 200_000
+# Rows that are ordered at once in a shard. They carry their texts.
+RUN_ROWS = 5_000
+# ``monotonically_increasing_id`` counts the rows of a partition in so many bits.
+PLACE_BITS = 33
 
 
 def communication_matrix(held: np.ndarray, room: np.ndarray, seed: list[int]) -> np.ndarray:
@@ -52,11 +52,11 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 17) -> DataFrame
     the rows is equally likely, whatever they hold, so repeated rows spread like others. An
     empty table gives no rows.
 
-    The rows are checkpointed first, so their partitions stay the same if a task runs again.
+    The rows are numbered and written first, so that a task that runs again places them alike.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    packed = pack(df).checkpoint()
-    counts = packed.groupBy(F.spark_partition_id().alias("part")).count().collect()
+    # The upper bits of a row's number are its partition, the lower ones its place there.
+    rows = saved(pack(df).withColumn("number", F.monotonically_increasing_id()), "zstd")
+    counts = rows.groupBy(F.shiftright("number", PLACE_BITS).alias("part")).count().collect()
     held = np.zeros(max((row.part for row in counts), default=0) + 1, np.int64)
     for row in counts:
         held[row.part] = row["count"]
@@ -68,30 +68,36 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 17) -> DataFrame
     groups = np.add.reduceat(held, np.arange(0, len(held), width))
     between = communication_matrix(groups, sizes, [seed])
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
+    def draw_places(part: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of each row of a partition, and a random number that orders it there."""
         group, member = divmod(part, width)
-        if part >= len(held):
-            return
         own = communication_matrix(held[group * width : (group + 1) * width], between[group], [seed, group])[member]
         draw = np.random.default_rng([seed, group, member])
-        targets = draw.permutation(np.repeat(np.arange(shards, dtype=np.int32), own))
-        done = 0
+        return draw.permutation(np.repeat(np.arange(shards, dtype=np.int32), own)), draw.integers(0, 2**62, held[part])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn = None
         for batch in batches:
-            n = batch.num_rows
-            order = draw.integers(0, 2**62, n)
-            columns = [batch.column(0), pa.array(targets[done : done + n]), pa.array(order)]
-            done += n
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "shard", "order"])
-
-    shape = T.StructType([packed.schema["doc"], T.StructField("shard", T.IntegerType()), T.StructField("order", T.LongType())])
-    sent = packed.mapInArrow(send, shape)
+            number = batch.column("number").to_numpy()
+            parts, places = number >> PLACE_BITS, number & ((1 << PLACE_BITS) - 1)
+            shard, order = np.zeros(len(number), np.int32), np.zeros(len(number), np.int64)
+            for part in np.unique(parts).tolist():
+                if part != drawn:
+                    drawn, (targets, orders) = part, draw_places(part)
+                here = parts == part
+                shard[here], order[here] = targets[places[here]], orders[places[here]]
+            yield batch.append_column("shard", pa.array(shard)).append_column("order", pa.array(order))
+
     # A shard is ordered in runs, cut by the random order; a run starts where the one before ends.
     runs = total // shards // RUN_ROWS + 1
-    sent = sent.withColumn("run", F.floor(F.col("order") / F.lit(2.0**62) * runs).cast("long"))
-    lengths = sent.groupBy("shard", "run").count()
+
+    def place(numbered: DataFrame) -> DataFrame:
+        shape = T.StructType([*numbered.schema, T.StructField("shard", T.IntegerType()), T.StructField("order", T.LongType())])
+        return numbered.mapInArrow(send, shape).withColumn("run", F.floor(F.col("order") / F.lit(2.0**62) * runs).cast("long"))
+
+    lengths = place(rows.select("number")).groupBy("shard", "run").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
     starts = lengths.select("shard", "run", F.coalesce(before, F.lit(0)).alias("start"))
     within = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order")) - 1
-    placed = sent.withColumn("within", within).join(starts, ["shard", "run"])
+    placed = place(rows).withColumn("within", within).join(starts, ["shard", "run"])
     return placed.select("doc", "shard", (F.col("start") + F.col("within")).alias("slot"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -22,6 +23,7 @@ from loadcube.llm import (
     pseudonyms,
     quality_model,
     quality_rules,
+    queries,
     sharding,
     shingle_join,
     toxicity,
@@ -133,6 +135,21 @@ def test_shards_are_even_and_gapless(spark, odd):
     assert sharding.shuffle_into_shards(odd.limit(0), 7).count() == 0
 
 
+def test_sharded_corpus_holds_whole_documents(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "RUN_ROWS", 3)
+    docs = odd.unionByName(spark.range(400).select(F.col("id").alias("doc_id"), *[F.lit("same").alias(c) for c in ("text", "found", "id")]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plan = queries.shard_plan(spark, str(tmp_path))
+    stored = spark.read.parquet(*plan.inputFiles())
+    assert Counter(stored.select("doc.*").collect()) == Counter(docs.collect())
+    slots = {}
+    for row in plan.collect():
+        slots.setdefault(row.shard, []).append(row.slot)
+    assert len(slots) == 40 and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    want = Counter((i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in docs.select("doc_id", "text").collect())
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in plan.collect()) == want
+
+
 def test_communication_matrix_keeps_all_sums():
     held, room = np.array([5, 0, 17, 3]), np.array([10, 8, 7])
     total = sum(sharding.communication_matrix(held, room, [seed]) for seed in range(400)) / 400
