@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadcube.llm import (
     byte_pairs,
     contamination,
@@ -101,6 +102,15 @@ def test_similar_documents_match_brute_force(spark, odd):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), want[i]) for i in texts}
 
 
+def test_one_document_of_similar_ones_stays(spark):
+    base, other, third = words(60), words(60), words(60)
+    rows = [(1, base), (1, base), (2, f"{base} end"), (2, other), (3, None), (None, f"{base} more"), (None, third), (None, f"{third} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, docs, "").collect()]
+    assert len(kept) == 4 and {(1, base), (2, other), (3, None)} < set(kept)
+    assert len({(None, third), (None, f"{third} end")} & set(kept)) == 1
+
+
 def test_repeated_lines_go(spark, odd):
     line = words(40)
     near = line[:-1] + "z"
