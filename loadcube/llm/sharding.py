@@ -7,6 +7,7 @@ shard permutes what it got.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,21 @@ RUN_ROWS = 5_000
 PLACE_BITS = 33
 
 
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, n: int) -> int:
+    """How many of ``n`` rows drawn from ``good + bad`` are good, for populations of any size.
+
+    The distribution is inverted. Values further than ``5 * sqrt(n)`` from the mean have a
+    probability below 1e-21 together, less than a random double can tell from 0.
+    """
+    mean, reach = n * good // max(good + bad, 1), 5 * math.isqrt(n) + 5
+    k = np.arange(max(0, n - bad, mean - reach), min(good, n, mean + reach) + 1, dtype=np.float64)
+    # Each value's probability follows from the one before.
+    steps = np.log((good - k[:-1]) / k[1:]) + np.log((n - k[:-1]) / (bad - n + k[1:]))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(below, draw.random() * below[-1], side="right")])
+
+
 def communication_matrix(held: np.ndarray, room: np.ndarray, seed: list[int]) -> np.ndarray:
     """How many rows each partition sends to each shard in a uniform shuffle.
 
@@ -33,13 +49,8 @@ def communication_matrix(held: np.ndarray, room: np.ndarray, seed: list[int]) ->
     for i, n in enumerate(held):
         rest = left.sum()
         for j, free in enumerate(left):
-            # numpy draws from populations below 10**9; a larger one is drawn as a binomial share.
             rest -= free
-            if free + rest >= 10**9 and n:
-                low, high = max(0, n - rest), min(free, n)
-                matrix[i, j] = np.clip(draw.binomial(n, free / (free + rest)), low, high)
-            else:
-                matrix[i, j] = draw.hypergeometric(free, rest, n) if n else 0
+            matrix[i, j] = hypergeometric(draw, int(free), int(rest), int(n))
             n -= matrix[i, j]
         left -= matrix[i]
     return matrix

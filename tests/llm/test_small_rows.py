@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
@@ -167,6 +168,22 @@ def test_communication_matrix_keeps_all_sums():
     assert np.abs(total - np.outer(held, room) / 25).max() < 0.3
 
 
+def test_large_tables_are_shuffled_uniformly():
+    held = room = np.array([10**9, 10**9])
+    sent = [sharding.communication_matrix(held, room, [seed])[0, 0] for seed in range(400)]
+    # Half of the rows are drawn, which halves the variance of independent draws.
+    assert abs(np.std(sent) / np.sqrt(10**9 / 8) - 1) < 0.15
+    assert abs(np.mean(sent) - 5 * 10**8) < 4 * np.sqrt(10**9 / 8 / 400)
+
+
+def test_hypergeometric_draws_match_their_probabilities():
+    draws = np.random.default_rng(3)
+    for good, bad, n in [(5, 7, 4), (3, 2, 4), (6, 0, 2), (0, 6, 2), (4, 4, 8), (4, 4, 0)]:
+        found = Counter(sharding.hypergeometric(draws, good, bad, n) for _ in range(4000))
+        for k in range(n + 1):
+            assert abs(found[k] / 4000 - comb(good, k) * comb(bad, n - k) / comb(good + bad, n)) < 0.04
+
+
 def test_quality_rules(spark, odd):
     clean = "\n".join(f"{words(20)}." for _ in range(6))
     menu = clean.split("\n")[0] + "\n" + "\n".join(f"{words(3)} | {words(2)} | {words(2)} |" for _ in range(30))
