@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,8 +128,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
     0 or 1 are left out; rows with the same id count once.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
-    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= most).drop("n").dropDuplicates(["id"])
+    # A sorted limit keeps the first rows of each partition before it merges them.
+    first = [known.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").limit(most) for value in (0, 1)]
+    chosen = first[0].unionByName(first[1]).dropDuplicates(["id"])
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
     return rows.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 

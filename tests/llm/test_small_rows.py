@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadcube.llm import (
+    blocks,
     byte_pairs,
     contamination,
     language,
@@ -220,6 +221,17 @@ def test_digit_permutation_is_one_to_one(spark):
     assert len(set(fresh)) == 1000 and all(len(f) == 3 for f in fresh)
 
 
+def test_labelled_sample_is_chosen_within_partitions(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3).cast("int").alias("good"))
+    sample = blocks.labelled_sample(docs, labels, "doc_id", "text", "good", 20)
+    hashed = labels.select("doc_id", "good", F.xxhash64("doc_id").alias("hash")).collect()
+    want = {r.doc_id for label in (0, 1) for r in sorted((r for r in hashed if r.good == label), key=lambda r: r.hash)[:20]}
+    assert {r.id for r in sample.collect()} == want and sample.count() == 40
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") >= 2 and "Window" not in plan
+
+
 def test_classifiers_on_held_out_texts(spark, odd):
     bad = lambda i: words(30) + f" zork{draw.choice(WORDS)} " + words(30)
     junk = lambda i: "!! ".join(words(40).upper().split())
