@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.llm import byte_pairs, contamination, language, line_dedup, pseudonyms, quality_model, quality_rules, sharding, shingle_join, toxicity
+from loadcube.llm import byte_pairs, chat_format, contamination, language, line_dedup, pseudonyms, quality_model, quality_rules, sharding, shingle_join, toxicity
 from loadcube.llm.blocks import fold
 from loadcube.runtime import run_dir
 from loadcube.sources.files import write_parquet
@@ -132,3 +132,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "labels")
     net = toxicity.learn_toxicity(docs, labels.where(fold("doc_id", 5) != 0), "doc_id", "text", "toxic")
     return scored(toxicity.score_toxicity(docs, "text", net), 0.5)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every formatted conversation, read back from its text and loss mask."""
+    found = chat_format.format_conversations(conversations, "conv_id", "turn", "role", "text")
+    learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: chat_format.unescape(s["text"]))
+    read = found.select("conv_id", chat_format.joined(F.col("segments")).alias("formatted"), F.array_join(learned, "").alias("learned"))
+    line = F.lit("\n")
+    read = read.withColumn("turns", chat_format.parse(F.col("formatted")))
+    listed = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], line, t["text"], line)), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(listed.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
