@@ -59,13 +59,15 @@ def annotate(df: DataFrame, text: str, found: T.StructType, start: Callable[[],
     return packed.mapInArrow(run, T.StructType([packed.schema["doc"], T.StructField("found", found)]))
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.StructArray, pa.StringArray]]:
-    """Cut batches of a struct column ``doc`` into blocks; a null text counts as empty."""
+def text_blocks(
+    batches: Iterator[pa.RecordBatch], text: str, size: int = BLOCK_BYTES
+) -> Iterator[tuple[pa.StructArray, pa.StringArray]]:
+    """Cut batches of a struct column ``doc`` into blocks of about ``size`` bytes; a null text counts as empty."""
     for batch in batches:
         docs = batch.column(0)
         texts = pc.fill_null(pc.struct_field(docs, text).cast(pa.string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-        starts = np.unique(ends // BLOCK_BYTES, return_index=True)[1]
+        starts = np.unique(ends // size, return_index=True)[1]
         for a, b in zip(starts, [*starts[1:], len(texts)], strict=True):
             yield docs.slice(a, b - a), texts.slice(a, b - a)
 

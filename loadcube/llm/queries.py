@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcube.llm import byte_pairs, chat_format, contamination, language, line_dedup, pseudonyms, quality_model, quality_rules, sharding, shingle_join, toxicity
+from loadcube.llm import byte_pairs, chat_format, contamination, language, line_dedup, pseudonyms, quality_model, quality_rules, sharding, shingle_join, text_search, token_alignment, toxicity
 from loadcube.llm.blocks import fold
 from loadcube.runtime import run_dir
 from loadcube.sources.files import write_parquet
@@ -150,3 +150,16 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs = table(spark, data_dir, "documents")
+    return text_search.rank_documents(docs, "doc_id", "text", table(spark, data_dir, "benchmark"), "item_id", "text")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    piece_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align(docs, "text", rank_file(), piece_file).select("doc.doc_id", "found.*")
