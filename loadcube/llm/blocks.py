@@ -139,6 +139,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
 
 # Size of a ``Filter``; beyond about as many values it lets all others pass too.
 FILTER_BITS = 1 << 27
+CHUNK_BITS = 1 << 15
 
 
 class Filter:
@@ -149,12 +150,48 @@ class Filter:
 
     def __init__(self, values: DataFrame, column: str):
         slot = F.pmod(F.col(column), F.lit(FILTER_BITS)) + 1
-        chunks = values.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("chunk"))
-        bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-        for part in chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect():
-            bits[part.chunk - 1] = np.frombuffer(part.bits, np.uint8)
+        chunks = values.select(slot.alias("slot")).groupBy((F.bitmap_bucket_number("slot") - 1).alias("chunk"))
+        self.fill(chunks.agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+
+    @classmethod
+    def repeated(cls, rows: DataFrame, column: str) -> Filter:
+        """A filter for the integers that stand in more than one array of the column.
+
+        Each task sends every integer once, packed with others of its chunk, or twice if it
+        repeats there, so that a frequent one costs no more than the number of tasks.
+        """
+        parts = 1 + (size_bound(rows) >> 36)
+
+        def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [], 0
+            for batch in batches:
+                held.append(batch.column(0).flatten().to_numpy())
+                size += len(held[-1])
+                if size > 1 << 22:
+                    yield packed_values(np.concatenate(held), parts)
+                    held, size = [], 0
+            if size:
+                yield packed_values(np.concatenate(held), parts)
+
+        def find(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = [np.frombuffer(v, np.int64) for batch in batches for v in batch.column("held").to_pylist()]
+            values, times = np.unique(np.concatenate(held), return_counts=True)
+            bits = np.zeros(CHUNK_BITS, bool)
+            bits[values[times > 1] % CHUNK_BITS] = True
+            yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["chunk", "bits"])
+
+        sent = rows.select(column).mapInArrow(spread, "chunk long, part long, held binary")
+        found = sent.groupBy("chunk", "part").applyInArrow(find, "chunk long, bits binary")
+        self = cls.__new__(cls)
+        self.fill(found.groupBy("chunk").agg(F.bitmap_or_agg("bits").alias("bits")))
+        return self
+
+    def fill(self, chunks: DataFrame) -> None:
+        bits = np.zeros((FILTER_BITS // CHUNK_BITS, CHUNK_BITS // 8), np.uint8)
+        for part in chunks.collect():
+            bits[part.chunk] = np.frombuffer(part.bits, np.uint8)
         # Every executor keeps a copy on disk, which is small once compressed.
-        self.packed = values.sparkSession.sparkContext.broadcast(pa.compress(bits.tobytes(), "zstd", asbytes=True))
+        self.packed = chunks.sparkSession.sparkContext.broadcast(pa.compress(bits.tobytes(), "zstd", asbytes=True))
 
     @cached_property
     def bits(self) -> np.ndarray:
@@ -172,3 +209,20 @@ class Filter:
                 yield batch.filter(pa.array(self.holds(batch.column(column).to_numpy())))
 
         return df.mapInArrow(run, df.schema)
+
+
+def size_bound(df: DataFrame) -> int:
+    """The planner's bound for the size of ``df`` in bytes; no job runs."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def packed_values(values: np.ndarray, parts: int) -> pa.RecordBatch:
+    """The distinct values, those that repeat twice, packed by their filter's chunk and one of ``parts``."""
+    values, times = np.unique(values, return_counts=True)
+    values = np.concatenate([values, values[times > 1]])
+    group = values % FILTER_BITS // CHUNK_BITS * parts + values // FILTER_BITS % parts
+    order = np.argsort(group, kind="stable")
+    group, first = np.unique(group[order], return_index=True)
+    offsets = np.append(first, len(values)).astype(np.int32) * 8
+    held = pa.BinaryArray.from_buffers(pa.binary(), len(group), [None, pa.py_buffer(offsets), pa.py_buffer(values[order])])
+    return pa.RecordBatch.from_arrays([pa.array(group // parts), pa.array(group % parts), held], ["chunk", "part", "held"])

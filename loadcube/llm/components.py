@@ -29,8 +29,8 @@ SKETCH = 4
 def unlike_bits(a: str, b: str) -> Column:
     """How many bits differ between the sketches ``s0``, ``s1``... of two rows.
 
-    In a sketch each member of a set marks or flips one bit, so that two sets have at least
-    as many members that only one of them holds.
+    Where each member of a set flips one bit, two sets have at least as many members that only
+    one of them holds.
     """
     return sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH)), F.lit(0))
 
@@ -46,7 +46,8 @@ def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Call
     """
     ensure_checkpoint_dir(rows.sparkSession)
     placed_keys = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
-    rows = between_components(rows.withColumn("keys", placed_keys).withColumn("component", F.col("id")))
+    shared = Filter.repeated(rows, "keys")
+    rows = trimmed(rows.withColumn("keys", placed_keys).withColumn("component", F.col("id")), shared)
     linked = None
 
     def link(pairs: DataFrame) -> DataFrame:
@@ -95,7 +96,12 @@ def between_components(rows: DataFrame) -> DataFrame:
     """``rows`` with only those keys that rows of different components share; rows without any go."""
     keys = rows.select(F.explode("keys.key").alias("key"), "component").groupBy("key")
     mixed = keys.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    wanted, at = Filter(mixed, "key"), rows.columns.index("keys")
+    return trimmed(rows, Filter(mixed, "key"))
+
+
+def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
+    """The distinct ``rows`` with only the wanted keys; rows without any go."""
+    at = rows.columns.index("keys")
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

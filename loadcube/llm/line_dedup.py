@@ -7,6 +7,7 @@ similar lines the first stays.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ from loadcube.runtime import run_dir
 SHINGLE = 5
 # Lines with a similarity of 0.8 share at least one of 14 bands of 5 values in 99.6 % of cases, those with 0.3 in 3 %.
 BANDS, ROWS = 14, 5
+# Lines of more shingles are signed by the least hashes of bins, which takes one pass over them.
+LONG = 400
+FACTOR = np.uint32(0x9E3779B1)
+BINS = 64 * SKETCH
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -32,30 +37,75 @@ def line_hashes(text: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(line.encode()) | 1 if line.strip() else 0 for line in text.split("\n")]
 
 
-def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of the texts a row of band hashes, the number of its shingles and a row of its sketch."""
-    points = np.frombuffer("\n".join(texts).encode("utf-32-le"), np.uint32)
-    breaks = np.flatnonzero(points == 10)
-    starts, ends = np.append(0, breaks + 1), np.append(breaks, len(points))
-    n = len(points) + 1
-    left = np.repeat(ends, ends - starts + 1) - np.arange(n)
-    padded = np.append(points, np.zeros(SHINGLE, np.uint32)).astype(np.uint64)
-    hashes = np.zeros(n, np.uint64)
+def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line of the texts a row of band hashes and which of them it has, the number of its shingles, and a sketch."""
+    points = np.frombuffer(("\n".join(texts) + "\n" + "\0" * SHINGLE).encode("utf-32-le"), np.uint32)
+    n = len(points) - SHINGLE
+    ends = np.flatnonzero(points[:n] == 10)
+    starts = np.append(0, ends[:-1] + 1)
+    hashes = np.zeros(n, np.uint32)
     for i in range(SHINGLE):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(left > i, padded[i : n + i], np.uint64(0))
+        hashes *= FACTOR
+        hashes += points[i : n + i]
     # A line shorter than a shingle is one shingle.
-    keep = left >= SHINGLE
+    keep = np.ones(n, bool)
+    for i in range(SHINGLE):
+        keep[np.maximum(ends - i, 0)] = False
     keep[starts] = True
-    short = (mix(hashes[keep]) >> np.uint64(32)).astype(np.uint32)
+    brief = np.flatnonzero(ends - starts < SHINGLE)
+    hashes[starts[brief]] = 0
+    for i in range(SHINGLE):
+        inside = ends[brief] - starts[brief] > i
+        hashes[starts[brief]] = hashes[starts[brief]] * FACTOR + np.where(inside, points[starts[brief] + i], 0).astype(np.uint32)
+    hashes = hashes[keep]
+    hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x846CA68B)
+    hashes ^= hashes >> np.uint32(16)
     first = (np.cumsum(keep) - 1)[starts]
-    bands = np.zeros((len(starts), BANDS), np.uint64)
-    for i, multiplier in enumerate(MULTIPLIERS):
-        least = np.minimum.reduceat(short * multiplier, first)
-        bands[:, i // ROWS] = mix(bands[:, i // ROWS] * np.uint64(31) + least)
-    word, bit = (short >> np.uint32(6)) % np.uint32(SKETCH), np.uint64(1) << (short % np.uint32(64)).astype(np.uint64)
-    marks = [np.bitwise_or.reduceat(np.where(word == i, bit, np.uint64(0)), first).view(np.int64) for i in range(SKETCH)]
-    keys = (bands >> np.uint64(4)).astype(np.int64) * BANDS + np.arange(BANDS)
-    return keys, np.diff(np.append(first, len(short))), np.stack(marks, axis=1)
+    sizes = np.diff(np.append(first, len(hashes)))
+
+    # Each line has the bands of its kind; lines near the border have both, so that similar ones share a kind.
+    short, long_ = np.flatnonzero(sizes <= LONG / 0.8 + 1), np.flatnonzero(sizes > LONG)
+    bands = np.zeros((len(starts), 2, BANDS), np.uint64)
+    part = hashes[np.repeat(sizes <= LONG / 0.8 + 1, sizes)]
+    begin = np.cumsum(sizes[short]) - sizes[short]
+    for i, multiplier in enumerate(MULTIPLIERS if len(short) else []):
+        least = np.minimum.reduceat(part * multiplier, begin)
+        bands[short, 0, i // ROWS] = mix(bands[short, 0, i // ROWS] * np.uint64(31) + least)
+    least = bin_minima(hashes, sizes)
+    values = least[:, : 3 * BANDS * ROWS].reshape(len(long_), BANDS, ROWS, 3).min(axis=3).astype(np.uint64)
+    for i in range(ROWS):
+        bands[long_, 1] = mix(bands[long_, 1] * np.uint64(31) + values[:, :, i])
+    keys = (bands >> np.uint64(5)).astype(np.int64).reshape(len(starts), -1) * 2 * BANDS + np.arange(2 * BANDS)
+    has = np.zeros((len(starts), 2, BANDS), bool)
+    has[short, 0], has[long_, 1] = True, True
+    return keys, has.reshape(keys.shape), sizes, sketches(hashes, sizes, least)
+
+
+def bin_minima(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each long line the least hash in each of ``BINS`` bins."""
+    rows = np.flatnonzero(sizes > LONG)
+    part = hashes[np.repeat(sizes > LONG, sizes)]
+    least = np.full(len(rows) * BINS, 2**32 - 1, np.uint32)
+    np.minimum.at(least, np.repeat(np.arange(len(rows)) * BINS, sizes[rows]) + part % np.uint32(BINS), part // np.uint32(BINS))
+    return least.reshape(len(rows), BINS)
+
+
+def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """A sketch for each line, whose shingles' hashes stand in a row.
+
+    Each shingle of a short line flips a bit. In a long line the ``least`` hash of each bin
+    gives a bit, so that lines of similarity s differ in (1 - s) / 2 of them.
+    """
+    short = sizes <= LONG
+    part = hashes[np.repeat(short, sizes)]
+    first = np.cumsum(sizes[short]) - sizes[short]
+    word, bit = part // np.uint32(64) % np.uint32(SKETCH), np.uint64(1) << (part % np.uint32(64)).astype(np.uint64)
+    marks = np.zeros((len(sizes), SKETCH), np.uint64)
+    for i in range(SKETCH if len(first) else 0):
+        marks[short, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first)
+    odd = (mix(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(bool)
+    marks[~short] = np.packbits(odd, axis=1).view(np.uint64)
+    return marks.view(np.int64)
 
 
 def jaccard(one: str, two: str) -> float:
@@ -86,9 +136,16 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
 
     def may_link(a: str, b: str) -> Column:
-        """The sketches differ in no more bits than lines of the similarity can."""
-        most = (1 - similarity) * (F.col(f"{a}.size") + F.col(f"{b}.size")) + 1e-6
-        return unlike_bits(a, b) * (1 + similarity) <= most
+        """Sizes are close enough, and the sketches differ in no more bits than lines of the similarity do.
+
+        For long lines that is the expected number and 4.5 standard deviations more.
+        """
+        one, two, unlike = F.col(f"{a}.size"), F.col(f"{b}.size"), unlike_bits(a, b)
+        short = (one <= LONG) & (two <= LONG) & (unlike * (1 + similarity) > (1 - similarity) * (one + two) + 1e-6)
+        expected = (1 - similarity) / 2
+        most = BINS * expected + 4.5 * math.sqrt(BINS * expected * (1 - expected))
+        long_ = (one > LONG) & (two > LONG) & (unlike > most)
+        return (F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6) & ~short & ~long_
 
     signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
     groups = connect(signed, may_link, check)
@@ -124,8 +181,8 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
             full = line > 0
             of = pa.array(np.repeat(np.arange(len(texts)), counts)[full])
             place = (np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts))[full].astype(np.int32)
-            bands, sizes, marks = (part[full] for part in sign(texts))
-            lists = pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())
+            keys, has, sizes, marks = (part[full] for part in sign(texts))
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(has.sum(axis=1))).astype(np.int32), keys[has])
             columns = [pc.struct_field(rows, name).take(of) for name in ("id", "row")]
             columns += [pa.array(place), pa.array(line[full].view(np.int64)), lists, pa.array(sizes), *map(pa.array, marks.T)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "line", "bands", "size", *sketch])

@@ -9,10 +9,13 @@ the counts are summed per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +24,10 @@ from loadcube.llm.components import SKETCH, connect, unlike_bits
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Shingles are counted in this many cells; a cell's count is an upper bound for its shingles.
-CELLS = 1 << 20
-CHUNK = 1 << 14
+CELLS = 1 << 24
+CHUNK = 1 << 18
+# Pairs are compared by sketches of this many bits before their sets are.
+WIDE = 1024
 FRAGMENTS = 4
 
 
@@ -43,39 +48,47 @@ def shingle_hashes(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.nd
     return mix(total[first]), np.concatenate([[0], np.cumsum(counts)])
 
 
-def count_cells(packed: DataFrame, text: str, words: int) -> np.ndarray:
-    """The number of shingles of all documents in each cell."""
+def count_cells(packed: DataFrame, text: str, words: int) -> Order:
+    """The order of shingles by the number of all documents' shingles in each cell."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(CELLS, np.int64)
+        cells = np.zeros(CELLS, np.uint32)
         for _, texts in text_blocks(batches, text):
-            cells += np.bincount((shingle_hashes(texts, words)[0] % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        chunks = cells.astype(np.uint32).reshape(-1, CHUNK)
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks))), pa.array([c.tobytes() for c in chunks])], ["chunk", "n"])
+            np.add.at(cells, (shingle_hashes(texts, words)[0] % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
+        # Most cells of a task are empty, so that they take little space once compressed.
+        chunks = [pa.compress(c.tobytes(), "zstd", asbytes=True) for c in cells.reshape(-1, CHUNK)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(chunks))), pa.array(chunks)], ["chunk", "n"])
 
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CHUNK, np.int64)
         for part in parts:
             for n in part.column("n").to_pylist():
-                total += np.frombuffer(n, np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()])], ["chunk", "n"])
-
-    chunks = packed.mapInArrow(count, "chunk long, n binary").groupBy("chunk").applyInArrow(add, "chunk long, n binary")
-    cells = np.zeros((CELLS // CHUNK, CHUNK), np.int64)
+                total += np.frombuffer(pa.decompress(n, 4 * CHUNK, "zstd"), np.uint32)
+        level = np.ceil(np.log2(np.maximum(total, 1))).astype(np.uint8)
+        mass = np.bincount(level, total, minlength=64)
+        columns = [pa.array([key[0].as_py()]), pa.array([pa.compress(level.tobytes(), "zstd", asbytes=True)]), pa.array([mass.tolist()])]
+        yield pa.RecordBatch.from_arrays(columns, ["chunk", "level", "mass"])
+
+    chunks = packed.mapInArrow(count, "chunk long, n binary").groupBy("chunk").applyInArrow(add, "chunk long, level binary, mass array<double>")
+    level, mass = np.zeros((CELLS // CHUNK, CHUNK), np.uint8), np.zeros(64)
     for row in chunks.collect():
-        cells[row.chunk] = np.frombuffer(row.n, np.int64)
-    return cells.ravel()
+        level[row.chunk] = np.frombuffer(pa.decompress(row.level, CHUNK, "zstd"), np.uint8)
+        mass += row.mass
+    return Order(packed.sparkSession.sparkContext.broadcast(pa.compress(level.tobytes(), "zstd", asbytes=True)), np.cumsum(mass))
 
 
 class Order:
     """The global order of shingles: by the logarithm of their cell's count, then by hash."""
 
-    def __init__(self, cells: np.ndarray):
-        self.level = np.ceil(np.log2(np.maximum(cells, 1))).astype(np.uint64)
-        self.mass = np.cumsum(np.bincount(self.level.astype(np.int64), cells, minlength=64))
+    def __init__(self, packed: Broadcast, mass: np.ndarray):
+        self.packed, self.mass = packed, mass
+
+    @cached_property
+    def level(self) -> np.ndarray:
+        return np.frombuffer(pa.decompress(self.packed.value, CELLS, "zstd"), np.uint8)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
-        level = self.level[(hashes % np.uint64(CELLS)).astype(np.int64)]
+        level = self.level[(hashes % np.uint64(CELLS)).astype(np.int64)].astype(np.uint64)
         return ((level << np.uint64(57)) | (hashes >> np.uint64(7))).astype(np.int64)
 
     def fragments(self, places: np.ndarray) -> np.ndarray:
@@ -96,7 +109,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
     """
     ensure_checkpoint_dir(docs.sparkSession)
     packed = pack(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
-    order = Order(count_cells(packed, "text", words))
+    order = count_cells(packed, "text", words)
 
     def sets(texts: pa.StringArray) -> Iterator[np.ndarray]:
         hashes, ends = shingle_hashes(texts, words)
@@ -106,24 +119,25 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, "text"):
-            sizes, prints, prefixes, odd = [], [], [], []
+            sizes, prints, prefixes, odd, wide = [], [], [], [], []
             for places in sets(texts):
                 n = len(places)
                 sizes.append(n)
                 mixed = mix(places.astype(np.uint64))
                 prints.append(int(mixed.sum(dtype=np.uint64).astype(np.int64)))
                 odd.append(np.bincount((mixed % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2 == 1)
+                wide.append(np.packbits(np.bincount((mixed % np.uint64(WIDE)).astype(np.int64), minlength=WIDE) % 2 == 1).tobytes())
                 prefixes.append(places[: n - -(-percent * n // 100) + 1] if n else places)
             lists = pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32), np.concatenate(prefixes)
             )
             columns = [pc.struct_field(rows, "id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), lists]
             columns += [pa.array(s) for s in np.packbits(odd, axis=1).view(np.int64).T]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "size", "print", "prefix", *sketch])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(wide, pa.binary())], ["id", "size", "print", "prefix", *sketch, "wide"])
 
     sketch = [f"s{i}" for i in range(SKETCH)]
     id_type = docs.schema[doc_id].dataType.simpleString()
-    rows = saved(packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>, " + ", ".join(f"{s} long" for s in sketch)))
+    rows = saved(packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>, " + ", ".join(f"{s} long" for s in sketch) + ", wide binary"))
 
     # One document stands for all with the same set.
     full = rows.where("size > 0 and id is not null")
@@ -137,8 +151,15 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         near = unlike_bits(a, b) * (100 + percent) <= (100 - percent) * (one + two)
         return (shared * (100 + percent) >= percent * (one + two)) & near
 
+    def near(a: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
+        """Could sets of these wide sketches and ``n`` members in all reach the similarity?"""
+        bits = [np.frombuffer(b"".join(s), np.uint64).reshape(-1, WIDE // 64) for s in (a, b)]
+        return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1) * (100 + percent) <= (100 - percent) * n.to_numpy())
+
     def check(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs)
+        one, two = (full.select(F.col("id").alias(c), F.col("size").alias(f"n_{c}"), F.col("wide").alias(f"wide_{c}")) for c in "ab")
+        pairs = pairs.join(one, "a").join(two, "b").where(F.pandas_udf(near, "boolean")("wide_a", "wide_b", F.col("n_a") + F.col("n_b")))
+        pairs = saved(pairs.select("a", "b").distinct())
         needed = Filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
         def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

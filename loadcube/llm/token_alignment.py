@@ -28,7 +28,7 @@ from loadcube.llm.contamination import ragged
 from loadcube.runtime import checked_broadcast
 
 # A block holds at most this much text and this many documents, whose places take 16 bits.
-BLOCK_BYTES, BLOCK_DOCS = 8 << 20, 1 << 16
+BLOCK_BYTES, BLOCK_DOCS = 4 << 20, 1 << 16
 # Both tokenizers cut here: one blank between characters that are no white space.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
