@@ -167,7 +167,7 @@ class Filter:
             for batch in batches:
                 held.append(batch.column(0).flatten().to_numpy())
                 size += len(held[-1])
-                if size > 1 << 22:
+                if size > 1 << 20:
                     yield packed_values(np.concatenate(held), parts)
                     held, size = [], 0
             if size:

@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, saved, split_words, text_blocks
 from loadcube.llm.components import SKETCH, connect, unlike_bits
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Shingles are counted in this many cells; a cell's count is an upper bound for its shingles.
-CELLS = 1 << 24
+CELLS = 1 << 23
 CHUNK = 1 << 18
 # Pairs are compared by sketches of this many bits before their sets are.
 WIDE = 1024
@@ -107,6 +108,16 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
     once. Rows with the same id are one document if their texts are equal; with different
     texts they count as linked. A null id cannot be linked and is its own component.
     """
+    if not isinstance(docs.schema[doc_id].dataType, T.IntegralType):
+        # Other ids are linked by a hash, and each component takes the smallest id of its members.
+        keyed = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("key"), F.col(text).alias("text")).where("id is not null")
+        found = saved(link_similar(keyed, "key", "text", words, percent))
+        ids = keyed.select("id", "key").distinct().join(found.select("key", "component_id").distinct(), "key")
+        first = ids.groupBy("component_id").agg(F.min("id").alias("first"))
+        out = found.join(ids.select("key", "id"), "key").join(first, "component_id").select("id", "n_shingles", F.col("first").alias("component_id"))
+        alone = docs.where(F.col(doc_id).isNull()).select(F.col(doc_id).alias("key"), F.lit(None).cast("long").alias("id"), F.col(text).alias("text"))
+        rest = link_similar(alone.select("id", "text"), "id", "text", words, percent).select(F.lit(None).cast(docs.schema[doc_id].dataType).alias("id"), "n_shingles")
+        return out.unionByName(rest.withColumn("component_id", F.col("id"))).withColumnRenamed("id", doc_id)
     ensure_checkpoint_dir(docs.sparkSession)
     packed = pack(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")))
     order = count_cells(packed, "text", words)
