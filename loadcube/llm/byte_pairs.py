@@ -7,6 +7,7 @@ each round every row merges its leftmost pair of lowest rank and closes the gap.
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,9 @@ from loadcube.llm.blocks import annotate
 
 # The split pattern that belongs to the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NONE = np.iinfo(np.int32).max
+NONE = int(np.iinfo(np.int32).max)
+# Pieces of more bytes are merged one by one, since a matrix takes a round for each merge.
+LONG = 1000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -74,6 +77,17 @@ class PairTable:
         return flat.reshape(out.shape)
 
 
+    def rank(self, left: int, right: int) -> int:
+        """``merged`` for one pair."""
+        key = left << 32 | right
+        slot = (key * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> (64 - self.bits)
+        while (held := int(self.keys[slot])) != key:
+            if held == -1:
+                return NONE
+            slot = (slot + 1) % len(self.keys)
+        return int(self.ids[slot])
+
+
 class Encoder:
     def __init__(self, tokens: list[bytes]):
         self.pairs = PairTable(tokens)
@@ -111,6 +125,29 @@ class Encoder:
         lengths[at] = 1
         return out, lengths
 
+    def merge_long(self, piece: np.ndarray) -> list[int]:
+        """Merge one long piece; a heap gives its leftmost pair of lowest rank without looking at all pairs."""
+        ids, n = piece.tolist(), len(piece)
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        ranks = self.pairs.merged(piece[:-1], piece[1:])
+        heap = [(rank, i, ids[i], ids[i + 1]) for i, rank in enumerate(ranks.tolist()) if rank < NONE]
+        heapq.heapify(heap)
+        while heap:
+            rank, i, left, right = heapq.heappop(heap)
+            j = after[i]
+            # Pairs of which a side has merged since are out of date.
+            if ids[i] != left or j >= n or ids[j] != right:
+                continue
+            ids[i], ids[j], after[i] = rank, -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < n:
+                    rank = self.pairs.rank(ids[a], ids[b])
+                    if rank < NONE:
+                        heapq.heappush(heap, (rank, a, ids[a], ids[b]))
+        return [i for i in ids if i >= 0]
+
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and where each text's ids start and the last end."""
         found = [self.split.findall(text) for text in texts.to_pylist()]
@@ -126,6 +163,12 @@ class Encoder:
         pool, counts = np.empty(len(data), np.int32), np.empty(len(sizes), np.int64)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
+            if size > LONG:
+                for row in rows:
+                    spots = slice(starts[row], starts[row] + size)
+                    ids = self.merge_long(self.bytes[data[spots]])
+                    pool[starts[row] : starts[row] + len(ids)], counts[row] = ids, len(ids)
+                continue
             step = max(1, (1 << 20) // int(size))
             for part in (rows[i : i + step] for i in range(0, len(rows), step)):
                 spots = starts[part][:, None] + np.arange(size)

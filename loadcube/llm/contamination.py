@@ -49,6 +49,7 @@ class Windows:
         words_of = numbers[starts[:, None] + np.arange(window)]
         words_of[np.arange(window) >= sizes[item][:, None]] = 0
         self.words, of = np.unique(words_of.reshape(-1, window), axis=0, return_inverse=True)
+        self.words = self.words.astype(np.int32)
         self.length = (self.words > 0).sum(axis=1)
         # The items of each window, for equal windows of several items.
         owner = np.unique(np.column_stack([of.ravel(), item]), axis=0)
@@ -58,13 +59,13 @@ class Windows:
         # Windows shorter than a shingle are one shingle with blanks at its end.
         self.usable = np.arange(grams.shape[1]) <= np.maximum(self.length - SHINGLE, 0)[:, None]
         self.shingles = np.unique(grams[self.usable])
-        self.grams = np.searchsorted(self.shingles, np.where(self.usable, grams, 0))
+        self.grams = np.searchsorted(self.shingles, np.where(self.usable, grams, 0)).astype(np.int32)
         self.sizes = [n for n in range(1, SHINGLE + 1) if (np.minimum(self.length, SHINGLE) == n).any()]
 
     def code(self, words: np.ndarray) -> np.ndarray:
         code = np.zeros(len(words), np.int64)
         for i in range(SHINGLE):
-            code = code * (len(self.vocabulary) + 1) + (words[:, i] if i < words.shape[1] else 0)
+            code = code * (len(self.vocabulary) + 1) + (words[:, i].astype(np.int64) if i < words.shape[1] else 0)
         return code
 
     def read(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,6 +94,8 @@ class Windows:
         self.shift = rare[self.listed]
         self.listings = np.bincount(prefix, minlength=len(self.shingles))
         self.first = np.cumsum(self.listings) - self.listings
+        # Tasks search with what was chosen, not with all shingles.
+        del self.grams, self.usable
 
     def search(self, texts: pa.StringArray, before: pa.StructArray | None) -> pa.StructArray:
         numbers, ends = self.read(texts)

@@ -131,8 +131,18 @@ def pseudonym(key: str, value: Column) -> Column:
         return using(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date")), replace)
 
     def social(v: Column) -> Column:
+        # Numbers are permuted among the valid ones: areas 001 to 899 but 666, groups from 01, serials from 0001.
         valid = ~v.rlike("^(000|666|9)|-00-|-0000$")
-        return F.when(valid, refill(v, permute_digits(key, "social", digits_of(v)))).otherwise(v)
+        area, group, serial = (F.substring(digits_of(v), at, n).cast("long") for at, n in ((1, 3), (4, 2), (6, 4)))
+        high = (area - 1 - (area > 666).cast("long")) * 99 + group - 1
+        pair = permute(key, "social", high, serial - 1, F.lit(898 * 99).cast("long"), F.lit(9999).cast("long"))
+
+        def number(s: Column) -> Column:
+            place = F.floor(s.x / 99)
+            parts = ((place + 1 + (place >= 665).cast("long"), 3), (s.x % 99 + 1, 2), (s.y + 1, 4))
+            return refill(v, F.concat(*[F.lpad(part.cast("string"), n, "0") for part, n in parts]))
+
+        return F.when(valid, using(pair, number)).otherwise(v)
 
     def phone(v: Column) -> Column:
         def replace(digits: Column) -> Column:

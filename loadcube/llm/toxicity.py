@@ -171,6 +171,8 @@ def fit(texts: pa.StringArray, label: np.ndarray, epochs: int = 12) -> Network:
         inputs.append(Network(odds).inputs(distinct))
     inputs = np.concatenate(inputs)
     windows, text = cut(ends, numbers)
+    if not len(windows):
+        return None
     windows = np.where(windows > 0, windows + half[text][:, None] * (len(distinct) + 1), 0)
     suspect = np.maximum(inputs, 0).sum(axis=1)[windows].max(axis=1) + 1e-3 * draw.random(len(windows))
     worst = np.lexsort((-suspect, text))
@@ -202,7 +204,7 @@ def fit(texts: pa.StringArray, label: np.ndarray, epochs: int = 12) -> Network:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str, most: int = 1500) -> Network | None:
-    """Train on at most ``most`` documents of each label; ``None`` if a label has no documents."""
+    """Train on at most ``most`` documents of each label; ``None`` if a label has no documents or no text has a word."""
     table = labelled_sample(docs, labels, doc_id, text, label, most).select("text", "label").toArrow()
     label_of = table["label"].to_numpy()
     texts = table["text"].combine_chunks()
