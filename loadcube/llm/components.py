@@ -26,23 +26,29 @@ LEADERS = 8
 SKETCH = 4
 
 
-def unlike_bits(a: str, b: str) -> Column:
+def unlike_bits(a: str, b: str, name: str = "s", words: int = SKETCH) -> Column:
     """How many bits differ between the sketches ``s0``, ``s1``... of two rows.
 
     Where each member of a set flips one bit, two sets have at least as many members that only
     one of them holds.
     """
-    return sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH)), F.lit(0))
+    return sum((F.bit_count(F.col(f"{a}.{name}{i}").bitwiseXOR(F.col(f"{b}.{name}{i}"))) for i in range(words)), F.lit(0))
 
 
-def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connect(
+    rows: DataFrame,
+    may_link: Callable[[str, str], Column],
+    check: Callable[[DataFrame], DataFrame],
+    refine: Callable[[DataFrame], tuple[DataFrame, Column]] | None = None,
+) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
     ``rows`` has an integer ``id``, an array ``keys`` of integers, the ``size`` of a set, its
     sketch ``s0``, ``s1``... and further columns, and may hold equal rows; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
     two rows in the columns ``a`` and ``b``, with the key's ``place`` in each, and true for
     all links under at least one shared key. ``check`` keeps the true links of a table of
-    pairs ``a``, ``b``.
+    pairs ``a``, ``b``. ``refine`` may add columns to the rows left at the end, and gives a
+    sharper condition on ``one`` and ``two`` to use instead.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     placed_keys = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
@@ -62,8 +68,11 @@ def connect(rows: DataFrame, may_link: Callable[[str, str], Column], check: Call
         if rows.isEmpty():
             return linked
 
+    near = may_link("one", "two")
+    if refine is not None:
+        rows, near = refine(rows)
     one, two = (by_key(rows).withColumnRenamed("row", name) for name in ("one", "two"))
-    rest = one.join(two, "key").where((F.col("one.component") < F.col("two.component")) & may_link("one", "two"))
+    rest = one.join(two, "key").where((F.col("one.component") < F.col("two.component")) & near)
     return link(rest.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ BANDS, ROWS = 14, 5
 LONG = 400
 FACTOR = np.uint32(0x9E3779B1)
 BINS = 64 * SKETCH
+# Wider ones would make the join's condition too long for the JVM to compile.
+WIDE = 16
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -37,8 +40,8 @@ def line_hashes(text: str) -> list[int]:
     return [xxhash.xxh3_64_intdigest(line.encode()) | 1 if line.strip() else 0 for line in text.split("\n")]
 
 
-def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of the texts a row of band hashes and which of them it has, the number of its shingles, and a sketch."""
+def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit hashes of all lines' shingles in a row, repeats included, and each line's number of them."""
     points = np.frombuffer(("\n".join(texts) + "\n" + "\0" * SHINGLE).encode("utf-32-le"), np.uint32)
     n = len(points) - SHINGLE
     ends = np.flatnonzero(points[:n] == 10)
@@ -60,12 +63,15 @@ def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     hashes = hashes[keep]
     hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x846CA68B)
     hashes ^= hashes >> np.uint32(16)
-    first = (np.cumsum(keep) - 1)[starts]
-    sizes = np.diff(np.append(first, len(hashes)))
+    return hashes, np.diff(np.append((np.cumsum(keep) - 1)[starts], len(hashes)))
 
+
+def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each line of the texts a row of band hashes and which of them it has, the number of its shingles, and a sketch."""
+    hashes, sizes = shingle_hashes(texts)
     # Each line has the bands of its kind; lines near the border have both, so that similar ones share a kind.
     short, long_ = np.flatnonzero(sizes <= LONG / 0.8 + 1), np.flatnonzero(sizes > LONG)
-    bands = np.zeros((len(starts), 2, BANDS), np.uint64)
+    bands = np.zeros((len(sizes), 2, BANDS), np.uint64)
     part = hashes[np.repeat(sizes <= LONG / 0.8 + 1, sizes)]
     begin = np.cumsum(sizes[short]) - sizes[short]
     for i, multiplier in enumerate(MULTIPLIERS if len(short) else []):
@@ -75,8 +81,8 @@ def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     values = least[:, : 3 * BANDS * ROWS].reshape(len(long_), BANDS, ROWS, 3).min(axis=3).astype(np.uint64)
     for i in range(ROWS):
         bands[long_, 1] = mix(bands[long_, 1] * np.uint64(31) + values[:, :, i])
-    keys = (bands >> np.uint64(5)).astype(np.int64).reshape(len(starts), -1) * 2 * BANDS + np.arange(2 * BANDS)
-    has = np.zeros((len(starts), 2, BANDS), bool)
+    keys = (bands >> np.uint64(5)).astype(np.int64).reshape(len(sizes), -1) * 2 * BANDS + np.arange(2 * BANDS)
+    has = np.zeros((len(sizes), 2, BANDS), bool)
     has[short, 0], has[long_, 1] = True, True
     return keys, has.reshape(keys.shape), sizes, sketches(hashes, sizes, least)
 
@@ -97,20 +103,35 @@ def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> np.nda
     gives a bit, so that lines of similarity s differ in (1 - s) / 2 of them.
     """
     short = sizes <= LONG
-    part = hashes[np.repeat(short, sizes)]
-    first = np.cumsum(sizes[short]) - sizes[short]
-    word, bit = part // np.uint32(64) % np.uint32(SKETCH), np.uint64(1) << (part % np.uint32(64)).astype(np.uint64)
     marks = np.zeros((len(sizes), SKETCH), np.uint64)
-    for i in range(SKETCH if len(first) else 0):
-        marks[short, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first)
+    marks[short] = flipped_bits(hashes[np.repeat(short, sizes)], sizes[short], SKETCH)
     odd = (mix(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(bool)
     marks[~short] = np.packbits(odd, axis=1).view(np.uint64)
     return marks.view(np.int64)
 
 
+def flipped_bits(hashes: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
+    """For each line ``words`` 64-bit words, in which each of its shingles flips a bit."""
+    first = np.cumsum(sizes) - sizes
+    word, bit = hashes // np.uint32(64) % np.uint32(words), np.uint64(1) << (hashes % np.uint32(64)).astype(np.uint64)
+    out = np.zeros((len(sizes), words), np.uint64)
+    for i in range(words if len(sizes) else 0):
+        out[:, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first)
+    return out
+
+
+def shingles(line: str) -> frozenset[str]:
+    return frozenset(line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1)))
+
+
+# Lines of a large group are compared with many others; sets of very long lines aren't kept.
+kept_shingles = lru_cache(2048)(shingles)
+
+
 def jaccard(one: str, two: str) -> float:
-    a, b = ({t[i : i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (one, two))
-    return len(a & b) / len(a | b)
+    a, b = (kept_shingles(t) if len(t) < 2000 else shingles(t) for t in (one, two))
+    both = len(a & b)
+    return both / (len(a) + len(b) - both)
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: float = 0.8) -> DataFrame:
@@ -147,8 +168,24 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         long_ = (one > LONG) & (two > LONG) & (unlike > most)
         return (F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6) & ~short & ~long_
 
+    def refine(rows: DataFrame) -> tuple[DataFrame, Column]:
+        """Add sketches of ``WIDE`` words, which leave few pairs below the similarity."""
+        names = [f"w{i}" for i in range(WIDE)]
+
+        def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch):
+                    bits = flipped_bits(*shingle_hashes(batch.column("text").to_pylist()), WIDE).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([batch.column("line"), *map(pa.array, bits.T.copy())], ["id", *names])
+
+        held = line_texts(narrow, rows.select(F.col("id").alias("line")).distinct())
+        sketched = held.mapInArrow(widen, "id long, " + ", ".join(f"{name} long" for name in names))
+        most = (1 - similarity) * (F.col("one.size") + F.col("two.size")) + 1e-6
+        rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched, "id")
+        return saved(rows), unlike_bits("one", "two", "w", WIDE) * (1 + similarity) <= most
+
     signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
-    groups = connect(signed, may_link, check)
+    groups = connect(signed, may_link, check, refine)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
     repeated = places.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
