@@ -8,7 +8,7 @@ similar lines the first stays.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,16 +124,18 @@ def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1)))
 
 
-# Lines of a large group are compared with many others; sets of very long lines aren't kept.
-kept_shingles = lru_cache(2048)(shingles)
-
-
-def jaccard(one: str, two: str) -> float:
-    a, b = (kept_shingles(t) if len(t) < 2000 else shingles(t) for t in (one, two))
+def jaccard(one: str, two: str, sets: Callable[[str], frozenset[str]] = shingles) -> float:
+    a, b = sets(one), sets(two)
     both = len(a & b)
     return both / (len(a) + len(b) - both)
 
 
+def similarities(one: pd.Series, two: pd.Series) -> pd.Series:
+    # Lines of a large group are compared with many others; sets of very long lines aren't kept.
+    kept = lru_cache(2048)(shingles)
+    return pd.Series([jaccard(a, b, kept if max(len(a), len(b)) < 2000 else shingles) for a, b in zip(one, two, strict=True)], dtype=float)
+
+
 def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: float = 0.8) -> DataFrame:
     """Each row of ``docs`` as ``doc``, with ``found.text``, ``found.n_lines`` and ``found.n_removed``.
 
@@ -153,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         pairs = saved(pairs)
         held = line_texts(narrow, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
         one, two = (held.select(F.col("line").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
-        score = F.pandas_udf(lambda a, b: pd.Series(map(jaccard, a, b), dtype=float), "double")
+        score = F.pandas_udf(similarities, "double")
         return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
 
     def may_link(a: str, b: str) -> Column:
