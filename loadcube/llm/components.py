@@ -35,6 +35,17 @@ def unlike_bits(a: str, b: str, name: str = "s", words: int = SKETCH) -> Column:
     return sum((F.bit_count(F.col(f"{a}.{name}{i}").bitwiseXOR(F.col(f"{b}.{name}{i}"))) for i in range(words)), F.lit(0))
 
 
+def sharing(rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that share a key with a different one; the others go, and keys that no other row has.
+
+    ``rows`` has an array ``keys`` of integers, which become structs of ``key`` and its ``place``.
+    """
+    placed = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    # Copies share all their keys, so they are only told from different rows once each stands alone.
+    rows = saved(trimmed(rows.withColumn("keys", placed), Filter.repeated(rows, "keys")).distinct())
+    return saved(trimmed(rows, Filter.repeated(rows.select("keys.key"), "key")))
+
+
 def connect(
     rows: DataFrame,
     may_link: Callable[[str, str], Column],
@@ -43,37 +54,32 @@ def connect(
 ) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
-    ``rows`` has an integer ``id``, an array ``keys`` of integers, the ``size`` of a set, its
-    sketch ``s0``, ``s1``... and further columns, and may hold equal rows; rows can link only if they share a key. ``may_link(a, b)`` is a cheap necessary condition on
-    two rows in the columns ``a`` and ``b``, with the key's ``place`` in each, and true for
-    all links under at least one shared key. ``check`` keeps the true links of a table of
-    pairs ``a``, ``b``. ``refine`` may add columns to the rows left at the end, and gives a
-    sharper condition on ``one`` and ``two`` to use instead.
+    ``rows`` comes from ``sharing`` and has an integer ``id``, the ``size`` of a set, its sketch
+    ``s0``, ``s1``... and further columns; rows can link only if they share a key.
+    ``may_link(a, b)`` is a cheap necessary condition on two rows in the columns ``a`` and
+    ``b``, with the key's ``place`` in each, and true for all links under at least one shared
+    key. ``check`` keeps the true links of a table of pairs ``a``, ``b``. ``refine`` may add
+    columns to the rows left at the end, and gives a sharper condition on ``one`` and ``two``
+    to use instead.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    placed_keys = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
-    shared = Filter.repeated(rows, "keys")
-    rows = trimmed(rows.withColumn("keys", placed_keys).withColumn("component", F.col("id")), shared)
-    linked = None
-
-    def link(pairs: DataFrame) -> DataFrame:
-        """The components with the true links among ``pairs`` added."""
-        links = check(pairs).select("a", "b")
-        return components(saved(links if linked is None else links.unionByName(linked.toDF("a", "b"))))
-
+    rows, links = rows.withColumn("component", F.col("id")), None
     for turn in range(TURNS):
-        linked = link(led_pairs(rows, may_link, turn))
-        placed = rows.drop("component").join(linked, "id", "left")
+        found = saved(check(led_pairs(rows, may_link, turn)).select("a", "b"))
+        links = found if links is None else links.unionByName(found)
+        # Rows of one component may still have different labels here; they are then compared once more.
+        placed = rows.drop("component").join(components(links, rounds=2), "id", "left")
         rows = between_components(placed.withColumn("component", F.coalesce("component", "id")))
         if rows.isEmpty():
-            return linked
+            return components(links)
 
     near = may_link("one", "two")
     if refine is not None:
         rows, near = refine(rows)
     one, two = (by_key(rows).withColumnRenamed("row", name) for name in ("one", "two"))
     rest = one.join(two, "key").where((F.col("one.component") < F.col("two.component")) & near)
-    return link(rest.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
+    rest = rest.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
+    return components(links.unionByName(saved(check(rest).select("a", "b"))))
 
 
 def by_key(rows: DataFrame) -> DataFrame:
@@ -105,11 +111,11 @@ def between_components(rows: DataFrame) -> DataFrame:
     """``rows`` with only those keys that rows of different components share; rows without any go."""
     keys = rows.select(F.explode("keys.key").alias("key"), "component").groupBy("key")
     mixed = keys.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return trimmed(rows, Filter(mixed, "key"))
+    return saved(trimmed(rows, Filter(mixed, "key")))
 
 
 def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
-    """The distinct ``rows`` with only the wanted keys; rows without any go."""
+    """``rows`` with only the wanted keys; rows without any go."""
     at = rows.columns.index("keys")
 
     def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,16 +127,18 @@ def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
             kept = pa.ListArray.from_arrays(ends.astype(np.int32), flat.filter(pa.array(hit)))
             yield batch.set_column(at, "keys", kept).filter(pa.array(np.diff(ends) > 0))
 
-    return saved(rows.mapInArrow(trim, rows.schema).distinct())
+    return rows.mapInArrow(trim, rows.schema)
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """Distributed union-find over links ``a``, ``b``: every linked ``id`` with the smallest of its component.
 
     Each round joins every node's larger neighbours to its smallest one, and then its
     smaller neighbours, so that components shrink to stars. Rounds are checkpointed, so a
-    lost executor does not start the work over.
+    lost executor does not start the work over. After at most ``rounds`` rounds, if given,
+    each id has some smaller member of its component instead.
     """
+
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
@@ -143,12 +151,13 @@ def components(links: DataFrame) -> DataFrame:
 
     # Edges run from the larger id to the smaller.
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state = None
-    while True:
+    state, done = None, 0
+    while done != rounds:
         edges = star(star(edges, larger=True).distinct(), larger=False).where("a > b").distinct().checkpoint()
+        done += 1
         now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
-    tops = edges.select(F.col("b").alias("id")).distinct().withColumn("component", F.col("id"))
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(tops)
+    tops = edges.select(F.col("b").alias("a"), "b")
+    return edges.unionByName(tops).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import Filter, mix, pack, saved, text_blocks
-from loadcube.llm.components import SKETCH, connect, unlike_bits
+from loadcube.llm.components import SKETCH, connect, sharing, unlike_bits
 from loadcube.runtime import run_dir
 
 SHINGLE = 5
@@ -41,7 +41,7 @@ def line_hashes(text: str) -> list[int]:
 
 
 def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of all lines' shingles in a row, repeats included, and each line's number of them."""
+    """The distinct 32-bit hashes of each line's shingles, all lines in a row, and each line's number of them."""
     points = np.frombuffer(("\n".join(texts) + "\n" + "\0" * SHINGLE).encode("utf-32-le"), np.uint32)
     n = len(points) - SHINGLE
     ends = np.flatnonzero(points[:n] == 10)
@@ -63,7 +63,11 @@ def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     hashes = hashes[keep]
     hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x846CA68B)
     hashes ^= hashes >> np.uint32(16)
-    return hashes, np.diff(np.append((np.cumsum(keep) - 1)[starts], len(hashes)))
+    sizes = np.diff(np.append((np.cumsum(keep) - 1)[starts], len(hashes)))
+    # Sorted by line and hash, so that repeats stand side by side.
+    placed = np.sort(np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | hashes)
+    placed = placed[np.append(True, placed[1:] != placed[:-1])]
+    return placed.astype(np.uint32), np.bincount((placed >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
 
 
 def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +81,7 @@ def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     for i, multiplier in enumerate(MULTIPLIERS if len(short) else []):
         least = np.minimum.reduceat(part * multiplier, begin)
         bands[short, 0, i // ROWS] = mix(bands[short, 0, i // ROWS] * np.uint64(31) + least)
-    least = bin_minima(hashes, sizes)
+    least = bin_minima(hashes, sizes, BINS)
     values = least[:, : 3 * BANDS * ROWS].reshape(len(long_), BANDS, ROWS, 3).min(axis=3).astype(np.uint64)
     for i in range(ROWS):
         bands[long_, 1] = mix(bands[long_, 1] * np.uint64(31) + values[:, :, i])
@@ -87,24 +91,24 @@ def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return keys, has.reshape(keys.shape), sizes, sketches(hashes, sizes, least)
 
 
-def bin_minima(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each long line the least hash in each of ``BINS`` bins."""
+def bin_minima(hashes: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
+    """For each long line the least hash in each of ``bins`` bins."""
     rows = np.flatnonzero(sizes > LONG)
     part = hashes[np.repeat(sizes > LONG, sizes)]
-    least = np.full(len(rows) * BINS, 2**32 - 1, np.uint32)
-    np.minimum.at(least, np.repeat(np.arange(len(rows)) * BINS, sizes[rows]) + part % np.uint32(BINS), part // np.uint32(BINS))
-    return least.reshape(len(rows), BINS)
+    least = np.full(len(rows) * bins, 2**32 - 1, np.uint32)
+    np.minimum.at(least, np.repeat(np.arange(len(rows)) * bins, sizes[rows]) + part % np.uint32(bins), part // np.uint32(bins))
+    return least.reshape(len(rows), bins)
 
 
 def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """A sketch for each line, whose shingles' hashes stand in a row.
+    """A sketch for each line, whose shingles' hashes stand in a row, with a bit for each bin of ``least``.
 
     Each shingle of a short line flips a bit. In a long line the ``least`` hash of each bin
     gives a bit, so that lines of similarity s differ in (1 - s) / 2 of them.
     """
-    short = sizes <= LONG
-    marks = np.zeros((len(sizes), SKETCH), np.uint64)
-    marks[short] = flipped_bits(hashes[np.repeat(short, sizes)], sizes[short], SKETCH)
+    short, words = sizes <= LONG, least.shape[1] // 64
+    marks = np.zeros((len(sizes), words), np.uint64)
+    marks[short] = flipped_bits(hashes[np.repeat(short, sizes)], sizes[short], words)
     odd = (mix(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(bool)
     marks[~short] = np.packbits(odd, axis=1).view(np.uint64)
     return marks.view(np.int64)
@@ -151,43 +155,43 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()).write.parquet(path)
     lines = spark.read.parquet(path)
 
+    signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
+    alike = sharing(signed)
+    texts = saved(line_texts(narrow, alike.select(F.col("id").alias("line"))), "zstd")
+
     def check(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs)
-        held = line_texts(narrow, pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct())
-        one, two = (held.select(F.col("line").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
+        one, two = (texts.select(F.col("line").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
         score = F.pandas_udf(similarities, "double")
         return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
 
-    def may_link(a: str, b: str) -> Column:
+    def may_link(a: str, b: str, name: str = "s", words: int = SKETCH) -> Column:
         """Sizes are close enough, and the sketches differ in no more bits than lines of the similarity do.
 
         For long lines that is the expected number and 4.5 standard deviations more.
         """
-        one, two, unlike = F.col(f"{a}.size"), F.col(f"{b}.size"), unlike_bits(a, b)
-        short = (one <= LONG) & (two <= LONG) & (unlike * (1 + similarity) > (1 - similarity) * (one + two) + 1e-6)
+        one, two, unlike = F.col(f"{a}.size"), F.col(f"{b}.size"), unlike_bits(a, b, name, words)
         expected = (1 - similarity) / 2
-        most = BINS * expected + 4.5 * math.sqrt(BINS * expected * (1 - expected))
-        long_ = (one > LONG) & (two > LONG) & (unlike > most)
-        return (F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6) & ~short & ~long_
+        most_long = 64 * words * expected + 4.5 * math.sqrt(64 * words * expected * (1 - expected))
+        most = F.when((one <= LONG) & (two <= LONG), (one + two) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+        most = most.when((one > LONG) & (two > LONG), F.lit(most_long)).otherwise(F.lit(64 * words))
+        return (F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6) & (unlike <= most)
 
     def refine(rows: DataFrame) -> tuple[DataFrame, Column]:
-        """Add sketches of ``WIDE`` words, which leave few pairs below the similarity."""
+        """Replace the sketches by some of ``WIDE`` words, which leave few pairs below the similarity."""
         names = [f"w{i}" for i in range(WIDE)]
 
         def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    bits = flipped_bits(*shingle_hashes(batch.column("text").to_pylist()), WIDE).view(np.int64)
+                    hashes, sizes = shingle_hashes(batch.column("text").to_pylist())
+                    bits = sketches(hashes, sizes, bin_minima(hashes, sizes, 64 * WIDE))
                     yield pa.RecordBatch.from_arrays([batch.column("line"), *map(pa.array, bits.T.copy())], ["id", *names])
 
-        held = line_texts(narrow, rows.select(F.col("id").alias("line")).distinct())
-        sketched = held.mapInArrow(widen, "id long, " + ", ".join(f"{name} long" for name in names))
-        most = (1 - similarity) * (F.col("one.size") + F.col("two.size")) + 1e-6
+        sketched = texts.mapInArrow(widen, "id long, " + ", ".join(f"{name} long" for name in names))
         rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched, "id")
-        return saved(rows), unlike_bits("one", "two", "w", WIDE) * (1 + similarity) <= most
+        return saved(rows), may_link("one", "two", "w", WIDE)
 
-    signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
-    groups = connect(signed, may_link, check, refine)
+    groups = connect(alike, may_link, check, refine)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
     repeated = places.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")

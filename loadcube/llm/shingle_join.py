@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, saved, split_words, text_blocks
-from loadcube.llm.components import SKETCH, connect, unlike_bits
+from loadcube.llm.components import SKETCH, connect, sharing, unlike_bits
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Shingles are counted in this many cells; a cell's count is an upper bound for its shingles.
@@ -194,7 +194,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         total = overlap.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("both", "n_one", "n_two")])
         return total.where(F.col("both") * 100 >= percent * (F.col("n_one") + F.col("n_two") - F.col("both")))
 
-    linked = connect(keyed, may_link, check)
+    linked = connect(sharing(keyed), may_link, check)
     sets_of = same.join(linked, "id", "left").select("print", "size", F.coalesce("component", "id").alias("component"))
     return rows.join(sets_of, ["print", "size"], "left").select(
         F.col("id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
