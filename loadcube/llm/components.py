@@ -1,7 +1,7 @@
 """Link rows that share a key, and find the components of the links, without listing all pairs of a key.
 
-In each of a few turns every row is compared with the most similar of the leaders of its keys,
-others each time. Rows that end up in one component need no further comparison with each other; only
+In each turn every row is compared with the most similar of the leaders of its keys, others each
+time, as long as this finds many links. Rows that end up in one component need no further comparison with each other; only
 pairs of different components that still share a key are compared after that. A key of n
 copies costs some n comparisons and not n squared, and no link between components is missed.
 """
@@ -9,6 +9,7 @@ copies costs some n comparisons and not n squared, and no link between component
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 from loadcube.llm.blocks import Filter, saved
 from loadcube.runtime import ensure_checkpoint_dir
 
-TURNS = 2
+# Turns end when one finds fewer links than this share of the rows left; the last comparison finds the rest.
+WORTHWHILE = 0.02
 # A key has at most this many leaders.
 LEADERS = 8
 # Sets are sketched in this many 64-bit words.
@@ -64,14 +66,16 @@ def connect(
     """
     ensure_checkpoint_dir(rows.sparkSession)
     rows, links = rows.withColumn("component", F.col("id")), None
-    for turn in range(TURNS):
+    for turn in count():
         found = saved(check(led_pairs(rows, may_link, turn)).select("a", "b"))
         links = found if links is None else links.unionByName(found)
-        # Rows of one component may still have different labels here; they are then compared once more.
-        placed = rows.drop("component").join(components(links, rounds=2), "id", "left")
+        placed = rows.drop("component").join(components(links), "id", "left")
         rows = between_components(placed.withColumn("component", F.coalesce("component", "id")))
-        if rows.isEmpty():
+        left = rows.count()
+        if not left:
             return components(links)
+        if found.count() < WORTHWHILE * left:
+            break
 
     near = may_link("one", "two")
     if refine is not None:
@@ -130,13 +134,12 @@ def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
     return rows.mapInArrow(trim, rows.schema)
 
 
-def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """Distributed union-find over links ``a``, ``b``: every linked ``id`` with the smallest of its component.
 
     Each round joins every node's larger neighbours to its smallest one, and then its
     smaller neighbours, so that components shrink to stars. Rounds are checkpointed, so a
-    lost executor does not start the work over. After at most ``rounds`` rounds, if given,
-    each id has some smaller member of its component instead.
+    lost executor does not start the work over.
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
@@ -151,10 +154,9 @@ def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
 
     # Edges run from the larger id to the smaller.
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state, done = None, 0
-    while done != rounds:
+    state = None
+    while True:
         edges = star(star(edges, larger=True).distinct(), larger=False).where("a > b").distinct().checkpoint()
-        done += 1
         now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

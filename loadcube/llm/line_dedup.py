@@ -32,6 +32,8 @@ FACTOR = np.uint32(0x9E3779B1)
 BINS = 64 * SKETCH
 # Wider ones would make the join's condition too long for the JVM to compile.
 WIDE = 16
+# Wide sketches tell lines of up to this many shingles apart by all their shingles.
+WIDE_LONG = 1600
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -91,22 +93,22 @@ def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     return keys, has.reshape(keys.shape), sizes, sketches(hashes, sizes, least)
 
 
-def bin_minima(hashes: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
-    """For each long line the least hash in each of ``bins`` bins."""
-    rows = np.flatnonzero(sizes > LONG)
-    part = hashes[np.repeat(sizes > LONG, sizes)]
+def bin_minima(hashes: np.ndarray, sizes: np.ndarray, bins: int, long: int = LONG) -> np.ndarray:
+    """For each line of more than ``long`` shingles the least hash in each of ``bins`` bins."""
+    rows = np.flatnonzero(sizes > long)
+    part = hashes[np.repeat(sizes > long, sizes)]
     least = np.full(len(rows) * bins, 2**32 - 1, np.uint32)
     np.minimum.at(least, np.repeat(np.arange(len(rows)) * bins, sizes[rows]) + part % np.uint32(bins), part // np.uint32(bins))
     return least.reshape(len(rows), bins)
 
 
-def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> np.ndarray:
+def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray, long: int = LONG) -> np.ndarray:
     """A sketch for each line, whose shingles' hashes stand in a row, with a bit for each bin of ``least``.
 
     Each shingle of a short line flips a bit. In a long line the ``least`` hash of each bin
     gives a bit, so that lines of similarity s differ in (1 - s) / 2 of them.
     """
-    short, words = sizes <= LONG, least.shape[1] // 64
+    short, words = sizes <= long, least.shape[1] // 64
     marks = np.zeros((len(sizes), words), np.uint64)
     marks[short] = flipped_bits(hashes[np.repeat(short, sizes)], sizes[short], words)
     odd = (mix(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(bool)
@@ -155,7 +157,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()).write.parquet(path)
     lines = spark.read.parquet(path)
 
-    signed = lines.select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
+    signed = lines.where("size is not null").select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
     alike = sharing(signed)
     texts = saved(line_texts(narrow, alike.select(F.col("id").alias("line"))), "zstd")
 
@@ -164,7 +166,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         score = F.pandas_udf(similarities, "double")
         return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
 
-    def may_link(a: str, b: str, name: str = "s", words: int = SKETCH) -> Column:
+    def may_link(a: str, b: str, name: str = "s", words: int = SKETCH, long: int = LONG) -> Column:
         """Sizes are close enough, and the sketches differ in no more bits than lines of the similarity do.
 
         For long lines that is the expected number and 4.5 standard deviations more.
@@ -172,8 +174,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         one, two, unlike = F.col(f"{a}.size"), F.col(f"{b}.size"), unlike_bits(a, b, name, words)
         expected = (1 - similarity) / 2
         most_long = 64 * words * expected + 4.5 * math.sqrt(64 * words * expected * (1 - expected))
-        most = F.when((one <= LONG) & (two <= LONG), (one + two) * ((1 - similarity) / (1 + similarity)) + 1e-6)
-        most = most.when((one > LONG) & (two > LONG), F.lit(most_long)).otherwise(F.lit(64 * words))
+        most = F.when((one <= long) & (two <= long), (one + two) * ((1 - similarity) / (1 + similarity)) + 1e-6)
+        most = most.when((one > long) & (two > long), F.lit(most_long)).otherwise(F.lit(64 * words))
         return (F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6) & (unlike <= most)
 
     def refine(rows: DataFrame) -> tuple[DataFrame, Column]:
@@ -184,12 +186,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
             for batch in batches:
                 if len(batch):
                     hashes, sizes = shingle_hashes(batch.column("text").to_pylist())
-                    bits = sketches(hashes, sizes, bin_minima(hashes, sizes, 64 * WIDE))
+                    bits = sketches(hashes, sizes, bin_minima(hashes, sizes, 64 * WIDE, WIDE_LONG), WIDE_LONG)
                     yield pa.RecordBatch.from_arrays([batch.column("line"), *map(pa.array, bits.T.copy())], ["id", *names])
 
         sketched = texts.mapInArrow(widen, "id long, " + ", ".join(f"{name} long" for name in names))
         rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched, "id")
-        return saved(rows), may_link("one", "two", "w", WIDE)
+        return saved(rows), may_link("one", "two", "w", WIDE, WIDE_LONG)
 
     groups = connect(alike, may_link, check, refine)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
@@ -213,7 +215,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
 
 
 def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
-    """The place, hash, band hashes and sketch of every line that holds more than white space."""
+    """The place and hash of every line that holds more than white space, and its size, band hashes and sketch.
+
+    A line that repeats among the rows of a block has the last three once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_blocks(batches, "text"):
@@ -221,13 +226,18 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
             hashes = [line_hashes(t) for t in texts]
             counts = np.array([len(h) for h in hashes])
             line = np.array([h for hashed in hashes for h in hashed], np.uint64)
-            full = line > 0
+            full = np.flatnonzero(line)
             of = pa.array(np.repeat(np.arange(len(texts)), counts)[full])
             place = (np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts))[full].astype(np.int32)
-            keys, has, sizes, marks = (part[full] for part in sign(texts))
+            first = np.unique(line[full], return_index=True)[1]
+            held = "\n".join(texts).split("\n")
+            keys, has, sizes, marks = (part[: len(first)] for part in sign([held[i] for i in full[first]]))
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(has.sum(axis=1))).astype(np.int32), keys[has])
-            columns = [pc.struct_field(rows, name).take(of) for name in ("id", "row")]
-            columns += [pa.array(place), pa.array(line[full].view(np.int64)), lists, pa.array(sizes), *map(pa.array, marks.T)]
+            at = np.full(len(full), -1)
+            at[first] = np.arange(len(first))
+            at = pa.array(at, mask=at < 0)
+            columns = [pc.struct_field(rows, name).take(of) for name in ("id", "row")] + [pa.array(place), pa.array(line[full].view(np.int64))]
+            columns += [column.take(at) for column in (lists, pa.array(sizes), *map(pa.array, marks.T))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "line", "bands", "size", *sketch])
 
     sketch = [f"s{i}" for i in range(SKETCH)]
