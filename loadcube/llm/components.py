@@ -17,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import Filter, saved
+from loadcube.llm.blocks import Filter, saved, size_bound
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Turns end when one finds fewer links than this share of the rows left; the last comparison finds the rest.
 WORTHWHILE = 0.02
 # A key has at most this many leaders.
 LEADERS = 8
+# Links are read by a task for each so many bytes, and shrunk in blocks of so many links.
+TASK_BYTES, BLOCK = 64 << 20, 1 << 21
 # Sets are sketched in this many 64-bit words.
 SKETCH = 4
 
@@ -137,13 +139,16 @@ def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Distributed union-find over links ``a``, ``b``: every linked ``id`` with the smallest of its component.
 
-    Each round joins every node's larger neighbours to its smallest one, and then its
-    smaller neighbours, so that components shrink to stars. Rounds are checkpointed, so a
-    lost executor does not start the work over.
+    Each task first shrinks the components of its own links to stars. Then each round joins
+    every node's larger neighbours to its smallest one, and after that its smaller
+    neighbours, until all components are stars. Rounds are written to the shared folder, so
+    a lost executor does not start the work over.
     """
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
+        # One shuffle serves the aggregate and the join.
+        both = both.repartition("a")
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
         moved = both.join(least, "a")
         if larger:
@@ -152,14 +157,41 @@ def components(links: DataFrame) -> DataFrame:
             least.select("a", F.col("least").alias("b"))
         )
 
+    def state(edges: DataFrame) -> tuple:
+        return edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     # Edges run from the larger id to the smaller.
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    state = None
-    while True:
-        edges = star(star(edges, larger=True).distinct(), larger=False).where("a > b").distinct().checkpoint()
-        now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+    links = links.select(F.col("a").cast("long"), F.col("b").cast("long"))
+    edges = saved(links.coalesce(1 + size_bound(links) // TASK_BYTES).mapInArrow(own_stars, "a long, b long"))
+    before, now = None, state(edges)
+    while now != before:
+        edges = saved(star(star(edges, larger=True), larger=False).where("a > b").distinct())
+        before, now = now, state(edges)
     tops = edges.select(F.col("b").alias("a"), "b")
     return edges.unionByName(tops).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
+
+
+def own_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links from each id to the smallest of its component, for every ``BLOCK`` links or so."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()]))
+        size += len(batch)
+        if size >= BLOCK:
+            yield stars(np.concatenate(held, axis=1))
+            held, size = [], 0
+    if size:
+        yield stars(np.concatenate(held, axis=1))
+
+
+def stars(links: np.ndarray) -> pa.RecordBatch:
+    ids, at = np.unique(links, return_inverse=True)
+    one, two = at.reshape(2, -1)
+    top = np.arange(len(ids))
+    while (top[one] != top[two]).any():
+        low, high = np.minimum(top[one], top[two]), np.maximum(top[one], top[two])
+        np.minimum.at(top, high, low)
+        while (top[top] != top).any():
+            top = top[top]
+    moved = np.flatnonzero(top != np.arange(len(ids)))
+    return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[top[moved]])], ["a", "b"])

@@ -191,7 +191,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
 
         sketched = texts.mapInArrow(widen, "id long, " + ", ".join(f"{name} long" for name in names))
         rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched, "id")
-        return saved(rows), may_link("one", "two", "w", WIDE, WIDE_LONG)
+        # Two lines that share several keys are compared under the first of them.
+        first = F.get(F.array_intersect("one.all_keys", "two.all_keys"), 0) == F.col("key")
+        return saved(rows.withColumn("all_keys", F.col("keys.key"))), may_link("one", "two", "w", WIDE, WIDE_LONG) & first
 
     groups = connect(alike, may_link, check, refine)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
