@@ -189,6 +189,14 @@ def test_stack_then_pivot_round_trip_keeps_nulls(spark):
     assert rows(back, "id", "a", "b") == rows(wide, "id", "a", "b")
 
 
+def test_pivoted_metrics_take_one_aggregate(spark):
+    rows = [(1, "a", 2.0), (1, "a", 3.0), (1, "b", None), (2, "c", 1.0), (None, "b", 4.0)]
+    out = pivot_metrics(spark.createDataFrame(rows, "id long, metric string, value double"), ["id"], ["a", "b"])
+    assert {tuple(r) for r in out.collect()} == {(1, 5.0, None), (None, None, 4.0)}
+    # Each further shuffle would hold another table of all keys in memory.
+    assert out._jdf.queryExecution().sparkPlan().toString().count("Aggregate(") == 2
+
+
 def test_filters_treat_lists_as_sets_and_never_repeat_rows(spark):
     df = spark.createDataFrame([("01", "m"), ("1", "m"), ("02", "n")], "g string, k string")
     assert rows(filter_dimensions(df, {"g": ["01", "01", "02"], "k": ["m"]})) == [("01", "m")]
