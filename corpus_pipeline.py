@@ -15,14 +15,15 @@ from loadcube.runtime import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and give the others without a language the identified one.
+    """Drop documents without a letter, and give the others the language of their text as ``lang``.
 
-    Where no document has a language, none can be learned, and all documents with a letter stay.
+    The languages are learned from those that the documents came with, which may be missing or
+    wrong. Where no document has one, none can be learned, and all documents with a letter stay.
     """
     languages, profiles = language.learn_profiles(docs, "doc_id", "text", "lang")
     found = language.identify(docs, "text", languages, profiles).where(F.col("doc.text").rlike(r"\p{L}"))
     told = F.when(F.col("found.lang_pred") != language.UNKNOWN, F.col("found.lang_pred"))
-    return found.select(F.col("doc").withField("lang", F.coalesce("doc.lang", told)).alias("doc")).select("doc.*")
+    return found.select(F.col("doc").withField("lang", F.coalesce(told, "doc.lang")).alias("doc")).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token ids, packed as little-endian 32-bit integers."""
+    """Each document's language, to mix the corpus by, and its token ids, packed as little-endian 32-bit integers."""
     encoded = byte_pairs.encode(docs, "text", rank_file())
-    return encoded.select("doc.doc_id", F.expr("octet_length(found.tokens) div 4").alias("n_tokens"), "found.tokens")
+    return encoded.select("doc.doc_id", "doc.lang", F.expr("octet_length(found.tokens) div 4").alias("n_tokens"), "found.tokens")
 
 
 STAGES = [

@@ -39,6 +39,18 @@ def test_all_stages_keep_clean_documents(spark, tmp_path, lang):
     assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
 
 
+def test_tokens_come_with_the_language_of_the_text(spark, tmp_path):
+    letters = {"one": "abcdefg", "two": "qrstuvw"}
+    texts = [(lang, " ".join("".join(draw.choices(letters[lang], k=5)) for _ in range(60))) for lang in letters for _ in range(12)]
+    # One document came without a language, and one with the wrong one.
+    came = [None if i == 3 else "two" if i == 7 else lang for i, (lang, _) in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, came[i]) for i, (_, t) in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "zz yy xx")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: lang for i, (lang, _) in enumerate(texts)}
+
+
 def test_valid_social_security_numbers_stay_valid(spark):
     valid = [f"{a:03}-{g:02}-{s:04}" for a in (1, 2, 665, 667, 899) for g in (1, 50, 99) for s in [1, 9999, *range(100, 9000, 89)]]
     docs = spark.createDataFrame([(v,) for v in valid], "text string")
