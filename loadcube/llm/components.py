@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import Filter, saved, size_bound
+from loadcube.llm.blocks import Filter, discard, saved, size_bound
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Turns end when one finds fewer links than this share of the rows left; the last comparison finds the rest.
@@ -47,7 +47,9 @@ def sharing(rows: DataFrame) -> DataFrame:
     placed = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
     # Copies share all their keys, so they are only told from different rows once each stands alone.
     rows = saved(trimmed(rows.withColumn("keys", placed), Filter.repeated(rows, "keys")).distinct())
-    return saved(trimmed(rows, Filter.repeated(rows.select("keys.key"), "key")))
+    out = saved(trimmed(rows, Filter.repeated(rows.select("keys.key"), "key")))
+    discard(rows)
+    return out
 
 
 def connect(
@@ -58,7 +60,7 @@ def connect(
 ) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
-    ``rows`` comes from ``sharing`` and has an integer ``id``, the ``size`` of a set, its sketch
+    The result is a table that ``saved`` wrote, and reads nothing else. ``rows`` comes from ``sharing`` and has an integer ``id``, the ``size`` of a set, its sketch
     ``s0``, ``s1``... and further columns; rows can link only if they share a key.
     ``may_link(a, b)`` is a cheap necessary condition on two rows in the columns ``a`` and
     ``b``, with the key's ``place`` in each, and true for all links under at least one shared
@@ -67,16 +69,19 @@ def connect(
     to use instead.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    rows, links = rows.withColumn("component", F.col("id")), None
+    rows, groups, own = rows.withColumn("component", F.col("id")), None, []
     for turn in count():
         found = saved(check(led_pairs(rows, may_link, turn)).select("a", "b"))
-        links = found if links is None else links.unionByName(found)
-        placed = rows.drop("component").join(components(links), "id", "left")
+        groups = grown(groups, found)
+        placed = rows.drop("component").join(groups, "id", "left")
         rows = between_components(placed.withColumn("component", F.coalesce("component", "id")))
-        left = rows.count()
+        left, new = rows.count(), found.count()
+        discard(found, *own)
+        own = [rows]
         if not left:
-            return components(links)
-        if found.count() < WORTHWHILE * left:
+            discard(rows)
+            return groups
+        if new < WORTHWHILE * left:
             break
 
     near = may_link("one", "two")
@@ -85,7 +90,20 @@ def connect(
     one, two = (by_key(rows).withColumnRenamed("row", name) for name in ("one", "two"))
     rest = one.join(two, "key").where((F.col("one.component") < F.col("two.component")) & near)
     rest = rest.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct()
-    return components(links.unionByName(saved(check(rest).select("a", "b"))))
+    found = saved(check(rest).select("a", "b"))
+    groups = grown(groups, found)
+    discard(found, *own)
+    return groups
+
+
+def grown(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The components of ``links`` and of earlier ``groups``, whose files go."""
+    if groups is None:
+        return components(links)
+    known = groups.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    out = components(links.unionByName(known))
+    discard(groups)
+    return out
 
 
 def by_key(rows: DataFrame) -> DataFrame:
@@ -165,10 +183,13 @@ def components(links: DataFrame) -> DataFrame:
     edges = saved(links.coalesce(1 + size_bound(links) // TASK_BYTES).mapInArrow(own_stars, "a long, b long"))
     before, now = None, state(edges)
     while now != before:
-        edges = saved(star(star(edges, larger=True), larger=False).where("a > b").distinct())
+        last, edges = edges, saved(star(star(edges, larger=True), larger=False).where("a > b").distinct())
+        discard(last)
         before, now = now, state(edges)
     tops = edges.select(F.col("b").alias("a"), "b")
-    return edges.unionByName(tops).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
+    out = saved(edges.unionByName(tops).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component")))
+    discard(edges)
+    return out
 
 
 def own_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,13 +19,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import Filter, mix, pack, saved, text_blocks
+from loadcube.llm.blocks import Filter, discard, mix, pack, saved, text_blocks
 from loadcube.llm.components import SKETCH, connect, sharing, unlike_bits
-from loadcube.runtime import run_dir
 
 SHINGLE = 5
 # Lines with a similarity of 0.8 share at least one of 14 bands of 5 values in 99.6 % of cases, those with 0.3 in 3 %.
 BANDS, ROWS = 14, 5
+# Hashes take many times the memory of the texts in a block.
+BLOCK = 1 << 20
 # Lines of more shingles are signed by the least hashes of bins, which takes one pass over them.
 LONG = 400
 FACTOR = np.uint32(0x9E3779B1)
@@ -150,12 +151,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     null text stays null and has no lines. Rows that are equal in id and text are cleaned
     alike.
     """
-    spark = docs.sparkSession
     row = F.xxhash64(F.col(doc_id), F.col(text))
     narrow = pack(docs.select(F.col(doc_id).alias("id"), row.alias("row"), F.col(text).alias("text")))
-    path = run_dir(spark, "repeated-lines")
-    sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()).write.parquet(path)
-    lines = spark.read.parquet(path)
+    lines = saved(sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()))
 
     signed = lines.where("size is not null").select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
     alike = sharing(signed)
@@ -178,6 +176,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         most = most.when((one > long) & (two > long), F.lit(most_long)).otherwise(F.lit(64 * words))
         return (F.least(one, two) >= similarity * F.greatest(one, two) - 1e-6) & (unlike <= most)
 
+    refined = []
+
     def refine(rows: DataFrame) -> tuple[DataFrame, Column]:
         """Replace the sketches by some of ``WIDE`` words, which leave few pairs below the similarity."""
         names = [f"w{i}" for i in range(WIDE)]
@@ -193,14 +193,17 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched, "id")
         # Two lines that share several keys are compared under the first of them.
         first = F.get(F.array_intersect("one.all_keys", "two.all_keys"), 0) == F.col("key")
-        return saved(rows.withColumn("all_keys", F.col("keys.key"))), may_link("one", "two", "w", WIDE, WIDE_LONG) & first
+        refined.append(saved(rows.withColumn("all_keys", F.col("keys.key"))))
+        return refined[0], may_link("one", "two", "w", WIDE, WIDE_LONG) & first
 
     groups = connect(alike, may_link, check, refine)
+    discard(alike, texts, *refined)
     places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
     repeated = places.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     gone = places.join(repeated.select("group", "first"), "group").where("at > first")
-    gone = gone.groupBy("at.row").agg(F.collect_set("at.place").alias("gone"))
+    gone = saved(gone.groupBy("at.row").agg(F.collect_set("at.place").alias("gone")))
+    discard(lines, groups)
 
     all_lines = F.split(f"doc.{text}", "\n", -1)
     stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.coalesce("gone", F.array().cast("array<int>")))
@@ -223,7 +226,7 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches, "text"):
+        for rows, texts in text_blocks(batches, "text", BLOCK):
             texts = texts.to_pylist()
             hashes = [line_hashes(t) for t in texts]
             counts = np.array([len(h) for h in hashes])
@@ -252,7 +255,7 @@ def line_texts(narrow: DataFrame, needed: DataFrame) -> DataFrame:
     wanted = Filter(needed, "line")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, "text"):
+        for _, texts in text_blocks(batches, "text", BLOCK):
             held = {h: line for t in texts.to_pylist() for h, line in zip(line_hashes(t), t.split("\n"), strict=True)}
             line = np.array(list(held), np.uint64).view(np.int64)
             hit = np.flatnonzero(wanted.holds(line))
