@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadcube.llm.blocks import WHITE_SPACE, Filter, hash_words, mix, pack, saved, split_words, text_blocks
+from loadcube.llm.blocks import WHITE_SPACE, Filter, brief_shuffles, discard, hash_words, mix, pack, saved, split_words, text_blocks
 from loadcube.llm.components import SKETCH, connect, sharing, unlike_bits
 from loadcube.runtime import ensure_checkpoint_dir
 
@@ -30,6 +30,8 @@ CHUNK = 1 << 18
 # Pairs are compared by sketches of this many bits before their sets are.
 WIDE = 1024
 FRAGMENTS = 4
+# Hashes take many times the memory of the texts in a block.
+BLOCK = 1 << 20
 
 
 def shingle_hashes(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,7 +56,7 @@ def count_cells(packed: DataFrame, text: str, words: int) -> Order:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.uint32)
-        for _, texts in text_blocks(batches, text):
+        for _, texts in text_blocks(batches, text, BLOCK):
             np.add.at(cells, (shingle_hashes(texts, words)[0] % np.uint64(CELLS)).astype(np.int64), np.uint32(1))
         # Most cells of a task are empty, so that they take little space once compressed.
         chunks = [pa.compress(c.tobytes(), "zstd", asbytes=True) for c in cells.reshape(-1, CHUNK)]
@@ -72,7 +74,9 @@ def count_cells(packed: DataFrame, text: str, words: int) -> Order:
 
     chunks = packed.mapInArrow(count, "chunk long, n binary").groupBy("chunk").applyInArrow(add, "chunk long, level binary, mass array<double>")
     level, mass = np.zeros((CELLS // CHUNK, CHUNK), np.uint8), np.zeros(64)
-    for row in chunks.collect():
+    with brief_shuffles(packed.sparkSession):
+        found = chunks.select("*").collect()
+    for row in found:
         level[row.chunk] = np.frombuffer(pa.decompress(row.level, CHUNK, "zstd"), np.uint8)
         mass += row.mass
     return Order(packed.sparkSession.sparkContext.broadcast(pa.compress(level.tobytes(), "zstd", asbytes=True)), np.cumsum(mass))
@@ -129,7 +133,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
             yield np.unique(places[a:b])
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches, "text"):
+        for rows, texts in text_blocks(batches, "text", BLOCK):
             sizes, prints, prefixes, odd, wide = [], [], [], [], []
             for places in sets(texts):
                 n = len(places)
@@ -153,7 +157,8 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
     # One document stands for all with the same set.
     full = rows.where("size > 0 and id is not null")
     same = saved(full.groupBy("print", "size").agg(F.min("id").alias("id")))
-    keyed = Filter(same, "id").keep(full.select("id", "size", *sketch, F.col("prefix").alias("keys")), "id")
+    # Written first, since each task would else run two Python workers at once.
+    keyed = saved(Filter(same, "id").keep(full.select("id", "size", *sketch, F.col("prefix").alias("keys")), "id"))
 
     def may_link(a: str, b: str) -> Column:
         """Sizes and sketches are close enough, and so are the sets from this shingle on, if it is the first they share."""
@@ -167,14 +172,17 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         bits = [np.frombuffer(b"".join(s), np.uint64).reshape(-1, WIDE // 64) for s in (a, b)]
         return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1) * (100 + percent) <= (100 - percent) * n.to_numpy())
 
+    compared = []
+
     def check(pairs: DataFrame) -> DataFrame:
         one, two = (full.select(F.col("id").alias(c), F.col("size").alias(f"n_{c}"), F.col("wide").alias(f"wide_{c}")) for c in "ab")
         pairs = pairs.join(one, "a").join(two, "b").where(F.pandas_udf(near, "boolean")("wide_a", "wide_b", F.col("n_a") + F.col("n_b")))
         pairs = saved(pairs.select("a", "b").distinct())
+        compared.append(pairs)
         needed = Filter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
         def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, texts in text_blocks(batches, "text"):
+            for block, texts in text_blocks(batches, "text", BLOCK):
                 ids = pc.struct_field(block, "id")
                 hit = pa.array(np.flatnonzero(needed.holds(pc.fill_null(ids, 0).to_numpy().astype(np.int64))))
                 owner, part, held = ids.take(hit), np.tile(np.arange(FRAGMENTS), len(hit)), []
@@ -194,8 +202,14 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
         total = overlap.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("both", "n_one", "n_two")])
         return total.where(F.col("both") * 100 >= percent * (F.col("n_one") + F.col("n_two") - F.col("both")))
 
-    linked = connect(sharing(keyed), may_link, check)
+    alike = sharing(keyed)
+    discard(keyed)
+    linked = connect(alike, may_link, check)
     sets_of = same.join(linked, "id", "left").select("print", "size", F.coalesce("component", "id").alias("component"))
-    return rows.join(sets_of, ["print", "size"], "left").select(
-        F.col("id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+    out = saved(
+        rows.join(sets_of, ["print", "size"], "left").select(
+            F.col("id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+        )
     )
+    discard(rows, same, alike, linked, *compared)
+    return out

@@ -1,8 +1,12 @@
 """Repeated lines against a comparison of all pairs. The lines are made up for the test."""
 
 import random
+from pathlib import Path
+
+import pytest
 
 from loadcube.llm.line_dedup import drop_repeated_lines, jaccard
+from loadcube.llm.shingle_join import link_similar
 
 
 def expected(texts: list[str]) -> list[str]:
@@ -51,3 +55,14 @@ def test_lines_that_repeat_a_phrase_differently_often_are_near_copies(spark):
     long = " ".join(f"item{i * 7919 % 1000:03d}" for i in range(60)) + " "
     texts = [short * 2, short * 3, long * 2, long * 5, "Another line that stands alone."]
     assert cleaned(spark, texts) == expected(texts) == [short * 2, "", long * 2, "", texts[4]]
+
+
+@pytest.mark.parametrize("operator", [drop_repeated_lines, link_similar])
+def test_only_the_files_that_the_result_reads_stay(spark, operator):
+    steps = Path(spark.conf.get("spark.checkpoint.dir")) / "loadcube" / "step"
+    before = set(steps.glob("*"))
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text} more"), (4, "other")], "doc_id long, text string")
+    out = operator(docs, "doc_id", "text")
+    assert len(set(steps.glob("*")) - before) == 1
+    assert out.count() == len(out.collect()) == 4
