@@ -153,10 +153,12 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     """
     row = F.xxhash64(F.col(doc_id), F.col(text))
     narrow = pack(docs.select(F.col(doc_id).alias("id"), row.alias("row"), F.col(text).alias("text")))
-    lines = saved(sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()))
+    signatures = saved(sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()))
 
-    signed = lines.where("size is not null").select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
+    signed = signatures.where("size is not null").select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
     alike = sharing(signed)
+    lines = saved(signatures.select("id", "row", "place", "line"))
+    discard(signatures)
     texts = saved(line_texts(narrow, alike.select(F.col("id").alias("line"))), "zstd")
 
     def check(pairs: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
 
     groups = connect(alike, may_link, check, refine)
     discard(alike, texts, *refined)
-    places = lines.select("id", "row", "place", "line").join(groups.withColumnRenamed("id", "line"), "line", "left")
+    places = lines.join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
     repeated = places.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     gone = places.join(repeated.select("group", "first"), "group").where("at > first")
