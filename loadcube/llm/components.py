@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcube.llm.blocks import Filter, discard, saved, size_bound
+from loadcube.llm.blocks import Filter, discard, mix, saved, size_bound
 from loadcube.runtime import ensure_checkpoint_dir
 
 # Turns end when one finds fewer links than this share of the rows left; the last comparison finds the rest.
@@ -46,12 +46,23 @@ def sharing(rows: DataFrame) -> DataFrame:
     """
     placed = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
     # Copies share all their keys, so they are only told from different rows once each stands alone.
-    rows = saved(trimmed(rows.withColumn("keys", placed), Filter.repeated(rows, "keys")).distinct())
-    out = saved(trimmed(rows, Filter.repeated(rows.select("keys.key"), "key")))
+    rows = saved(trimmed(rows.withColumn("keys", placed), Filter.repeated(rows.select("keys"), listed).holds).distinct())
+    # Keys that passed the first filter by chance would pass it again; mixed, they meet others in the second.
+    repeated = Filter.repeated(rows.select("keys.key"), lambda batch: remixed(listed(batch)))
+    out = saved(trimmed(rows, lambda keys: repeated.holds(remixed(keys))))
     discard(rows)
     return out
 
 
+def listed(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(0).flatten().to_numpy()
+
+
+def remixed(keys: np.ndarray) -> np.ndarray:
+    """Other integers for the keys, different ones for different keys."""
+    return mix(mix(keys.view(np.uint64))).view(np.int64)
+
+
 def connect(
     rows: DataFrame,
     may_link: Callable[[str, str], Column],
@@ -135,10 +146,10 @@ def between_components(rows: DataFrame) -> DataFrame:
     """``rows`` with only those keys that rows of different components share; rows without any go."""
     keys = rows.select(F.explode("keys.key").alias("key"), "component").groupBy("key")
     mixed = keys.agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return saved(trimmed(rows, Filter(mixed, "key")))
+    return saved(trimmed(rows, Filter(mixed, "key").holds))
 
 
-def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
+def trimmed(rows: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``rows`` with only the wanted keys; rows without any go."""
     at = rows.columns.index("keys")
 
@@ -146,7 +157,7 @@ def trimmed(rows: DataFrame, wanted: Filter) -> DataFrame:
         for batch in batches:
             lists = batch.column(at)
             flat, ends = lists.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            hit = wanted.holds(pc.struct_field(flat, "key").to_numpy())
+            hit = wanted(pc.struct_field(flat, "key").to_numpy())
             ends = np.concatenate([[0], np.cumsum(hit)])[ends]
             kept = pa.ListArray.from_arrays(ends.astype(np.int32), flat.filter(pa.array(hit)))
             yield batch.set_column(at, "keys", kept).filter(pa.array(np.diff(ends) > 0))

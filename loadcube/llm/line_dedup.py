@@ -20,22 +20,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import Filter, discard, mix, pack, saved, text_blocks
-from loadcube.llm.components import SKETCH, connect, sharing, unlike_bits
+from loadcube.llm.components import SKETCH, connect, remixed, sharing, unlike_bits
 
 SHINGLE = 5
-# Lines with a similarity of 0.8 share at least one of 14 bands of 5 values in 99.6 % of cases, those with 0.3 in 3 %.
-BANDS, ROWS = 14, 5
-# Hashes take many times the memory of the texts in a block.
-BLOCK = 1 << 20
+# A line is signed by a byte for each of so many least hashes. Each band takes some of them, and bands may share a few.
+VALUES = 96
+# Lines with a similarity of 0.8 share at least one band in 99.7 % of cases, those with 0.1 in 3 of a million. Shorter
+# bands would pair more unlike lines, whose number grows with the square of the corpus.
+BANDS, ROWS = 32, 7
+# Hashes take many times the memory of the texts in a block, and small blocks of them stay in the processor's cache.
+BLOCK = 1 << 18
 # Lines of more shingles are signed by the least hashes of bins, which takes one pass over them.
 LONG = 400
 FACTOR = np.uint32(0x9E3779B1)
-BINS = 64 * SKETCH
 # Wider ones would make the join's condition too long for the JVM to compile.
 WIDE = 16
 # Wide sketches tell lines of up to this many shingles apart by all their shingles.
 WIDE_LONG = 1600
-MULTIPLIERS = np.random.default_rng(11).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+DICE = np.random.default_rng(11)
+MULTIPLIERS = DICE.integers(1, 2**31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+PICKS = np.concatenate([DICE.permutation(VALUES) for _ in range(-(-BANDS * ROWS // VALUES))])[: BANDS * ROWS].reshape(BANDS, ROWS)
 
 
 def line_hashes(text: str) -> list[int]:
@@ -73,25 +77,40 @@ def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return placed.astype(np.uint32), np.bincount((placed >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
 
 
-def sign(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each line of the texts a row of band hashes and which of them it has, the number of its shingles, and a sketch."""
+def kinds(sizes: np.ndarray) -> np.ndarray:
+    """Which of two kinds of signature a line of so many shingles has: short, long, or near the border both.
+
+    Similar lines so share a kind.
+    """
+    return np.stack([sizes <= LONG / 0.8 + 1, sizes > LONG], axis=1)
+
+
+def sign(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
+    """For each line of the texts its signature, ``VALUES`` bytes for each of its kinds, and the number of its shingles."""
     hashes, sizes = shingle_hashes(texts)
-    # Each line has the bands of its kind; lines near the border have both, so that similar ones share a kind.
-    short, long_ = np.flatnonzero(sizes <= LONG / 0.8 + 1), np.flatnonzero(sizes > LONG)
-    bands = np.zeros((len(sizes), 2, BANDS), np.uint64)
-    part = hashes[np.repeat(sizes <= LONG / 0.8 + 1, sizes)]
+    has = kinds(sizes)
+    short = np.flatnonzero(has[:, 0])
+    least = np.zeros((*has.shape, VALUES), np.uint32)
+    part = hashes[np.repeat(has[:, 0], sizes)]
     begin = np.cumsum(sizes[short]) - sizes[short]
     for i, multiplier in enumerate(MULTIPLIERS if len(short) else []):
-        least = np.minimum.reduceat(part * multiplier, begin)
-        bands[short, 0, i // ROWS] = mix(bands[short, 0, i // ROWS] * np.uint64(31) + least)
-    least = bin_minima(hashes, sizes, BINS)
-    values = least[:, : 3 * BANDS * ROWS].reshape(len(long_), BANDS, ROWS, 3).min(axis=3).astype(np.uint64)
-    for i in range(ROWS):
-        bands[long_, 1] = mix(bands[long_, 1] * np.uint64(31) + values[:, :, i])
-    keys = (bands >> np.uint64(5)).astype(np.int64).reshape(len(sizes), -1) * 2 * BANDS + np.arange(2 * BANDS)
-    has = np.zeros((len(sizes), 2, BANDS), bool)
-    has[short, 0], has[long_, 1] = True, True
-    return keys, has.reshape(keys.shape), sizes, sketches(hashes, sizes, least)
+        least[short, 0, i] = np.minimum.reduceat(part * multiplier, begin)
+    least[has[:, 1], 1] = bin_minima(hashes, sizes, 3 * VALUES).reshape(-1, VALUES, 3).min(axis=2)
+    values = (least[has] * FACTOR >> np.uint32(24)).astype(np.uint8)
+    ends = np.append(0, np.cumsum(has.sum(axis=1)) * VALUES).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)]), sizes
+
+
+def band_keys(signed: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bands of all lines' signatures in a row, and the number of each line's."""
+    values = signed.column("values")
+    ends = np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, values.offset * 4)
+    values = np.frombuffer(values.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].reshape(-1, VALUES)
+    has = kinds(signed.column("size").to_numpy())
+    keys = np.empty((len(values), BANDS, 8), np.uint8)
+    keys[:, :, :ROWS] = values[:, PICKS]
+    keys[:, :, ROWS] = np.nonzero(has)[1][:, None] * BANDS + np.arange(BANDS)
+    return mix(mix(keys.view(np.uint64).ravel())).view(np.int64), has.sum(axis=1) * BANDS
 
 
 def bin_minima(hashes: np.ndarray, sizes: np.ndarray, bins: int, long: int = LONG) -> np.ndarray:
@@ -154,12 +173,17 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     row = F.xxhash64(F.col(doc_id), F.col(text))
     narrow = pack(docs.select(F.col(doc_id).alias("id"), row.alias("row"), F.col(text).alias("text")))
     signatures = saved(sign_lines(narrow, docs.schema[doc_id].dataType.simpleString()))
-
-    signed = signatures.where("size is not null").select(F.col("line").alias("id"), "size", *[f"s{i}" for i in range(SKETCH)], F.col("bands").alias("keys"))
-    alike = sharing(signed)
+    # Lines that repeat exactly share all bands, so each line is taken once before bands are compared.
+    signed = saved(signatures.where("size is not null").select(F.col("line").alias("id"), "size", "values").dropDuplicates(["id"]))
     lines = saved(signatures.select("id", "row", "place", "line"))
     discard(signatures)
-    texts = saved(line_texts(narrow, alike.select(F.col("id").alias("line"))), "zstd")
+    keyed = saved(with_shared_bands(signed))
+    discard(signed)
+    shared = sharing(keyed)
+    discard(keyed)
+    texts = saved(line_texts(narrow, shared.select(F.col("id").alias("line"))), "zstd")
+    alike = saved(shared.join(sketched(texts, "s", SKETCH, LONG), "id"))
+    discard(shared)
 
     def check(pairs: DataFrame) -> DataFrame:
         one, two = (texts.select(F.col("line").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
@@ -182,17 +206,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
 
     def refine(rows: DataFrame) -> tuple[DataFrame, Column]:
         """Replace the sketches by some of ``WIDE`` words, which leave few pairs below the similarity."""
-        names = [f"w{i}" for i in range(WIDE)]
-
-        def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if len(batch):
-                    hashes, sizes = shingle_hashes(batch.column("text").to_pylist())
-                    bits = sketches(hashes, sizes, bin_minima(hashes, sizes, 64 * WIDE, WIDE_LONG), WIDE_LONG)
-                    yield pa.RecordBatch.from_arrays([batch.column("line"), *map(pa.array, bits.T.copy())], ["id", *names])
-
-        sketched = texts.mapInArrow(widen, "id long, " + ", ".join(f"{name} long" for name in names))
-        rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched, "id")
+        rows = rows.drop(*[f"s{i}" for i in range(SKETCH)]).join(sketched(texts, "w", WIDE, WIDE_LONG), "id")
         # Two lines that share several keys are compared under the first of them.
         first = F.get(F.array_intersect("one.all_keys", "two.all_keys"), 0) == F.col("key")
         refined.append(saved(rows.withColumn("all_keys", F.col("keys.key"))))
@@ -222,9 +236,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
 
 
 def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
-    """The place and hash of every line that holds more than white space, and its size, band hashes and sketch.
+    """The place and hash of every line that holds more than white space, and its size and signature.
 
-    A line that repeats among the rows of a block has the last three once.
+    A line that repeats among the rows of a block has the last two once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,18 +252,45 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
             place = (np.arange(len(line)) - np.repeat(np.cumsum(counts) - counts, counts))[full].astype(np.int32)
             first = np.unique(line[full], return_index=True)[1]
             held = "\n".join(texts).split("\n")
-            keys, has, sizes, marks = (part[: len(first)] for part in sign([held[i] for i in full[first]]))
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(has.sum(axis=1))).astype(np.int32), keys[has])
             at = np.full(len(full), -1)
             at[first] = np.arange(len(first))
             at = pa.array(at, mask=at < 0)
             columns = [pc.struct_field(rows, name).take(of) for name in ("id", "row")] + [pa.array(place), pa.array(line[full].view(np.int64))]
-            columns += [column.take(at) for column in (lists, pa.array(sizes), *map(pa.array, marks.T))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "place", "line", "bands", "size", *sketch])
+            values, sizes = sign([held[i] for i in full[first]]) if len(first) else (pa.array([], pa.binary()), np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sizes).take(at), values.take(at)], ["id", "row", "place", "line", "size", "values"])
+
+    return narrow.mapInArrow(run, f"id {id_type}, row long, place int, line long, size long, values binary")
+
+
+def with_shared_bands(signed: DataFrame) -> DataFrame:
+    """``id``, ``size`` and ``keys``, the bands that another line has too, of the lines with any."""
+    repeated = Filter.repeated(signed.select("size", "values"), lambda batch: band_keys(batch)[0])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, counts = band_keys(batch)
+            hit = repeated.holds(keys)
+            ends = np.append(0, np.cumsum(hit))[np.append(0, np.cumsum(counts))]
+            # Keys that passed by chance meet others in the next filter.
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), remixed(keys[hit]))
+            out = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("size"), lists], ["id", "size", "keys"])
+            yield out.filter(pa.array(np.diff(ends) > 0))
+
+    return signed.mapInArrow(run, "id long, size long, keys array<long>")
+
+
+def sketched(texts: DataFrame, name: str, words: int, long: int) -> DataFrame:
+    """The ``id`` of every line of ``texts`` and its sketch, in ``words`` columns of that ``name`` and a number."""
+    names = [f"{name}{i}" for i in range(words)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                hashes, sizes = shingle_hashes(batch.column("text").to_pylist())
+                bits = sketches(hashes, sizes, bin_minima(hashes, sizes, 64 * words, long), long)
+                yield pa.RecordBatch.from_arrays([batch.column("line"), *map(pa.array, bits.T.copy())], ["id", *names])
 
-    sketch = [f"s{i}" for i in range(SKETCH)]
-    columns = f"id {id_type}, row long, place int, line long, bands array<long>, size long, "
-    return narrow.mapInArrow(run, columns + ", ".join(f"{s} long" for s in sketch))
+    return texts.mapInArrow(run, "id long, " + ", ".join(f"{n} long" for n in names))
 
 
 def line_texts(narrow: DataFrame, needed: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from loadcube.llm.line_dedup import drop_repeated_lines, jaccard
+from loadcube.llm.blocks import FILTER_BITS
+from loadcube.llm.components import sharing
+from loadcube.llm.line_dedup import band_keys, drop_repeated_lines, jaccard, sign
 from loadcube.llm.shingle_join import link_similar
 
 
@@ -66,3 +69,29 @@ def test_only_the_files_that_the_result_reads_stay(spark, operator):
     out = operator(docs, "doc_id", "text")
     assert len(set(steps.glob("*")) - before) == 1
     assert out.count() == len(out.collect()) == 4
+
+
+def test_bands_tell_near_copies_from_lines_that_share_some_words():
+    dice = random.Random(3)
+    words = ["".join(dice.choices("abcdefghijklmnop", k=7)) for _ in range(3000)]
+    lines, near, unlike = [], [], []
+    for _ in range(1000):
+        line = dice.choices(words, k=40)
+        lines.append(" ".join(line))
+        near.append(" ".join(line[:-3] + dice.choices(words, k=3)))
+        unlike.append(" ".join(line[:16] + dice.choices(words, k=24)))
+
+    def bands(texts: list[str]) -> list[set[int]]:
+        values, sizes = sign(texts)
+        keys, counts = band_keys(pa.RecordBatch.from_arrays([pa.array(sizes), values], ["size", "values"]))
+        keys = iter(keys.tolist())
+        return [{next(keys) for _ in range(n)} for n in counts]
+
+    kept = bands(lines)
+    assert sum(bool(a & b) for a, b in zip(kept, bands(near), strict=True)) >= 990
+    assert sum(bool(a & b) for a, b in zip(kept, bands(unlike), strict=True)) <= 10
+
+
+def test_rows_whose_keys_only_look_shared_go(spark):
+    rows = spark.createDataFrame([(1, [5, 6]), (2, [5, 7]), (3, [5 + FILTER_BITS])], "id long, keys array<long>")
+    assert sorted((row.id, [k.key for k in row["keys"]]) for row in sharing(rows).collect()) == [(1, [5]), (2, [5])]
