@@ -155,10 +155,14 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
     rows = saved(packed.mapInArrow(summarize, f"id {id_type}, size long, print long, prefix array<long>, " + ", ".join(f"{s} long" for s in sketch) + ", wide binary"))
 
     # One document stands for all with the same set.
-    full = rows.where("size > 0 and id is not null")
-    same = saved(full.groupBy("print", "size").agg(F.min("id").alias("id")))
+    known = "size > 0 and id is not null"
+    same = saved(rows.where(known).groupBy("print", "size").agg(F.min("id").alias("id")))
     # Written first, since each task would else run two Python workers at once.
-    keyed = saved(Filter(same, "id").keep(full.select("id", "size", *sketch, F.col("prefix").alias("keys")), "id"))
+    keyed = saved(Filter(same, "id").keep(rows.where(known).select("id", "size", *sketch, F.col("prefix").alias("keys")), "id"))
+    # The prefixes are most of the rows' bytes, and nothing reads them from here on.
+    brief = saved(rows.select("id", "size", "print", "wide"))
+    discard(rows)
+    full = brief.where(known)
 
     def may_link(a: str, b: str) -> Column:
         """Sizes and sketches are close enough, and so are the sets from this shingle on, if it is the first they share."""
@@ -207,9 +211,9 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
     linked = connect(alike, may_link, check)
     sets_of = same.join(linked, "id", "left").select("print", "size", F.coalesce("component", "id").alias("component"))
     out = saved(
-        rows.join(sets_of, ["print", "size"], "left").select(
+        brief.join(sets_of, ["print", "size"], "left").select(
             F.col("id").alias(doc_id), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
         )
     )
-    discard(rows, same, alike, linked, *compared)
+    discard(brief, same, alike, linked, *compared)
     return out

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from loadcube.llm import shingle_join
 from loadcube.llm.blocks import FILTER_BITS
 from loadcube.llm.components import sharing
 from loadcube.llm.line_dedup import band_keys, drop_repeated_lines, jaccard, sign
@@ -95,3 +96,18 @@ def test_bands_tell_near_copies_from_lines_that_share_some_words():
 def test_rows_whose_keys_only_look_shared_go(spark):
     rows = spark.createDataFrame([(1, [5, 6]), (2, [5, 7]), (3, [5 + FILTER_BITS])], "id long, keys array<long>")
     assert sorted((row.id, [k.key for k in row["keys"]]) for row in sharing(rows).collect()) == [(1, [5]), (2, [5])]
+
+
+def test_prefixes_of_documents_are_deleted_before_pairs_are_compared(spark, monkeypatch):
+    steps = Path(spark.conf.get("spark.checkpoint.dir")) / "loadcube" / "step"
+    before, found = set(steps.glob("*")), []
+
+    def connect(*args):
+        found.extend(spark.read.parquet(str(path)).columns for path in set(steps.glob("*")) - before)
+        return linked(*args)
+
+    linked = shingle_join.connect
+    monkeypatch.setattr(shingle_join, "connect", connect)
+    docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "h i")], "doc_id long, text string")
+    assert sorted(map(tuple, link_similar(docs, "doc_id", "text").collect())) == [(1, 3, 1), (2, 3, 1), (3, 1, 3)]
+    assert found and not any("prefix" in columns for columns in found)
