@@ -44,9 +44,17 @@ def sharing(rows: DataFrame) -> DataFrame:
 
     ``rows`` has an array ``keys`` of integers, which become structs of ``key`` and its ``place``.
     """
-    placed = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
     # Copies share all their keys, so they are only told from different rows once each stands alone.
-    rows = saved(trimmed(rows.withColumn("keys", placed), Filter.repeated(rows.select("keys"), listed).holds).distinct())
+    return still_sharing(saved(trimmed(with_places(rows), Filter.repeated(rows.select("keys"), listed).holds).distinct()))
+
+
+def with_places(rows: DataFrame) -> DataFrame:
+    placed = F.transform("keys", lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    return rows.withColumn("keys", placed)
+
+
+def still_sharing(rows: DataFrame) -> DataFrame:
+    """Those of the distinct ``rows`` that share a key, after a first filter; their files go."""
     # Keys that passed the first filter by chance would pass it again; mixed, they meet others in the second.
     repeated = Filter.repeated(rows.select("keys.key"), lambda batch: remixed(listed(batch)))
     out = saved(trimmed(rows, lambda keys: repeated.holds(remixed(keys))))
@@ -68,6 +76,7 @@ def connect(
     may_link: Callable[[str, str], Column],
     check: Callable[[DataFrame], DataFrame],
     refine: Callable[[DataFrame], tuple[DataFrame, Column]] | None = None,
+    most_keys: int | None = None,
 ) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
@@ -77,12 +86,14 @@ def connect(
     ``b``, with the key's ``place`` in each, and true for all links under at least one shared
     key. ``check`` keeps the true links of a table of pairs ``a``, ``b``. ``refine`` may add
     columns to the rows left at the end, and gives a sharper condition on ``one`` and ``two``
-    to use instead.
+    to use instead. In a turn each row meets the leaders of its ``most_keys`` least keys, or of
+    all; the last comparison takes all keys.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     rows, groups, own = rows.withColumn("component", F.col("id")), None, []
     for turn in count():
-        found = saved(check(led_pairs(rows, may_link, turn)).select("a", "b"))
+        led = rows if most_keys is None else rows.withColumn("keys", F.slice(F.sort_array("keys"), 1, most_keys))
+        found = saved(check(led_pairs(led, may_link, turn)).select("a", "b"))
         groups = grown(groups, found)
         placed = rows.drop("component").join(groups, "id", "left")
         rows = between_components(placed.withColumn("component", F.coalesce("component", "id")))

@@ -8,11 +8,10 @@ similar lines the first stays.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcube.llm.blocks import Filter, discard, mix, pack, saved, text_blocks
-from loadcube.llm.components import SKETCH, connect, remixed, sharing, unlike_bits
+from loadcube.llm.components import SKETCH, connect, still_sharing, unlike_bits, with_places
 
 SHINGLE = 5
 # A line is signed by a byte for each of so many least hashes. Each band takes some of them, and bands may share a few.
@@ -28,11 +27,16 @@ VALUES = 96
 # Lines with a similarity of 0.8 share at least one band in 99.7 % of cases, those with 0.1 in 3 of a million. Shorter
 # bands would pair more unlike lines, whose number grows with the square of the corpus.
 BANDS, ROWS = 32, 7
+# Near copies share many bands, so that a few of them lead most lines to one.
+KEYS = 6
 # Hashes take many times the memory of the texts in a block, and small blocks of them stay in the processor's cache.
 BLOCK = 1 << 18
 # Lines of more shingles are signed by the least hashes of bins, which takes one pass over them.
+BINNED = 100
+# Sketches of lines with more shingles have a bit for each bin.
 LONG = 400
 FACTOR = np.uint32(0x9E3779B1)
+EMPTY = np.uint32(2**32 - 1)
 # Wider ones would make the join's condition too long for the JVM to compile.
 WIDE = 16
 # Wide sketches tell lines of up to this many shingles apart by all their shingles.
@@ -40,6 +44,8 @@ WIDE_LONG = 1600
 DICE = np.random.default_rng(11)
 MULTIPLIERS = DICE.integers(1, 2**31, VALUES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 PICKS = np.concatenate([DICE.permutation(VALUES) for _ in range(-(-BANDS * ROWS // VALUES))])[: BANDS * ROWS].reshape(BANDS, ROWS)
+# An empty bin takes the value of the first of these that is not.
+OTHERS = DICE.integers(0, VALUES, (64, VALUES))
 
 
 def line_hashes(text: str) -> list[int]:
@@ -67,14 +73,24 @@ def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for i in range(SHINGLE):
         inside = ends[brief] - starts[brief] > i
         hashes[starts[brief]] = hashes[starts[brief]] * FACTOR + np.where(inside, points[starts[brief] + i], 0).astype(np.uint32)
-    hashes = hashes[keep]
-    hashes = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x846CA68B)
+    hashes ^= hashes >> np.uint32(15)
+    hashes *= np.uint32(0x846CA68B)
     hashes ^= hashes >> np.uint32(16)
-    sizes = np.diff(np.append((np.cumsum(keep) - 1)[starts], len(hashes)))
-    # Sorted by line and hash, so that repeats stand side by side.
-    placed = np.sort(np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(32), sizes) | hashes)
-    placed = placed[np.append(True, placed[1:] != placed[:-1])]
-    return placed.astype(np.uint32), np.bincount((placed >> np.uint64(32)).astype(np.int64), minlength=len(sizes))
+    hashes = hashes[keep]
+    bounds = np.append(0, np.cumsum(np.maximum(ends - starts - SHINGLE + 1, 1)))
+    # Each line's hashes are sorted, so that repeats stand side by side.
+    for a, b in pairwise(bounds.tolist()):
+        hashes[a:b].sort()
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    new[bounds[:-1]] = True
+    at = np.flatnonzero(new)
+    return hashes[at], np.diff(np.searchsorted(at, bounds))
+
+
+def spans(lengths: np.ndarray) -> Iterator[slice]:
+    """Neighbouring texts of about ``BLOCK`` characters together, or one that is longer."""
+    starts = np.unique(np.cumsum(lengths) // BLOCK, return_index=True)[1]
+    yield from map(slice, starts, [*starts[1:], len(lengths)])
 
 
 def kinds(sizes: np.ndarray) -> np.ndarray:
@@ -82,7 +98,7 @@ def kinds(sizes: np.ndarray) -> np.ndarray:
 
     Similar lines so share a kind.
     """
-    return np.stack([sizes <= LONG / 0.8 + 1, sizes > LONG], axis=1)
+    return np.stack([sizes <= BINNED / 0.8 + 1, sizes > BINNED], axis=1)
 
 
 def sign(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -95,7 +111,7 @@ def sign(texts: list[str]) -> tuple[pa.BinaryArray, np.ndarray]:
     begin = np.cumsum(sizes[short]) - sizes[short]
     for i, multiplier in enumerate(MULTIPLIERS if len(short) else []):
         least[short, 0, i] = np.minimum.reduceat(part * multiplier, begin)
-    least[has[:, 1], 1] = bin_minima(hashes, sizes, 3 * VALUES).reshape(-1, VALUES, 3).min(axis=2)
+    least[has[:, 1], 1] = filled(bin_minima(hashes, sizes, VALUES, BINNED))
     values = (least[has] * FACTOR >> np.uint32(24)).astype(np.uint8)
     ends = np.append(0, np.cumsum(has.sum(axis=1)) * VALUES).astype(np.int32)
     return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)]), sizes
@@ -113,15 +129,31 @@ def band_keys(signed: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return mix(mix(keys.view(np.uint64).ravel())).view(np.int64), has.sum(axis=1) * BANDS
 
 
-def bin_minima(hashes: np.ndarray, sizes: np.ndarray, bins: int, long: int = LONG) -> np.ndarray:
-    """For each line of more than ``long`` shingles the least hash in each of ``bins`` bins."""
+def bin_minima(hashes: np.ndarray, sizes: np.ndarray, bins: int, long: int) -> np.ndarray:
+    """For each line of more than ``long`` shingles, whose hashes are sorted, the least in each of ``bins`` bins."""
     rows = np.flatnonzero(sizes > long)
     part = hashes[np.repeat(sizes > long, sizes)]
-    least = np.full(len(rows) * bins, 2**32 - 1, np.uint32)
-    np.minimum.at(least, np.repeat(np.arange(len(rows)) * bins, sizes[rows]) + part % np.uint32(bins), part // np.uint32(bins))
+    least = np.full(len(rows) * bins, EMPTY, np.uint32)
+    at = part * np.uint64(bins) >> np.uint64(32)
+    at += np.repeat(np.arange(len(rows), dtype=np.uint64) * np.uint64(bins), sizes[rows])
+    first = np.flatnonzero(np.append(True, at[1:] != at[:-1])[: len(at)])
+    least[at[first].astype(np.int64)] = part[first]
     return least.reshape(len(rows), bins)
 
 
+def filled(least: np.ndarray) -> np.ndarray:
+    """``least`` with another bin's value in each empty bin, the same other one for all lines that have it."""
+    out = least.copy()
+    row, at = np.nonzero(least == EMPTY)
+    for others in OTHERS:
+        found = least[row, others[at]]
+        out[row, at] = found
+        row, at = row[found == EMPTY], at[found == EMPTY]
+        if not len(row):
+            break
+    return out
+
+
 def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray, long: int = LONG) -> np.ndarray:
     """A sketch for each line, whose shingles' hashes stand in a row, with a bit for each bin of ``least``.
 
@@ -138,28 +170,38 @@ def sketches(hashes: np.ndarray, sizes: np.ndarray, least: np.ndarray, long: int
 
 def flipped_bits(hashes: np.ndarray, sizes: np.ndarray, words: int) -> np.ndarray:
     """For each line ``words`` 64-bit words, in which each of its shingles flips a bit."""
-    first = np.cumsum(sizes) - sizes
-    word, bit = hashes // np.uint32(64) % np.uint32(words), np.uint64(1) << (hashes % np.uint32(64)).astype(np.uint64)
-    out = np.zeros((len(sizes), words), np.uint64)
-    for i in range(words if len(sizes) else 0):
-        out[:, i] = np.bitwise_xor.reduceat(np.where(word == i, bit, np.uint64(0)), first)
-    return out
+    bits = 64 * words
+    at = (hashes % np.uint32(bits)).astype(np.int64) + np.repeat(np.arange(len(sizes)) * bits, sizes)
+    odd = (np.bincount(at, minlength=len(sizes) * bits) & 1).astype(bool)
+    return np.packbits(odd, bitorder="little").view(np.uint64).reshape(-1, words)
 
 
 def shingles(line: str) -> frozenset[str]:
     return frozenset(line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1)))
 
 
-def jaccard(one: str, two: str, sets: Callable[[str], frozenset[str]] = shingles) -> float:
-    a, b = sets(one), sets(two)
+def jaccard(one: str, two: str) -> float:
+    a, b = shingles(one), shingles(two)
     both = len(a & b)
     return both / (len(a) + len(b) - both)
 
 
-def similarities(one: pd.Series, two: pd.Series) -> pd.Series:
-    # Lines of a large group are compared with many others; sets of very long lines aren't kept.
-    kept = lru_cache(2048)(shingles)
-    return pd.Series([jaccard(a, b, kept if max(len(a), len(b)) < 2000 else shingles) for a, b in zip(one, two, strict=True)], dtype=float)
+def similar(one: list[str], two: list[str], similarity: float) -> np.ndarray:
+    """Which pairs of lines have at least this Jaccard similarity.
+
+    Hashes of the shingles decide, except where a few that are equal by chance could matter.
+    """
+    hashes, sizes = shingle_hashes(one + two)
+    pair = np.arange(2 * len(one), dtype=np.uint64) % np.uint64(len(one))
+    placed = np.repeat(pair << np.uint64(32), sizes) | hashes
+    placed.sort()
+    again = placed[1:][placed[1:] == placed[:-1]] >> np.uint64(32)
+    both = np.bincount(again.astype(np.int64), minlength=len(one))
+    either = sizes[: len(one)] + sizes[len(one) :] - both
+    out = both >= similarity * either
+    for i in np.flatnonzero(np.abs(both - similarity * either) <= 3):
+        out[i] = jaccard(one[i], two[i]) >= similarity
+    return out
 
 
 def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: float = 0.8) -> DataFrame:
@@ -179,16 +221,21 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     discard(signatures)
     keyed = saved(with_shared_bands(signed))
     discard(signed)
-    shared = sharing(keyed)
-    discard(keyed)
+    shared = still_sharing(keyed)
     texts = saved(line_texts(narrow, shared.select(F.col("id").alias("line"))), "zstd")
     alike = saved(shared.join(sketched(texts, "s", SKETCH, LONG), "id"))
     discard(shared)
 
     def check(pairs: DataFrame) -> DataFrame:
         one, two = (texts.select(F.col("line").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
-        score = F.pandas_udf(similarities, "double")
-        return pairs.join(one, "a").join(two, "b").where(score("text_a", "text_b") >= similarity)
+        return pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = batch.column("text_a"), batch.column("text_b")
+            for span in spans(pc.add(pc.utf8_length(one), pc.utf8_length(two)).to_numpy()):
+                part = batch.select(["a", "b"])[span]
+                yield part.filter(pa.array(similar(one[span].to_pylist(), two[span].to_pylist(), similarity)))
 
     def may_link(a: str, b: str, name: str = "s", words: int = SKETCH, long: int = LONG) -> Column:
         """Sizes are close enough, and the sketches differ in no more bits than lines of the similarity do.
@@ -212,7 +259,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         refined.append(saved(rows.withColumn("all_keys", F.col("keys.key"))))
         return refined[0], may_link("one", "two", "w", WIDE, WIDE_LONG) & first
 
-    groups = connect(alike, may_link, check, refine)
+    groups = connect(alike, may_link, check, refine, KEYS)
     discard(alike, texts, *refined)
     places = lines.join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
@@ -222,7 +269,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
     discard(lines, groups)
 
     all_lines = F.split(f"doc.{text}", "\n", -1)
-    stay = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.coalesce("gone", F.array().cast("array<int>")))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("gone", F.array().cast("array<int>")))
     clean = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
     out = pack(docs).withColumn("row", F.xxhash64(f"doc.{doc_id}", f"doc.{text}")).join(gone, "row", "left")
     return out.withColumn("lines", all_lines).select(
@@ -263,7 +310,7 @@ def sign_lines(narrow: DataFrame, id_type: str) -> DataFrame:
 
 
 def with_shared_bands(signed: DataFrame) -> DataFrame:
-    """``id``, ``size`` and ``keys``, the bands that another line has too, of the lines with any."""
+    """``id``, ``size`` and placed ``keys``, the bands that another line has too, of the lines with any."""
     repeated = Filter.repeated(signed.select("size", "values"), lambda batch: band_keys(batch)[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,12 +318,11 @@ def with_shared_bands(signed: DataFrame) -> DataFrame:
             keys, counts = band_keys(batch)
             hit = repeated.holds(keys)
             ends = np.append(0, np.cumsum(hit))[np.append(0, np.cumsum(counts))]
-            # Keys that passed by chance meet others in the next filter.
-            lists = pa.ListArray.from_arrays(ends.astype(np.int32), remixed(keys[hit]))
+            lists = pa.ListArray.from_arrays(ends.astype(np.int32), keys[hit])
             out = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("size"), lists], ["id", "size", "keys"])
             yield out.filter(pa.array(np.diff(ends) > 0))
 
-    return signed.mapInArrow(run, "id long, size long, keys array<long>")
+    return with_places(signed.mapInArrow(run, "id long, size long, keys array<long>"))
 
 
 def sketched(texts: DataFrame, name: str, words: int, long: int) -> DataFrame:
@@ -285,10 +331,10 @@ def sketched(texts: DataFrame, name: str, words: int, long: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                hashes, sizes = shingle_hashes(batch.column("text").to_pylist())
+            for span in spans(pc.utf8_length(batch.column("text")).to_numpy()):
+                hashes, sizes = shingle_hashes(batch.column("text")[span].to_pylist())
                 bits = sketches(hashes, sizes, bin_minima(hashes, sizes, 64 * words, long), long)
-                yield pa.RecordBatch.from_arrays([batch.column("line"), *map(pa.array, bits.T.copy())], ["id", *names])
+                yield pa.RecordBatch.from_arrays([batch.column("line")[span], *map(pa.array, bits.T.copy())], ["id", *names])
 
     return texts.mapInArrow(run, "id long, " + ", ".join(f"{n} long" for n in names))
 

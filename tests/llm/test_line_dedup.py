@@ -3,13 +3,14 @@
 import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from loadcube.llm import shingle_join
-from loadcube.llm.blocks import FILTER_BITS
+from loadcube.llm.blocks import FILTER_BITS, packed_values
 from loadcube.llm.components import sharing
-from loadcube.llm.line_dedup import band_keys, drop_repeated_lines, jaccard, sign
+from loadcube.llm.line_dedup import band_keys, drop_repeated_lines, jaccard, sign, similar
 from loadcube.llm.shingle_join import link_similar
 
 
@@ -111,3 +112,21 @@ def test_prefixes_of_documents_are_deleted_before_pairs_are_compared(spark, monk
     docs = spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "h i")], "doc_id long, text string")
     assert sorted(map(tuple, link_similar(docs, "doc_id", "text").collect())) == [(1, 3, 1), (2, 3, 1), (3, 1, 3)]
     assert found and not any("prefix" in columns for columns in found)
+
+
+def test_pairs_are_told_similar_by_hashes_as_by_their_shingles():
+    dice = random.Random(7)
+    one = ["".join(dice.choices("ab é", k=dice.choice([0, 1, 4, 5, 6, 40, 900]))) for _ in range(2000)]
+    two = ["".join(dice.choice("ab") if dice.random() < 0.03 else c for c in line) for line in one]
+    found = similar(one, two, 0.8).tolist()
+    assert found == [jaccard(a, b) >= 0.8 for a, b in zip(one, two, strict=True)]
+    assert 0 < sum(found) < len(found)
+
+
+def test_a_filter_takes_four_bytes_for_each_value_and_two_values_at_most():
+    values = np.random.default_rng(2).integers(-(2**63), 2**63, 1000)
+    for parts in (1, 3):
+        packed = packed_values(np.concatenate([values, values[:10], values[:10]]), parts)
+        assert sum(map(len, packed.column("held").to_pylist())) == 4 * 1010
+        places = list(zip(packed.column("chunk").to_pylist(), packed.column("part").to_pylist(), strict=True))
+        assert len(set(places)) == len(places)
