@@ -138,7 +138,10 @@ def led_pairs(rows: DataFrame, may_link: Callable[[str, str], Column], turn: int
     """Pairs ``a``, ``b`` of a row and its most similar leader, at most one for each row and each two components."""
     keyed = by_key(rows)
     order = F.xxhash64("row.id", F.lit(turn))
-    leaders = keyed.groupBy("key", F.pmod(order, F.lit(LEADERS))).agg(F.min_by("row", order).alias("lead")).select("key", "lead")
+    # Dealt by key first, leaders need no second shuffle for the join. Rows of a document lie together in this one, so that
+    # their equal sketches are compressed; reduced before it they would not be, and most keys have few rows to reduce.
+    dealt = keyed.repartition("key")
+    leaders = dealt.groupBy("key", F.pmod(order, F.lit(LEADERS))).agg(F.min_by("row", order).alias("lead")).select("key", "lead")
     met = keyed.join(leaders, "key").where((F.col("row.component") != F.col("lead.component")) & may_link("lead", "row"))
     met = met.select(
         (unlike_bits("lead", "row") / (F.col("lead.size") + F.col("row.size"))).alias("apart"),

@@ -27,8 +27,6 @@ from loadcube.runtime import ensure_checkpoint_dir
 # Shingles are counted in this many cells; a cell's count is an upper bound for its shingles.
 CELLS = 1 << 23
 CHUNK = 1 << 18
-# Pairs are compared by sketches of this many bits before their sets are.
-WIDE = 1024
 FRAGMENTS = 4
 # Hashes take many times the memory of the texts in a block.
 BLOCK = 1 << 20
@@ -51,6 +49,28 @@ def shingle_hashes(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.nd
     return mix(total[first]), np.concatenate([[0], np.cumsum(counts)])
 
 
+def wide_sketch(members: np.ndarray) -> bytes:
+    """A bit for each remainder of the mixed ``members``, flipped by every one; at least two bits for each.
+
+    Pairs are compared by these before their sets are. In a sketch of fixed width all long texts would look alike.
+    """
+    width = 1 << max(2 * len(members) - 1, 63).bit_length()
+    return np.packbits(np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) % 2 == 1).tobytes()
+
+
+def unlike_members(one: bytes, two: bytes) -> int:
+    """In how many bits two wide sketches differ, the longer one folded to the width of the other.
+
+    At least as many members are in only one of the sets.
+    """
+    short, long = sorted((one, two), key=len)
+    bits, width = int.from_bytes(long), 8 * len(long)
+    while width > 8 * len(short):
+        width //= 2
+        bits = bits >> width ^ bits & (1 << width) - 1
+    return (bits ^ int.from_bytes(short)).bit_count()
+
+
 def count_cells(packed: DataFrame, text: str, words: int) -> Order:
     """The order of shingles by the number of all documents' shingles in each cell."""
 
@@ -141,7 +161,7 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
                 mixed = mix(places.astype(np.uint64))
                 prints.append(int(mixed.sum(dtype=np.uint64).astype(np.int64)))
                 odd.append(np.bincount((mixed % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) % 2 == 1)
-                wide.append(np.packbits(np.bincount((mixed % np.uint64(WIDE)).astype(np.int64), minlength=WIDE) % 2 == 1).tobytes())
+                wide.append(wide_sketch(mixed))
                 prefixes.append(places[: n - -(-percent * n // 100) + 1] if n else places)
             lists = pa.ListArray.from_arrays(
                 np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32), np.concatenate(prefixes)
@@ -173,8 +193,8 @@ def link_similar(docs: DataFrame, doc_id: str, text: str, words: int = 5, percen
 
     def near(a: pd.Series, b: pd.Series, n: pd.Series) -> pd.Series:
         """Could sets of these wide sketches and ``n`` members in all reach the similarity?"""
-        bits = [np.frombuffer(b"".join(s), np.uint64).reshape(-1, WIDE // 64) for s in (a, b)]
-        return pd.Series(np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1) * (100 + percent) <= (100 - percent) * n.to_numpy())
+        unlike = np.array([unlike_members(*s) for s in zip(a, b, strict=True)], np.int64)
+        return pd.Series(unlike * (100 + percent) <= (100 - percent) * n.to_numpy())
 
     compared = []
 

@@ -1,17 +1,19 @@
 """Repeated lines against a comparison of all pairs. The lines are made up for the test."""
 
 import random
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from loadcube.llm import shingle_join
 from loadcube.llm.blocks import FILTER_BITS, packed_values
-from loadcube.llm.components import sharing
+from loadcube.llm.components import SKETCH, led_pairs, sharing, with_places
 from loadcube.llm.line_dedup import band_keys, drop_repeated_lines, jaccard, sign, similar
-from loadcube.llm.shingle_join import link_similar
+from loadcube.llm.shingle_join import link_similar, unlike_members, wide_sketch
 
 
 def expected(texts: list[str]) -> list[str]:
@@ -130,3 +132,29 @@ def test_a_filter_takes_four_bytes_for_each_value_and_two_values_at_most():
         assert sum(map(len, packed.column("held").to_pylist())) == 4 * 1010
         places = list(zip(packed.column("chunk").to_pylist(), packed.column("part").to_pylist(), strict=True))
         assert len(set(places)) == len(places)
+
+
+def test_leaders_of_keys_are_shuffled_once(spark):
+    rows = spark.range(9).selectExpr("id", "id size", *[f"id s{i}" for i in range(SKETCH)], "id component", "array(id % 3) keys")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        pairs = led_pairs(with_places(rows), lambda a, b: F.lit(True), 0)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall(r"Exchange hashpartitioning\(key", plan)) == 2
+        assert {a % 3 == b % 3 and a != b for a, b in pairs.collect()} == {True}
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_sketches_tell_long_sets_apart_and_never_part_similar_ones():
+    dice = np.random.default_rng(5)
+    for size in (1, 30, 500, 5000, 70000):
+        one, two = dice.integers(0, 2**63, (2, size), np.uint64)
+        like = np.append(one[size // 10 :], two[: size // 9])
+        assert unlike_members(wide_sketch(one), wide_sketch(like)) <= size // 10 + size // 9
+        if size > 1:
+            assert unlike_members(wide_sketch(one), wide_sketch(two)) * 180 > 20 * 2 * size
+    # Sketches of different widths.
+    assert unlike_members(wide_sketch(one[:60]), wide_sketch(one[:70])) <= 10
