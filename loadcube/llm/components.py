@@ -77,6 +77,7 @@ def connect(
     check: Callable[[DataFrame], DataFrame],
     refine: Callable[[DataFrame], tuple[DataFrame, Column]] | None = None,
     most_keys: int | None = None,
+    rare: bool = True,
 ) -> DataFrame:
     """The component of every row that has a link, as ``id`` and ``component``, its smallest id.
 
@@ -87,13 +88,13 @@ def connect(
     key. ``check`` keeps the true links of a table of pairs ``a``, ``b``. ``refine`` may add
     columns to the rows left at the end, and gives a sharper condition on ``one`` and ``two``
     to use instead. In a turn each row meets the leaders of its ``most_keys`` least keys, or of
-    all; the last comparison takes all keys.
+    all; the last comparison takes all keys. ``rare`` says that most keys have few rows.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     rows, groups, own = rows.withColumn("component", F.col("id")), None, []
     for turn in count():
         led = rows if most_keys is None else rows.withColumn("keys", F.slice(F.sort_array("keys"), 1, most_keys))
-        found = saved(check(led_pairs(led, may_link, turn)).select("a", "b"))
+        found = saved(check(led_pairs(led, may_link, turn, rare)).select("a", "b"))
         groups = grown(groups, found)
         placed = rows.drop("component").join(groups, "id", "left")
         rows = between_components(placed.withColumn("component", F.coalesce("component", "id")))
@@ -134,13 +135,13 @@ def by_key(rows: DataFrame) -> DataFrame:
     return rows.select(*names, F.explode("keys").alias("at")).select("at.key", F.struct(*names, "at.place").alias("row"))
 
 
-def led_pairs(rows: DataFrame, may_link: Callable[[str, str], Column], turn: int) -> DataFrame:
+def led_pairs(rows: DataFrame, may_link: Callable[[str, str], Column], turn: int, rare: bool = True) -> DataFrame:
     """Pairs ``a``, ``b`` of a row and its most similar leader, at most one for each row and each two components."""
     keyed = by_key(rows)
     order = F.xxhash64("row.id", F.lit(turn))
-    # Dealt by key first, leaders need no second shuffle for the join. Rows of a document lie together in this one, so that
+    # Dealt by key first, leaders of rare keys need no second shuffle for the join. Rows of a document lie together in this one, so that
     # their equal sketches are compressed; reduced before it they would not be, and most keys have few rows to reduce.
-    dealt = keyed.repartition("key")
+    dealt = keyed.repartition("key") if rare else keyed
     leaders = dealt.groupBy("key", F.pmod(order, F.lit(LEADERS))).agg(F.min_by("row", order).alias("lead")).select("key", "lead")
     met = keyed.join(leaders, "key").where((F.col("row.component") != F.col("lead.component")) & may_link("lead", "row"))
     met = met.select(

@@ -259,7 +259,7 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str, text: str, similarity: flo
         refined.append(saved(rows.withColumn("all_keys", F.col("keys.key"))))
         return refined[0], may_link("one", "two", "w", WIDE, WIDE_LONG) & first
 
-    groups = connect(alike, may_link, check, refine, KEYS)
+    groups = connect(alike, may_link, check, refine, KEYS, rare=False)
     discard(alike, texts, *refined)
     places = lines.join(groups.withColumnRenamed("id", "line"), "line", "left")
     places = places.select(F.coalesce("component", "line").alias("group"), F.struct("id", "row", "place").alias("at"))
